@@ -1,15 +1,25 @@
 """Rate-limit detection: event time, sliding-window counts per IP, and the
 threshold that turns a count into a detection.
 
-The same functions serve batch DataFrames and streaming ones. The plan is one
-scan, a window expansion with a partial count per (window, ip) on the map
-side, one shuffle on (window, ip) and the final count. Partial counting is what
-keeps a flooding address from landing whole in one task: each map task sends
-at most one row per window it saw for that address.
+Two plans give the same rows:
+
+- Streams use Spark's time windows: each event is copied into every window that
+  covers it, counted per (window, ip) with a partial count on the map side, and
+  the counts are kept as state under the watermark.
+- Batches use panes (Li et al., "No Pane, No Gain", SIGMOD Record 2005). A pane
+  is gcd(window, slide) seconds, so every window is a run of whole panes.
+  Events are counted per (ip, pane); each pane count is sent to its tumbling
+  bucket of one window length and to the bucket before, so the windows that
+  start in a bucket find all their panes in one group of at most
+  2 * window / pane entries. A group whose total is at most the threshold cannot
+  hold a detection and is dropped before any window is summed. There is no
+  window-fold copy of the events, and no group grows with the data: a flooding
+  address is spread over its (ip, pane) and (ip, bucket) keys.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +37,15 @@ def with_event_time(
     return events.withColumn(time_col, event_time(epoch_col))
 
 
+def timed_events(
+    events: DataFrame, epoch_col: str = "epochSeconds", time_col: str = "event_time", key: str = "ip"
+) -> DataFrame:
+    """(key, event_time) of the events whose time lies in years 1 to 9999; the
+    range test is on the epoch column, so it reaches the Parquet scan."""
+    valid = events.select(key, epoch_col).where(valid_epoch(epoch_col))
+    return with_event_time(valid, epoch_col, time_col).select(key, time_col)
+
+
 def bound_lateness(timed: DataFrame, lateness: int, time_col: str = "event_time") -> DataFrame:
     """Set the event-time watermark: greatest event time seen minus `lateness`.
 
@@ -81,11 +100,64 @@ def detect_bots(
     Every row counts, repeated rows included; the action is ignored. In a stream
     the watermark trails the greatest event time by `rule.delay` seconds.
     """
-    timed = with_event_time(events.select(key, epoch_col), epoch_col)
-    timed = bound_lateness(timed, rule.delay)
+    if not events.isStreaming:
+        return pane_detections(events, rule, epoch_col, key)
+    timed = bound_lateness(timed_events(events, epoch_col, key=key), rule.delay)
     return over_threshold(window_counts(timed, rule.window, rule.slide, key=key), rule.threshold)
 
 
+def pane_detections(
+    events: DataFrame,
+    rule: Rule = SPEC,
+    epoch_col: str = "epochSeconds",
+    key: str = "ip",
+) -> DataFrame:
+    """Batch detection through panes; the same rows as the windowed count with
+    the threshold applied (see the module notes)."""
+    g = math.gcd(rule.window, rule.slide)
+    w, step = rule.window // g, rule.slide // g  # window and slide in panes
+    e = F.col(epoch_col)
+    pane = e if g == 1 else ((e - F.pmod(e, F.lit(g))) / g).cast("long")
+    panes = (
+        events.where(valid_epoch(epoch_col))
+        .select(F.col(key), pane.alias("p"))
+        .groupBy(key, "p")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    bucket = ((F.col("p") - F.pmod(F.col("p"), F.lit(w))) / w).cast("long")
+    tagged = panes.select(
+        F.col(key), "p", "n", F.explode(F.array(bucket, bucket - 1)).alias("b")
+    )
+    groups = (
+        tagged.groupBy(key, "b")
+        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("p", "n")).alias("panes"))
+        .where(F.col("total") > rule.threshold)
+    )
+    first = F.col("b") * w
+    first = first + F.pmod(-first, F.lit(step))  # first window start in the bucket
+    last = floor_to(F.col("b") * w + (w - 1), step)  # last window start in the bucket
+
+    def count_from(q: Column) -> Column:
+        inside = F.filter("panes", lambda x: (x["p"] >= q) & (x["p"] < q + w))
+        return F.aggregate(inside, F.lit(0).cast("long"), lambda acc, x: acc + x["n"])
+
+    windows = groups.select(
+        F.col(key),
+        F.explode(
+            F.transform(
+                F.sequence(first, last, F.lit(step).cast("long")),
+                lambda q: F.struct(q.alias("q"), count_from(q).alias("count")),
+            )
+        ).alias("w"),
+    )
+    return windows.where(F.col("w.count") > rule.threshold).select(
+        F.timestamp_seconds(F.col("w.q") * g).alias("window_start"),
+        F.timestamp_seconds(F.col("w.q") * g + rule.window).alias("window_end"),
+        F.col(key),
+        F.col("w.count").alias("count"),
+    )
+
+
 def events_until(events: DataFrame, as_of: TimeLike, epoch_col: str = "epochSeconds") -> DataFrame:
     """Events with a valid time at or before `as_of`: what a reader at that
     moment could have seen. Pushed down to the scan as a range on epoch seconds."""

@@ -54,7 +54,7 @@ GROUP BY s, ip"""
 
 def window_counts(spark: SparkSession, folder: str, rule: Rule = SPEC) -> DataFrame:
     """Requests per IP in every 10-second window sliding by 1 second."""
-    timed = detect.with_event_time(_events(spark, folder).select("ip", "epochSeconds"))
+    timed = detect.timed_events(_events(spark, folder))
     return detect.window_counts(timed, rule.window, rule.slide)
 
 

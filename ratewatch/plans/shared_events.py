@@ -61,7 +61,7 @@ DETECTIONS_SPARSE_SQL = WINDOW_COUNTS_SPARSE_SQL + "\nHAVING count(*) > 3"
 
 def window_counts(spark: SparkSession, folder: str, rule: Rule = SPARSE) -> DataFrame:
     """Events per adapted IP in 10-hour windows sliding by 1 hour, no threshold."""
-    timed = detect.with_event_time(adapted_events(spark, folder).select("ip", "epochSeconds"))
+    timed = detect.timed_events(adapted_events(spark, folder))
     return _in_seconds(detect.window_counts(timed, rule.window, rule.slide))
 
 

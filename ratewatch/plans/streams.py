@@ -69,10 +69,7 @@ def bound_lateness(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout:
     """
     run = new_run_dir(spark, "bounded")
     sink = join_path(run, "sink")
-    timed = detect.bound_lateness(
-        detect.with_event_time(stream_table(spark, folder, "request_events").select("ip", "epochSeconds")),
-        rule.delay,
-    )
+    timed = detect.bound_lateness(detect.timed_events(stream_table(spark, folder, "request_events")), rule.delay)
     counts = detect.window_counts(timed, rule.window, rule.slide)
     writer = (
         counts.writeStream.outputMode("append")

@@ -1,0 +1,104 @@
+"""Every job with reference SQL gives the same rows as the SQL, at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from ratewatch.plans import event_log, request_events, shared_events, stores, streams, submissions
+from tests.helpers import assert_same, duck
+
+CASES = {
+    "read_event_log": (event_log.read_event_log, event_log.READ_EVENT_LOG_SQL),
+    "decode_events": (event_log.decode_events, event_log.DECODE_EVENTS_SQL),
+    "validate_event_records": (event_log.validate_event_records, event_log.VALIDATE_EVENT_RECORDS_SQL),
+    "decode_quality_report": (event_log.decode_quality_report, event_log.DECODE_QUALITY_REPORT_SQL),
+    "dedupe_log_records": (event_log.dedupe_log_records, event_log.DEDUPE_LOG_RECORDS_SQL),
+    "key_payload_mismatch": (event_log.key_payload_mismatch, event_log.KEY_PAYLOAD_MISMATCH_SQL),
+    "detect_bots_from_log": (event_log.detect_bots_from_log, event_log.DETECT_BOTS_FROM_LOG_SQL),
+    "replay_day_detections": (event_log.replay_day_detections, event_log.REPLAY_DAY_DETECTIONS_SQL),
+    "late_event_audit": (event_log.late_event_audit, event_log.LATE_EVENT_AUDIT_SQL),
+    "bot_detection_job": (event_log.bot_detection_job, event_log.BOT_DETECTION_JOB_SQL),
+    "active_lookup_incremental_job": (
+        event_log.active_lookup_incremental_job,
+        event_log.ACTIVE_LOOKUP_INCREMENTAL_JOB_SQL,
+    ),
+    "event_archive_job": (event_log.event_archive_job, event_log.EVENT_ARCHIVE_JOB_SQL),
+    "with_event_time": (request_events.with_event_time, request_events.WITH_EVENT_TIME_SQL),
+    "window_counts": (request_events.window_counts, request_events.WINDOW_COUNTS_SQL),
+    "over_threshold": (request_events.over_threshold, request_events.OVER_THRESHOLD_SQL),
+    "detect_bots": (request_events.detect_bots, request_events.DETECT_BOTS_SQL),
+    "tumbling_window_detections": (
+        request_events.tumbling_window_detections,
+        request_events.TUMBLING_WINDOW_DETECTIONS_SQL,
+    ),
+    "uneven_slide_detections": (
+        request_events.uneven_slide_detections,
+        request_events.UNEVEN_SLIDE_DETECTIONS_SQL,
+    ),
+    "filter_detections": (request_events.filter_detections, request_events.FILTER_DETECTIONS_SQL),
+    "detect_bots_by_profile": (request_events.detect_bots_by_profile, request_events.DETECT_BOTS_BY_PROFILE_SQL),
+    "latest_per_ip": (request_events.latest_per_ip, request_events.LATEST_PER_IP_SQL),
+    "flagged_ip_summary": (request_events.flagged_ip_summary, request_events.FLAGGED_IP_SUMMARY_SQL),
+    "active_bots_at": (request_events.active_bots_at, request_events.ACTIVE_BOTS_AT_SQL),
+    "released_bots_at": (request_events.released_bots_at, request_events.RELEASED_BOTS_AT_SQL),
+    "active_bots_by_profile": (request_events.active_bots_by_profile, request_events.ACTIVE_BOTS_BY_PROFILE_SQL),
+    "bot_listing_episodes": (request_events.bot_listing_episodes, request_events.BOT_LISTING_EPISODES_SQL),
+    "active_bot_counts_hourly": (
+        request_events.active_bot_counts_hourly,
+        request_events.ACTIVE_BOT_COUNTS_HOURLY_SQL,
+    ),
+    "upsert_history": (request_events.upsert_history, request_events.UPSERT_HISTORY_SQL),
+    "expand_submissions": (submissions.expand_submissions, submissions.EXPAND_SUBMISSIONS_SQL),
+    "detect_bots_from_submissions": (
+        submissions.detect_bots_from_submissions,
+        submissions.DETECT_BOTS_FROM_SUBMISSIONS_SQL,
+    ),
+    "list_active_bots": (stores.list_active_bots, stores.LIST_ACTIVE_BOTS_SQL),
+    "purge_expired_lookup": (stores.purge_expired_lookup, stores.PURGE_EXPIRED_LOOKUP_SQL),
+    "history_total": (stores.history_total, stores.HISTORY_TOTAL_SQL),
+    "history_timeline": (stores.history_timeline, stores.HISTORY_TIMELINE_SQL),
+    "history_counts_per_ip": (stores.history_counts_per_ip, stores.HISTORY_COUNTS_PER_IP_SQL),
+    "history_for_ip": (stores.history_for_ip, stores.HISTORY_FOR_IP_SQL),
+    "store_reconciliation": (stores.store_reconciliation, stores.STORE_RECONCILIATION_SQL),
+    "shared_detections": (shared_events.detections, shared_events.DETECTIONS_SPARSE_SQL),
+    "shared_window_counts": (shared_events.window_counts, shared_events.WINDOW_COUNTS_SPARSE_SQL),
+    "shared_active_bots": (shared_events.active_bots, shared_events.ACTIVE_BOTS_SPARSE_SQL),
+    "shared_released_bots": (shared_events.released_bots, shared_events.RELEASED_BOTS_SPARSE_SQL),
+    "shared_history_total": (shared_events.history_total, shared_events.HISTORY_TOTAL_SPARSE_SQL),
+    "shared_tumbling_daily": (shared_events.tumbling_daily_detections, shared_events.TUMBLING_DAILY_SQL),
+    "shared_latest_per_ip": (shared_events.latest_per_ip, shared_events.LATEST_PER_IP_SPARSE_SQL),
+    "final_detections_append": (streams.final_detections_append, streams.FINAL_DETECTIONS_APPEND_SQL),
+    "changed_detections_update": (streams.changed_detections_update, request_events.DETECT_BOTS_SQL),
+    "all_detections_complete": (streams.all_detections_complete, request_events.DETECT_BOTS_SQL),
+    "bound_lateness": (streams.bound_lateness, streams.BOUND_LATENESS_SQL),
+}
+
+
+@pytest.fixture(scope="module")
+def con(sf01):
+    return duck(sf01)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(name, spark, sf01, con):
+    job, sql = CASES[name]
+    assert_same(job(spark, sf01), con, sql)
+
+
+def test_timeline_is_ordered(spark, sf01):
+    rows = [(r["ip"].encode("utf-8"), r["marked_at"]) for r in stores.history_timeline(spark, sf01).collect()]
+    assert rows == sorted(rows)
+
+
+def test_history_for_ip_is_ordered(spark, sf01):
+    times = [r["marked_at"] for r in stores.history_for_ip(spark, sf01).collect()]
+    assert times == sorted(times) and len(times) == len(set(times))
+
+
+def test_shared_detection_sizes(spark, data_root):
+    """Detections of the sparse profile on the shared events table at each scale."""
+    import os
+
+    sizes = {"sf0.001": 115, "sf0.01": 1632}
+    for sf, n in sizes.items():
+        assert shared_events.detections(spark, os.path.join(data_root, sf)).count() == n
