@@ -64,7 +64,10 @@ def history_marks(detections: DataFrame) -> DataFrame:
     )
 
 
-def _store_writer(targets: Targets, rule: Rule):
+def store_writer(targets: Targets, rule: Rule):
+    """The per-batch writer of `run_bot_detection`: persist the batch once, then
+    write each configured store's folder for this batch."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -99,7 +102,7 @@ def run_bot_detection(
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", targets.checkpoint)
-        .foreachBatch(_store_writer(targets, rule))
+        .foreachBatch(store_writer(targets, rule))
     )
     return with_trigger(writer, trigger).start()
 

@@ -82,4 +82,7 @@ def window_rows(df: DataFrame) -> list[tuple[int, int, str, int]]:
     out = df.select(
         F.unix_seconds("window_start").alias("s"), F.unix_seconds("window_end").alias("e"), "ip", "count"
     ).collect()
-    return sorted((r["s"], r["e"], r["ip"], r["count"]) for r in out)
+    return sorted(
+        ((r["s"], r["e"], r["ip"], r["count"]) for r in out),
+        key=lambda t: (t[0], t[1], t[2] is not None, t[2] or "", t[3]),
+    )
