@@ -115,46 +115,84 @@ def pane_detections(
     """Batch detection through panes; the same rows as the windowed count with
     the threshold applied (see the module notes)."""
     g = math.gcd(rule.window, rule.slide)
-    w, step = rule.window // g, rule.slide // g  # window and slide in panes
-    e = F.col(epoch_col)
-    pane = e if g == 1 else ((e - F.pmod(e, F.lit(g))) / g).cast("long")
+    params = PaneRule(
+        pane=F.lit(g).cast("long"),
+        window=F.lit(rule.window // g).cast("long"),
+        slide=F.lit(rule.slide // g).cast("long"),
+        threshold=F.lit(rule.threshold).cast("long"),
+    )
+    valid = events.where(valid_epoch(epoch_col)).select(F.col(key), F.col(epoch_col).alias("_e"))
+    return pane_windows(valid, [key], params)
+
+
+class PaneRule:
+    """A rule in pane units, as columns: pane length in seconds, and window,
+    slide and threshold (window and slide counted in panes)."""
+
+    def __init__(self, pane: Column, window: Column, slide: Column, threshold: Column):
+        self.pane, self.window, self.slide, self.threshold = pane, window, slide, threshold
+
+
+def pane_windows(valid: DataFrame, keys: list[str], r: PaneRule, with_flag: bool = False) -> DataFrame:
+    """Windows above the threshold from events (keys..., _e), counted per pane
+    and summed inside (keys, bucket) groups of at most two windows of panes.
+
+    With `with_flag` (one-second panes), each window also gets `flag`: the
+    second at which its running count first exceeds the threshold, that is
+    the time of its (threshold + 1)-th event."""
+    e = F.col("_e")
     panes = (
-        events.where(valid_epoch(epoch_col))
-        .select(F.col(key), pane.alias("p"))
-        .groupBy(key, "p")
+        valid.select(*keys, ((e - F.pmod(e, r.pane)) / r.pane).cast("long").alias("p"))
+        .groupBy(*keys, "p")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    bucket = ((F.col("p") - F.pmod(F.col("p"), F.lit(w))) / w).cast("long")
-    tagged = panes.select(
-        F.col(key), "p", "n", F.explode(F.array(bucket, bucket - 1)).alias("b")
-    )
+    p = F.col("p")
+    bucket = ((p - F.pmod(p, r.window)) / r.window).cast("long")
+    tagged = panes.select(*keys, "p", "n", F.explode(F.array(bucket, bucket - 1)).alias("b"))
     groups = (
-        tagged.groupBy(key, "b")
+        tagged.groupBy(*keys, "b")
         .agg(F.sum("n").alias("total"), F.collect_list(F.struct("p", "n")).alias("panes"))
-        .where(F.col("total") > rule.threshold)
+        .where(F.col("total") > r.threshold)
     )
-    first = F.col("b") * w
-    first = first + F.pmod(-first, F.lit(step))  # first window start in the bucket
-    last = floor_to(F.col("b") * w + (w - 1), step)  # last window start in the bucket
+    first = F.col("b") * r.window
+    first = first + F.pmod(-first, r.slide)  # first window start in the bucket
+    last = floor_to(F.col("b") * r.window + (r.window - 1), r.slide)  # last one
 
     def count_from(q: Column) -> Column:
-        inside = F.filter("panes", lambda x: (x["p"] >= q) & (x["p"] < q + w))
+        inside = F.filter("panes", lambda x: (x["p"] >= q) & (x["p"] < q + r.window))
         return F.aggregate(inside, F.lit(0).cast("long"), lambda acc, x: acc + x["n"])
 
+    def count_and_flag(q: Column) -> Column:
+        # Walk the window's panes in time order, keeping the running count and
+        # the first pane at which it exceeds the threshold.
+        inside = F.filter(F.array_sort("panes"), lambda x: (x["p"] >= q) & (x["p"] < q + r.window))
+        start = F.struct(F.lit(0).cast("long").alias("count"), F.lit(None).cast("long").alias("flag"))
+        return F.aggregate(
+            inside,
+            start,
+            lambda st, x: F.struct(
+                (st["count"] + x["n"]).alias("count"),
+                F.coalesce(st["flag"], F.when(st["count"] + x["n"] > r.threshold, x["p"])).alias("flag"),
+            ),
+        )
+
+    def window_row(q: Column) -> Column:
+        if with_flag:
+            found = count_and_flag(q)
+            return F.struct(q.alias("q"), found["count"].alias("count"), found["flag"].alias("flag"))
+        return F.struct(q.alias("q"), count_from(q).alias("count"))
+
     windows = groups.select(
-        F.col(key),
-        F.explode(
-            F.transform(
-                F.sequence(first, last, F.lit(step).cast("long")),
-                lambda q: F.struct(q.alias("q"), count_from(q).alias("count")),
-            )
-        ).alias("w"),
+        *keys, F.explode(F.transform(F.sequence(first, last, r.slide), window_row)).alias("w")
     )
-    return windows.where(F.col("w.count") > rule.threshold).select(
-        F.timestamp_seconds(F.col("w.q") * g).alias("window_start"),
-        F.timestamp_seconds(F.col("w.q") * g + rule.window).alias("window_end"),
-        F.col(key),
+    start = F.col("w.q") * r.pane
+    extra = [F.col("w.flag").alias("flag")] if with_flag else []
+    return windows.where(F.col("w.count") > r.threshold).select(
+        F.timestamp_seconds(start).alias("window_start"),
+        F.timestamp_seconds(start + r.window * r.pane).alias("window_end"),
+        *keys,
         F.col("w.count").alias("count"),
+        *extra,
     )
 
 
@@ -213,52 +251,33 @@ def profile_detections(
     profiles: Mapping[str, Rule],
     epoch_col: str = "epochSeconds",
     key: str = "ip",
-    threshold: bool = True,
 ) -> DataFrame:
     """Detections under several rules at once, tagged by profile name.
 
-    One scan and one shuffle serve every profile: each event is paired with the
-    profiles (a literal list, not a join) and with each window start of that
-    profile that covers it, then one count per (profile, window, ip) follows.
-    With `threshold=False` all window counts are returned.
+    One scan serves every profile: each event is paired with the profile names
+    (a literal list, not a join), each profile's rule is looked up from a
+    literal map, and the pane plan runs keyed by (profile, ip).
     Returns profile, window_start, window_end, <key>, count.
     """
     if not profiles:
         raise ValueError("no rule profiles given")
-    rules = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("profile"),
-                F.lit(int(r.window)).cast("long").alias("w"),
-                F.lit(int(r.slide)).cast("long").alias("s"),
-                F.lit(int(r.threshold)).cast("long").alias("t"),
-            )
-            for name, r in profiles.items()
-        ]
-    )
-    e = F.col("_e")
-    base = events.where(valid_epoch(epoch_col)).select(
-        F.col(key), F.col(epoch_col).alias("_e"), F.explode(rules).alias("_r")
-    )
-    w, s = F.col("_r.w"), F.col("_r.s")
-    first = floor_to(e - w, s) + s  # smallest multiple of s after e - w
-    last = floor_to(e, s)  # greatest multiple of s at or before e
-    starts = base.select(
-        F.col(key),
-        F.col("_r.profile").alias("profile"),
-        w.alias("_w"),
-        F.col("_r.t").alias("_t"),
-        F.explode(F.sequence(first, last, s)).alias("_start"),
-    )
-    counts = starts.groupBy("profile", "_w", "_t", "_start", key).agg(
-        F.count(F.lit(1)).alias("count")
+
+    def lookup(value) -> Column:
+        pairs = [x for name, r in profiles.items() for x in (F.lit(name), F.lit(int(value(r))).cast("long"))]
+        return F.element_at(F.create_map(*pairs), F.col("profile"))
+
+    def gcd(r: Rule) -> int:
+        return math.gcd(r.window, r.slide)
+
+    params = PaneRule(
+        pane=lookup(gcd),
+        window=lookup(lambda r: r.window // gcd(r)),
+        slide=lookup(lambda r: r.slide // gcd(r)),
+        threshold=lookup(lambda r: r.threshold),
     )
-    if threshold:
-        counts = counts.where(F.col("count") > F.col("_t"))
-    return counts.select(
-        "profile",
-        F.timestamp_seconds(F.col("_start")).alias("window_start"),
-        F.timestamp_seconds(F.col("_start") + F.col("_w")).alias("window_end"),
-        F.col(key),
-        "count",
+    names = F.array(*[F.lit(name) for name in profiles])
+    valid = events.where(valid_epoch(epoch_col)).select(
+        F.col(key), F.col(epoch_col).alias("_e"), F.explode(names).alias("profile")
     )
+    out = pane_windows(valid, ["profile", key], params)
+    return out.select("profile", "window_start", "window_end", key, "count")

@@ -9,9 +9,11 @@ Nothing here gathers all of one IP's rows in one task, so a flooding address
 does not become one huge task:
 
 1. Events are counted per (ip, second), with map-side partial counts.
-2. Each (ip, second) count joins the windows that cover it; a window's group
-   holds at most one entry per second of the window, a bound set by the rule.
-   The flag time is found from the sorted per-second counts.
+2. Per-second counts are grouped by (ip, tumbling bucket of one window), each
+   also copied into the previous bucket, so every window starting in a bucket
+   finds its seconds in that group (at most two windows of seconds, a bound
+   set by the rule). The flag time is found by walking a window's seconds in
+   order.
 3. Flag times and interval ends both rise with the window start, so an interval
    starts a new episode exactly when it begins after the end of the IP's
    previous violating window, and that window starts at most window + TTL
@@ -27,49 +29,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewatch.functions.columns import floor_to, valid_epoch
+from ratewatch.functions.columns import valid_epoch
 from ratewatch.functions.times import TimeLike, to_epoch_seconds
 from ratewatch.model import SPEC, Rule
+from ratewatch.operators.detect import PaneRule, pane_windows
 
 DAY = 86400
 
 
 def violation_intervals(events: DataFrame, rule: Rule = SPEC, epoch_col: str = "epochSeconds") -> DataFrame:
     """One row per violating window of a non-null IP: ip, s (window start),
-    flag (epoch second of the window's (threshold + 1)-th event) and until
-    (window end + TTL, when the listing ends), all in epoch seconds."""
-    per_second = (
-        events.where(valid_epoch(epoch_col) & F.col("ip").isNotNull())
-        .groupBy("ip", F.col(epoch_col).alias("sec"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    w, step = rule.window, rule.slide
-    sec = F.col("sec")
-    first = floor_to(sec - w, step) + step  # smallest window start covering sec
-    last = floor_to(sec, step)  # greatest window start covering sec
-    covered = per_second.select(
-        "ip", "sec", "n", F.explode(F.sequence(first, last, F.lit(step).cast("long"))).alias("s")
-    )
-    windows = (
-        covered.groupBy("ip", "s")
-        .agg(F.sum("n").alias("count"), F.collect_list(F.struct("sec", "n")).alias("seconds"))
-        .where(F.col("count") > rule.threshold)
+    flag (epoch second of the window's (threshold + 1)-th event), until
+    (window end + TTL, when the listing ends) and count; times in epoch seconds.
+
+    Per-second counts are grouped by (ip, tumbling bucket of one window) with
+    the next bucket's seconds copied in, as in batch detection; each window's
+    flag is found by walking its seconds in order inside the group.
+    """
+    params = PaneRule(
+        pane=F.lit(1).cast("long"),
+        window=F.lit(rule.window).cast("long"),
+        slide=F.lit(rule.slide).cast("long"),
+        threshold=F.lit(rule.threshold).cast("long"),
     )
-    # Walk the window's seconds in time order; the flag is the first second
-    # at which the running count exceeds the threshold.
-    flag = F.aggregate(
-        F.array_sort("seconds"),
-        F.struct(F.lit(0).cast("long").alias("acc"), F.lit(None).cast("long").alias("flag")),
-        lambda st, x: F.struct(
-            (st["acc"] + x["n"]).alias("acc"),
-            F.coalesce(
-                st["flag"], F.when(st["acc"] + x["n"] > rule.threshold, x["sec"])
-            ).alias("flag"),
-        ),
-    )["flag"]
-    return windows.select(
-        "ip", "s", flag.alias("flag"), (F.col("s") + (w + rule.ttl)).alias("until"), "count"
+    valid = events.where(valid_epoch(epoch_col) & F.col("ip").isNotNull()).select(
+        "ip", F.col(epoch_col).alias("_e")
     )
+    found = pane_windows(valid, ["ip"], params, with_flag=True)
+    s = F.unix_seconds("window_start")
+    return found.select("ip", s.alias("s"), "flag", (s + (rule.window + rule.ttl)).alias("until"), "count")
 
 
 def listing_episodes(

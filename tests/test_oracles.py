@@ -74,15 +74,20 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def con(sf01):
-    return duck(sf01)
+_CONNECTIONS: dict = {}
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, spark, sf01, con):
+def test_matches_reference_sql(name, tables, spark, data_root):
+    """sf0.01, and the small copy with nulls, repeated rows and repeated keys."""
+    import os
+
+    folder = os.path.join(data_root, tables)
+    if folder not in _CONNECTIONS:
+        _CONNECTIONS[folder] = duck(folder)
     job, sql = CASES[name]
-    assert_same(job(spark, sf01), con, sql)
+    assert_same(job(spark, folder), _CONNECTIONS[folder], sql)
 
 
 def test_timeline_is_ordered(spark, sf01):
