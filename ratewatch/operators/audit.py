@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewatch.functions.columns import decode_payload, valid_epoch
+from ratewatch.functions.columns import valid_epoch
+from ratewatch.operators.events import decode_events
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -28,17 +29,20 @@ def late_event_audit(records: DataFrame, lateness: int = 1) -> DataFrame:
     """Per arrival hour (log timestamp truncated to the UTC hour) with valid
     records: hour, records (valid event time) and late."""
     rows = (
-        records.select(
-            "timestamp",
-            "partition",
-            "offset",
-            decode_payload("value").getField("epochSeconds").alias("e"),
-        )
+        decode_events(records, keep=("timestamp", "partition", "offset"))
+        .select("timestamp", "partition", "offset", F.col("epochSeconds").alias("e"))
         .where(valid_epoch("e"))
         .withColumn("sec", F.floor(F.unix_micros("timestamp") / MICROS_PER_SECOND).cast("long"))
         .withColumn("hour", F.col("sec") - F.pmod(F.col("sec"), F.lit(3600)))
+        # One shuffle by arrival second serves both the per-second maxima and
+        # the running maxima inside each second, so the log is read once.
+        .repartition("sec")
+    )
+    seconds = (
+        rows.groupBy("sec")
+        .agg(F.max("e").alias("sec_max"))
+        .withColumn("hour", F.col("sec") - F.pmod(F.col("sec"), F.lit(3600)))
     )
-    seconds = rows.groupBy("hour", "sec").agg(F.max("e").alias("sec_max"))
     in_hour = Window.partitionBy("hour").orderBy("sec").rowsBetween(Window.unboundedPreceding, -1)
     seconds = seconds.withColumn("before_in_hour", F.max("sec_max").over(in_hour))
     hours = seconds.groupBy("hour").agg(F.max("sec_max").alias("hour_max"))

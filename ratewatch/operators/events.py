@@ -24,9 +24,12 @@ def decode_events(records: DataFrame, value_col: str = "value", keep: tuple[str,
     One row per record, repeats included. Decoded text is kept exactly (no
     trimming, no case change). Columns named in `keep` (for example the log
     partition and offset) are carried in front.
+
+    The parsed struct is unpacked by a generator (one row in, one row out), so
+    a later filter on a decoded field cannot be pushed below the parse and
+    repeat it: each payload is parsed once.
     """
-    parsed = records.select(*keep, decode_payload(value_col).alias("_e"))
-    return parsed.select(*keep, "_e.ip", "_e.action", "_e.epochSeconds")
+    return records.select(*keep, F.inline(F.array(decode_payload(value_col))))
 
 
 def encode_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
