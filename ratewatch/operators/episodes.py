@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewatch.functions.columns import valid_epoch
+from ratewatch.functions.columns import floor_to, valid_epoch
 from ratewatch.functions.times import TimeLike, to_epoch_seconds
 from ratewatch.model import SPEC, Rule
 from ratewatch.operators.detect import PaneRule, pane_windows
@@ -132,3 +132,46 @@ def active_counts_at_marks(
         F.timestamp_seconds(F.col("i") * step_seconds + start).alias("hour"),
         F.coalesce(F.col("active_bots"), F.lit(0)).cast("long").alias("active_bots"),
     )
+
+
+def listed_traffic(
+    events: DataFrame, rule: Rule = SPEC, step_seconds: int = 3600, epoch_col: str = "epochSeconds"
+) -> DataFrame:
+    """Per time bucket of event time (hour by default): requests (rows with a
+    valid time) and listed_requests, those sent by an IP while it was listed as
+    an active bot (an episode holds the request's second).
+
+    Episodes are cut into the buckets they overlap, and requests join them on
+    (ip, bucket): an IP's episodes are disjoint, so a request matches at most
+    one. The episode side is small and bounded per (ip, bucket); Spark
+    broadcasts it when it measures small, and splits a skewed (ip, bucket) on
+    the request side otherwise.
+    """
+    step = int(step_seconds)
+    eps = listing_episodes(events, rule, epoch_col=epoch_col).select(
+        "ip", F.unix_seconds("listed_from").alias("lo"), F.unix_seconds("released_at").alias("hi")
+    )
+    # An episode [lo, hi) overlaps the buckets from floor(lo) to floor(hi - 1).
+    pieces = eps.select(
+        "ip",
+        "lo",
+        "hi",
+        F.explode(
+            F.sequence(floor_to("lo", step), floor_to(F.col("hi") - 1, step), F.lit(step).cast("long"))
+        ).alias("bucket"),
+    )
+    valid = events.where(valid_epoch(epoch_col)).select("ip", F.col(epoch_col).alias("e"))
+    valid = valid.withColumn("bucket", floor_to("e", step))
+    requests = valid.groupBy("bucket").agg(F.count(F.lit(1)).alias("requests"))
+    listed = (
+        valid.where(F.col("ip").isNotNull())
+        .join(pieces, ["ip", "bucket"])
+        .where((F.col("e") >= F.col("lo")) & (F.col("e") < F.col("hi")))
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("listed_requests"))
+    )
+    return requests.join(listed, "bucket", "left").select(
+        F.timestamp_seconds("bucket").alias("hour"),
+        "requests",
+        F.coalesce("listed_requests", F.lit(0)).cast("long").alias("listed_requests"),
+    )

@@ -384,3 +384,39 @@ def publish_events(spark: SparkSession, folder: str, log: str | None = None, par
     log = log or join_path(new_run_dir(spark, "event-log"), "events")
     publish(encode(_events(spark, folder)), Source.folder(log), partitions)
     return read_event_log(spark, Source.folder(log)).select("key", "value", "partition")
+
+
+# ------------------------------------------------------------------ reports
+
+BOT_TRAFFIC_SHARE_HOURLY_SQL = f"""
+WITH episodes AS ({BOT_LISTING_EPISODES_SQL}
+), ev AS ({VALID_REQUEST_EVENTS}
+), hours AS (
+  SELECT e - (((e % 3600) + 3600) % 3600) AS h, count(*) AS requests FROM ev GROUP BY 1
+), listed AS (
+  SELECT ev.e - (((ev.e % 3600) + 3600) % 3600) AS h, count(*) AS listed_requests
+  FROM ev JOIN episodes AS ep
+    ON ev.ip = ep.ip AND ev.e >= epoch(ep.listed_from) AND ev.e < epoch(ep.released_at)
+  GROUP BY 1
+)
+SELECT to_timestamp(hours.h) AS hour, requests, coalesce(listed_requests, 0) AS listed_requests
+FROM hours LEFT JOIN listed ON hours.h = listed.h"""
+
+
+def bot_traffic_share_hourly(spark: SparkSession, folder: str, rule: Rule = SPEC) -> DataFrame:
+    """Per hour of event time, all requests and those sent by IPs listed as
+    active bots at that moment: the traffic an immediate block would stop."""
+    return episodes.listed_traffic(_events(spark, folder), rule)
+
+
+TOP_OFFENDING_IPS_SQL = f"""
+SELECT * FROM ({FLAGGED_IP_SUMMARY_SQL}) AS s
+ORDER BY violating_windows DESC, max_count DESC, ip
+LIMIT 10"""
+
+
+def top_offending_ips(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The `k` flagged IPs with the most violating windows (then the highest
+    peak count, then the IP), in that order."""
+    summary = lookup.flagged_ip_summary(detect_bots(spark, folder))
+    return summary.orderBy(F.desc("violating_windows"), F.desc("max_count"), F.asc("ip")).limit(k)

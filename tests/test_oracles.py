@@ -48,6 +48,11 @@ CASES = {
         request_events.ACTIVE_BOT_COUNTS_HOURLY_SQL,
     ),
     "upsert_history": (request_events.upsert_history, request_events.UPSERT_HISTORY_SQL),
+    "bot_traffic_share_hourly": (
+        request_events.bot_traffic_share_hourly,
+        request_events.BOT_TRAFFIC_SHARE_HOURLY_SQL,
+    ),
+    "top_offending_ips": (request_events.top_offending_ips, request_events.TOP_OFFENDING_IPS_SQL),
     "expand_submissions": (submissions.expand_submissions, submissions.EXPAND_SUBMISSIONS_SQL),
     "detect_bots_from_submissions": (
         submissions.detect_bots_from_submissions,
@@ -107,3 +112,9 @@ def test_shared_detection_sizes(spark, data_root):
     sizes = {"sf0.001": 115, "sf0.01": 1632}
     for sf, n in sizes.items():
         assert shared_events.detections(spark, os.path.join(data_root, sf)).count() == n
+
+
+def test_top_offenders_are_ordered(spark, sf01):
+    rows = request_events.top_offending_ips(spark, sf01).collect()
+    keys = [(-r["violating_windows"], -r["max_count"], r["ip"].encode("utf-8")) for r in rows]
+    assert keys == sorted(keys) and 0 < len(rows) <= 10
