@@ -88,6 +88,30 @@ def validate_event_records(records: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", decode_outcome())
 
 
+# The two tables of `split_valid_records`: valid events keep their log position,
+# quarantined records also keep their raw bytes and the reason.
+VALID_EVENT_SCHEMA = "partition INT, offset BIGINT, ip STRING, action STRING, epochSeconds BIGINT"
+QUARANTINE_SCHEMA = VALID_EVENT_SCHEMA + ", key BINARY, value BINARY, reason STRING"
+
+
+def split_valid_records(records: DataFrame) -> DataFrame:
+    """Validated records tagged for two tables: status "valid" or "quarantine".
+    Raw key and value are kept for quarantined records only."""
+    checked = validate_event_records(records)
+    rejected = F.col("reason").isNotNull()
+    return checked.select(
+        "partition",
+        "offset",
+        "ip",
+        "action",
+        "epochSeconds",
+        F.when(rejected, F.col("key")).alias("key"),
+        F.when(rejected, F.col("value")).alias("value"),
+        "reason",
+        F.when(rejected, F.lit("quarantine")).otherwise(F.lit("valid")).alias("status"),
+    )
+
+
 def decode_quality_report(records: DataFrame) -> DataFrame:
     """Record counts per decoding outcome; the counts sum to the input rows."""
     decoded = decode_events(records)

@@ -62,34 +62,22 @@ SELECT "partition", "offset", ip, action, epochSeconds, {_OUTCOME_SQL} AS reason
 FROM ({DECODED_EVENT_LOG}) AS d"""
 
 
-def validate_event_records(
-    spark: SparkSession, folder: str, valid_target: str | None = None, quarantine_target: str | None = None
-) -> DataFrame:
+def validate_event_records(spark: SparkSession, folder: str) -> DataFrame:
     """Split decoded records into valid events and a quarantine of rejected
-    records (with raw key, value and the reason), write both, and return every
-    record's position, decoded values and reason.
+    records (with raw key, value and the reason), and return every record's
+    position, decoded values and reason.
 
-    Each target is written by its own filtered pass over the log; the two
-    passes share nothing, so a lost executor only reruns its own tasks.
+    One pass over the log writes both tables, into a fresh folder, as its two partitions:
+    `status=valid` (the valid-event table) and `status=quarantine`. Each task
+    writes its rows into both, so the payloads are parsed once and nothing is
+    shuffled; raw bytes are kept only for quarantined records.
     """
-    run = new_run_dir(spark, "validated")
-    valid_target = valid_target or join_path(run, "valid")
-    quarantine_target = quarantine_target or join_path(run, "quarantine")
-    checked = ev.validate_event_records(_log(spark, folder))
-    checked.where(F.col("reason").isNull()).select(
-        "partition", "offset", "ip", "action", "epochSeconds"
-    ).write.mode("overwrite").parquet(valid_target)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_target)
+    target = join_path(new_run_dir(spark, "validated"), "records")
+    ev.split_valid_records(_log(spark, folder)).write.partitionBy("status").parquet(target)
+    valid = spark.read.schema(ev.VALID_EVENT_SCHEMA).parquet(join_path(target, "status=valid"))
+    rejected = spark.read.schema(ev.QUARANTINE_SCHEMA).parquet(join_path(target, "status=quarantine"))
     cols = ["partition", "offset", "ip", "action", "epochSeconds", "reason"]
-    valid = spark.read.schema(
-        "partition INT, offset BIGINT, ip STRING, action STRING, epochSeconds BIGINT"
-    ).parquet(valid_target)
-    rejected = spark.read.schema(
-        "partition INT, offset BIGINT, ip STRING, action STRING, epochSeconds BIGINT, reason STRING"
-    ).parquet(quarantine_target)
-    return valid.withColumn("reason", F.lit(None).cast("string")).select(cols).unionByName(
-        rejected.select(cols)
-    )
+    return valid.withColumn("reason", F.lit(None).cast("string")).select(cols).unionByName(rejected.select(cols))
 
 
 DECODE_QUALITY_REPORT_SQL = f"""

@@ -348,26 +348,26 @@ SELECT DISTINCT ip, marked_at FROM (
 ) AS merged"""
 
 
-def upsert_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def upsert_history(spark: SparkSession, folder: str) -> DataFrame:
     """Merge day-clock marks of the detections into the stored history and write
-    the merged history to `target` (a fresh folder by default); rerunning with
-    the same marks writes the same rows."""
+    the merged history, in place of the old, as a new table in a fresh folder;
+    rerunning with the same marks writes the same rows."""
     marks = history.stamp_detections(detect_bots(spark, folder), history.day_clock())
     merged = history.upsert_history(marks, read_table(spark, folder, "bot_marks"))
-    target = target or join_path(new_run_dir(spark, "history"), "merged")
-    merged.write.mode("overwrite").parquet(target)
+    target = join_path(new_run_dir(spark, "history"), "merged")
+    merged.write.parquet(target)
     return spark.read.schema(merged.schema).parquet(target)
 
 
 def merge_active_lookup(
-    spark: SparkSession, folder: str, target: str | None = None, rule: Rule = SPEC
+    spark: SparkSession, folder: str, rule: Rule = SPEC
 ) -> DataFrame:
     """Upsert each flagged IP's latest detection into the key-value lookup dump,
-    keeping all other keys, and write the merged lookup to `target`."""
+    keeping all other keys, and write the merged lookup to a fresh folder."""
     entries = lookup.lookup_entries(latest_per_ip(spark, folder), rule.ttl)
     merged = lookup.merge_active_lookup(read_table(spark, folder, "kv_snapshot"), entries)
-    target = target or join_path(new_run_dir(spark, "lookup"), "merged")
-    merged.write.mode("overwrite").parquet(target)
+    target = join_path(new_run_dir(spark, "lookup"), "merged")
+    merged.write.parquet(target)
     return spark.read.schema(merged.schema).parquet(target)
 
 

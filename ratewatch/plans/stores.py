@@ -42,12 +42,12 @@ WHERE expires_at IS NULL OR expires_at > TIMESTAMPTZ '2026-03-04 00:00:00+00'"""
 
 
 def purge_expired_lookup(
-    spark: SparkSession, folder: str, as_of: TimeLike = "2026-03-04T00:00:00+00:00", target: str | None = None
+    spark: SparkSession, folder: str, as_of: TimeLike = "2026-03-04T00:00:00+00:00"
 ) -> DataFrame:
     """Remove keys expired at `as_of` from the lookup dump and write the rest."""
     purged = lookup.purge_expired_lookup(_kv(spark, folder), as_of)
-    target = target or join_path(new_run_dir(spark, "lookup"), "purged")
-    purged.write.mode("overwrite").parquet(target)
+    target = join_path(new_run_dir(spark, "lookup"), "purged")
+    purged.write.parquet(target)
     return spark.read.schema(purged.schema).parquet(target)
 
 
@@ -63,12 +63,12 @@ HISTORY_TIMELINE_SQL = """
 SELECT DISTINCT ip, marked_at FROM bot_marks ORDER BY ip, marked_at"""
 
 
-def history_timeline(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def history_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """The history stored grouped by IP in ascending mark time, and read back in
     that order."""
     laid_out = history.history_timeline(_marks(spark, folder))
-    target = target or join_path(new_run_dir(spark, "history"), "timeline")
-    laid_out.write.mode("overwrite").parquet(target)
+    target = join_path(new_run_dir(spark, "history"), "timeline")
+    laid_out.write.parquet(target)
     return spark.read.schema(laid_out.schema).parquet(target).orderBy("ip", "marked_at")
 
 

@@ -2,9 +2,10 @@
 history, and logs of what a stream emitted.
 
 Plain Parquet has no keyed upsert, and a micro-batch may run twice after a
-failure. So each micro-batch overwrites its own `batch=<id>` folder: a retried
-batch replaces its earlier output instead of adding to it. Keys are resolved
-when the store is read. A deployment with a keyed store (a key-value service,
+failure. So each micro-batch writes its own `batch=<id>` folder, and a retried
+batch replaces the folder its earlier attempt wrote instead of adding to it;
+nothing else in a store is ever removed. Keys are resolved when the store is
+read. A deployment with a keyed store (a key-value service,
 a table format with MERGE) writes there instead; the rows are the same.
 """
 
@@ -72,13 +73,8 @@ def read_lookup(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_snapshot_lookup(spark: SparkSession, store: str) -> DataFrame:
-    """A lookup that each batch overwrites whole."""
-    try:
-        return spark.read.schema(LOOKUP_SCHEMA).parquet(store)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], LOOKUP_SCHEMA)
+    """A lookup that each batch writes whole: the newest batch's rows."""
+    return read_last_batch(spark, store, LOOKUP_SCHEMA)
 
 
 def read_history(spark: SparkSession, store: str, since_batch: int | None = None) -> DataFrame:

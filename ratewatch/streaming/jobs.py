@@ -115,9 +115,11 @@ def run_snapshot_lookup(
     rule: Rule = SPEC,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """The lookup written the simple way: complete mode, every batch overwrites
-    the whole lookup with the latest window per IP over all detections so far,
-    each entry expiring `ttl` after the batch's processing time.
+    """The lookup written the simple way: complete mode, every batch writes the
+    whole lookup anew (the latest window per IP over all detections so far),
+    each entry expiring `ttl` after the batch's processing time. The lookup is
+    the newest batch's folder (`stores.read_snapshot_lookup`); older snapshots
+    are left for the store's own retention to remove.
 
     Window state is never dropped in complete mode, and every batch renews every
     entry, so no IP is released while any traffic flows; `run_bot_detection`
@@ -138,7 +140,7 @@ def run_snapshot_lookup(
             "_l.count",
             (F.col("_l.marked_at") + F.make_dt_interval(secs=F.lit(rule.ttl))).alias("expires_at"),
         )
-        rows.write.mode("overwrite").parquet(lookup)
+        write_batch(rows, lookup, batch_id)
 
     writer = (
         stream.writeStream.outputMode("complete")
