@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that the plans' tests run
+"""Shared pieces of the equivalent SQL (DuckDB dialect) that the plans' tests run
 over the same tables, registered as views under their table names.
 
 Times are handled as epoch seconds so the SQL does not depend on a time zone.

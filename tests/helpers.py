@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with reference SQL and building small inputs."""
+"""Helpers for comparing Spark results with equivalent SQL and building small inputs."""
 
 from __future__ import annotations
 

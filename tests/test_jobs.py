@@ -1,4 +1,4 @@
-"""Jobs whose result has no reference SQL (processing-time stamps, free JSON
+"""Jobs whose result has no equivalent SQL (processing-time stamps, free JSON
 spacing, free partition numbers), checked by their laws at sf0.01."""
 
 from __future__ import annotations

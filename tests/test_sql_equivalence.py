@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as the SQL, at sf0.01."""
+"""Every job with equivalent SQL gives the same rows as the SQL, at sf0.01."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ _CONNECTIONS: dict = {}
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, tables, spark, data_root):
+def test_matches_equivalent_sql(name, tables, spark, data_root):
     """sf0.01, and the small copy with nulls, repeated rows and repeated keys."""
     import os
 
