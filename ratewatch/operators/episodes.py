@@ -68,12 +68,24 @@ def listing_episodes(
     reach = rule.window + rule.ttl  # farthest look-back that can still merge
     bucket = max(int(bucket_seconds), reach)
     iv = violation_intervals(events, rule, epoch_col).select("ip", "s", "flag", "until")
-    home = iv.select("*", F.floor(F.col("s") / bucket).cast("long").alias("b"), F.lit(True).alias("home"))
-    ghosts = home.where(F.col("s") >= (F.col("b") + 1) * bucket - reach).select(
-        "ip", "s", "flag", "until", (F.col("b") + 1).alias("b"), F.lit(False).alias("home")
-    )
+    # Each window in its own bucket, and a copy in the next bucket when it is
+    # within reach of that bucket's start.
+    own = F.floor(F.col("s") / bucket).cast("long")
+    placed = iv.select(
+        "ip",
+        "s",
+        "flag",
+        "until",
+        F.explode(
+            F.array(
+                F.struct(own.alias("b"), F.lit(True).alias("home")),
+                F.struct((own + 1).alias("b"), F.lit(False).alias("home")),
+            )
+        ).alias("_t"),
+    ).select("ip", "s", "flag", "until", "_t.b", "_t.home")
+    placed = placed.where(F.col("home") | (F.col("s") >= F.col("b") * bucket - reach))
     by_bucket = Window.partitionBy("ip", "b").orderBy("s")
-    marked = home.unionByName(ghosts).withColumn(
+    marked = placed.withColumn(
         "starts",
         F.when(
             F.lag("until").over(by_bucket).isNull() | (F.col("flag") > F.lag("until").over(by_bucket)), 1
