@@ -26,3 +26,20 @@ def finish(query: StreamingQuery, timeout_seconds: float | None = 3600) -> Strea
     if failure is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {failure}")
     return query
+
+
+# Settings for large window state: keep it in RocksDB off the JVM heap, and
+# checkpoint only the changes of each micro-batch.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def use_rocksdb_state(spark) -> None:
+    """Switch the session's streaming state to RocksDB. Call before starting a
+    query; a query keeps the provider it was first started with."""
+    for key, value in ROCKSDB_STATE.items():
+        spark.conf.set(key, value)
