@@ -155,3 +155,23 @@ def test_archive_appends_by_event_date(spark, scratch):
     dates = sorted((r["event_date"].isoformat() if r["event_date"] else "null") for r in rows)
     assert dates == ["1970-01-01", "1970-01-02", "1970-01-02", "null", "null"]
     assert any(d.startswith("event_date=__HIVE_DEFAULT_PARTITION__") for d in os.listdir(archive))
+
+
+def test_detection_runs_on_rocksdb_state(spark, scratch):
+    from ratewatch.streaming.runs import ROCKSDB_STATE, use_rocksdb_state
+
+    before = {k: spark.conf.get(k, None) for k in ROCKSDB_STATE}
+    use_rocksdb_state(spark)
+    try:
+        src = os.path.join(scratch, "src")
+        deliver(events_df(spark, [(A, 100)] * 21 + [(B, 100)] * 3), src, "1", 1)
+        stream = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+        sink = os.path.join(scratch, "sink")
+        finish(start_detections(stream, "update", sink, os.path.join(scratch, "ckpt"), SPEC), 300)
+        assert window_rows(stores.read_emitted(spark, sink)) == [(s, s + 10, A, 21) for s in range(91, 101)]
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
