@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.functions.times import TimeLike, ts_lit
-from ratewatch.model import DEPLOYED, PROFILES, SPEC, Rule
+from ratewatch.model import DEPLOYED, SPEC, Rule
 from ratewatch.operators import detect, episodes, history, lookup
 from ratewatch.operators.events import encode_events as encode
 from ratewatch.plans.sql import VALID_REQUEST_EVENTS, spec_detections, spec_windows
@@ -26,10 +26,6 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "request_events")
 
 
-def _as_window_rows(detections: DataFrame) -> DataFrame:
-    return detections.select("window_start", "window_end", "ip", "count")
-
-
 # ---------------------------------------------------------------- event time
 
 WITH_EVENT_TIME_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewatch.model import SPEC, Rule
 from ratewatch.operators import detect
 from ratewatch.operators import events as ev
-from ratewatch.sources.event_log import publish_events, read_event_log
+from ratewatch.sources.event_log import publish_events
 from ratewatch.sources.storage import join_path, new_run_dir
 from ratewatch.sources.tables import Source, read_table
 
@@ -58,7 +58,3 @@ def submission_ingest_job(
     ).parquet(log)
     return written.select("submission_id", "position", "key", "value")
 
-
-def read_published(spark: SparkSession, log: str) -> DataFrame:
-    """The records of a Parquet event log folder."""
-    return read_event_log(spark, Source.folder(log))
