@@ -374,10 +374,10 @@ def encode_events(spark: SparkSession, folder: str) -> DataFrame:
     return encode(_events(spark, folder))
 
 
-def publish_events(spark: SparkSession, folder: str, log: str | None = None, partitions: int = 6) -> DataFrame:
+def publish_events(spark: SparkSession, folder: str, partitions: int = 6) -> DataFrame:
     """Append every request to an event log folder as a keyed JSON record, all
     records of one IP in one log partition; returns the appended records."""
-    log = log or join_path(new_run_dir(spark, "event-log"), "events")
+    log = join_path(new_run_dir(spark, "event-log"), "events")
     publish(encode(_events(spark, folder)), Source.folder(log), partitions)
     return read_event_log(spark, Source.folder(log)).select("key", "value", "partition")
 

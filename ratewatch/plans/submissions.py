@@ -44,13 +44,11 @@ def detect_bots_from_submissions(spark: SparkSession, folder: str, rule: Rule =
     return detect.detect_bots(ev.expand_submissions(_submissions(spark, folder)), rule)
 
 
-def submission_ingest_job(
-    spark: SparkSession, folder: str, log: str | None = None, partitions: int = 6
-) -> DataFrame:
+def submission_ingest_job(spark: SparkSession, folder: str, partitions: int = 6) -> DataFrame:
     """Append every submission's clicks to an event log folder as keyed JSON
     records (records of one IP in one log partition) and return them with their
     submission id and position, read back from the log."""
-    log = log or join_path(new_run_dir(spark, "event-log"), "events")
+    log = join_path(new_run_dir(spark, "event-log"), "events")
     clicks = ev.expand_submissions(_submissions(spark, folder))
     publish_events(ev.encode_events(clicks, keep=("submission_id", "position")), Source.folder(log), partitions)
     written = spark.read.schema(
