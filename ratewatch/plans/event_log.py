@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratewatch.functions.columns import utc_date, valid_epoch
-from ratewatch.functions.times import to_date
+from ratewatch.functions.times import to_date, to_epoch_seconds
 from ratewatch.model import EVENT_SCHEMA, SPEC, Rule
 from ratewatch.operators import audit, detect
 from ratewatch.operators import events as ev
@@ -142,8 +141,9 @@ def replay_day_detections(
 ) -> DataFrame:
     """One day's detections rebuilt from the raw log, counting only events of
     that UTC date (windows across midnight count that day's events only)."""
+    start = to_epoch_seconds(to_date(day))
     decoded = ev.decode_events(_log(spark, folder))
-    on_day = decoded.where(valid_epoch("epochSeconds") & (utc_date("epochSeconds") == F.lit(to_date(day))))
+    on_day = decoded.where((F.col("epochSeconds") >= start) & (F.col("epochSeconds") < start + 86400))
     return detect.detect_bots(on_day, rule)
 
 
