@@ -65,9 +65,14 @@ def listing_episodes(
 ) -> DataFrame:
     """Per IP, each maximal period it was listed: ip, listed_from, released_at
     (end excluded) and windows, the number of violating windows merged in it."""
+    return episodes_from_intervals(violation_intervals(events, rule, epoch_col), rule, bucket_seconds)
+
+
+def episodes_from_intervals(intervals: DataFrame, rule: Rule = SPEC, bucket_seconds: int = DAY) -> DataFrame:
+    """Listing episodes from `violation_intervals` output."""
     reach = rule.window + rule.ttl  # farthest look-back that can still merge
     bucket = max(int(bucket_seconds), reach)
-    iv = violation_intervals(events, rule, epoch_col).select("ip", "s", "flag", "until")
+    iv = intervals.select("ip", "s", "flag", "until")
     # Each window in its own bucket, and a copy in the next bucket when it is
     # within reach of that bucket's start.
     own = F.floor(F.col("s") / bucket).cast("long")
@@ -124,21 +129,29 @@ def active_counts_at_marks(
     epoch_col: str = "epochSeconds",
 ) -> DataFrame:
     """The number of distinct active IPs at each mark first, first + step, ...,
-    up to last (zeros included): hour, active_bots.
+    up to last (zeros included): hour, active_bots."""
+    intervals = violation_intervals(events, rule, epoch_col)
+    return active_counts_from_intervals(intervals, first_mark, last_mark, step_seconds)
+
+
+def active_counts_from_intervals(
+    intervals: DataFrame, first_mark: TimeLike, last_mark: TimeLike, step_seconds: int = 3600
+) -> DataFrame:
+    """Active counts at marks from `violation_intervals` output.
 
     Each listing interval [flag, until) is paired with the marks it holds (at
     most (window + TTL) / step + 1 of them), then IPs are counted per mark.
     """
     start, stop = to_epoch_seconds(first_mark), to_epoch_seconds(last_mark)
     n_marks = (stop - start) // step_seconds + 1
-    iv = violation_intervals(events, rule, epoch_col)
+    iv = intervals
     lo = F.greatest(F.lit(0).cast("long"), F.ceil((F.col("flag") - start) / step_seconds).cast("long"))
     hi = F.least(
         F.lit(n_marks - 1).cast("long"), F.ceil((F.col("until") - start) / step_seconds).cast("long") - 1
     )
     held = iv.where(lo <= hi).select("ip", F.explode(F.sequence(lo, hi)).alias("i"))
     counts = held.dropDuplicates(["i", "ip"]).groupBy("i").agg(F.count(F.lit(1)).alias("active_bots"))
-    spark = events.sparkSession
+    spark = intervals.sparkSession
     marks = spark.range(0, n_marks).withColumnRenamed("id", "i")
     return marks.join(counts, "i", "left").select(
         F.timestamp_seconds(F.col("i") * step_seconds + start).alias("hour"),
@@ -147,7 +160,11 @@ def active_counts_at_marks(
 
 
 def listed_traffic(
-    events: DataFrame, rule: Rule = SPEC, step_seconds: int = 3600, epoch_col: str = "epochSeconds"
+    events: DataFrame,
+    rule: Rule = SPEC,
+    step_seconds: int = 3600,
+    epoch_col: str = "epochSeconds",
+    episodes: DataFrame | None = None,
 ) -> DataFrame:
     """Per time bucket of event time (hour by default): requests (rows with a
     valid time) and listed_requests, those sent by an IP while it was listed as
@@ -157,10 +174,12 @@ def listed_traffic(
     (ip, bucket): an IP's episodes are disjoint, so a request matches at most
     one. The episode side is small and bounded per (ip, bucket); Spark
     broadcasts it when it measures small, and splits a skewed (ip, bucket) on
-    the request side otherwise.
+    the request side otherwise. `episodes` may be given when already computed.
     """
     step = int(step_seconds)
-    eps = listing_episodes(events, rule, epoch_col=epoch_col).select(
+    if episodes is None:
+        episodes = listing_episodes(events, rule, epoch_col=epoch_col)
+    eps = episodes.select(
         "ip", F.unix_seconds("listed_from").alias("lo"), F.unix_seconds("released_at").alias("hi")
     )
     # An episode [lo, hi) overlaps the buckets from floor(lo) to floor(hi - 1).

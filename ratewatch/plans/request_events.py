@@ -18,7 +18,7 @@ from ratewatch.operators.events import encode_events as encode
 from ratewatch.plans.sql import VALID_REQUEST_EVENTS, spec_detections, spec_windows
 from ratewatch.sources.event_log import publish_events as publish
 from ratewatch.sources.event_log import read_event_log
-from ratewatch.sources.storage import join_path, new_run_dir
+from ratewatch.sources.storage import join_path, materialize, new_run_dir
 from ratewatch.sources.tables import Source, read_table
 
 
@@ -291,9 +291,16 @@ FROM numbered
 GROUP BY ip, episode"""
 
 
+def _violations(spark: SparkSession, folder: str, rule: Rule) -> DataFrame:
+    """Violating windows with their flag times, written once as a table: the
+    steps after it work on this small table, and a lost executor reruns from
+    it rather than from the requests."""
+    return materialize(episodes.violation_intervals(_events(spark, folder), rule), "violations")
+
+
 def bot_listing_episodes(spark: SparkSession, folder: str, rule: Rule = SPEC) -> DataFrame:
     """Per IP, each period it was listed as an active bot, from flag time to release."""
-    return episodes.listing_episodes(_events(spark, folder), rule)
+    return episodes.episodes_from_intervals(_violations(spark, folder, rule), rule)
 
 
 ACTIVE_BOT_COUNTS_HOURLY_SQL = """
@@ -324,7 +331,7 @@ def active_bot_counts_hourly(
 ) -> DataFrame:
     """The number of active bots at every hour mark from `first_hour` to
     `last_hour`, zeros included."""
-    return episodes.active_counts_at_marks(_events(spark, folder), rule, first_hour, last_hour, 3600)
+    return episodes.active_counts_from_intervals(_violations(spark, folder, rule), first_hour, last_hour, 3600)
 
 
 # ----------------------------------------------------------------- history
@@ -402,7 +409,8 @@ FROM hours LEFT JOIN listed ON hours.h = listed.h"""
 def bot_traffic_share_hourly(spark: SparkSession, folder: str, rule: Rule = SPEC) -> DataFrame:
     """Per hour of event time, all requests and those sent by IPs listed as
     active bots at that moment: the traffic an immediate block would stop."""
-    return episodes.listed_traffic(_events(spark, folder), rule)
+    listed = episodes.episodes_from_intervals(_violations(spark, folder, rule), rule)
+    return episodes.listed_traffic(_events(spark, folder), rule, episodes=listed)
 
 
 TOP_OFFENDING_IPS_SQL = f"""

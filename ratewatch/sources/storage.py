@@ -42,3 +42,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
+def materialize(df, name: str):
+    """Write a DataFrame to a fresh folder under the checkpoint folder and read
+    it back: the lineage is cut there, so a lost executor later in the job
+    reruns from the written table, not from the raw input."""
+    spark = df.sparkSession
+    path = join_path(new_run_dir(spark, name), "data")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
