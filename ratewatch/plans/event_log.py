@@ -23,7 +23,7 @@ from ratewatch.sources.event_log import read_event_log as read_log
 from ratewatch.sources.storage import join_path, new_run_dir
 from ratewatch.sources.tables import Source, read_table
 from ratewatch.streaming import jobs
-from ratewatch.streaming.runs import finish
+from ratewatch.streaming.runs import finish, with_trigger
 
 
 def _log(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -41,6 +41,25 @@ def read_event_log(spark: SparkSession, folder: str) -> DataFrame:
     return _log(spark, folder)
 
 
+READ_EVENT_STREAM_SQL = READ_EVENT_LOG_SQL
+
+
+def read_event_stream(spark: SparkSession, folder: str, timeout: float = 3600) -> DataFrame:
+    """The log read as a stream from its earliest record, with no rate limit,
+    landed in a Parquet sink whose checkpoint lets a rerun continue after the
+    last record taken; returns what the stream wrote."""
+    run = new_run_dir(spark, "event-stream")
+    sink = join_path(run, "records")
+    writer = (
+        _log(spark, folder, streaming=True)
+        .writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", join_path(run, "checkpoint"))
+    )
+    finish(with_trigger(writer, None).start(), timeout)
+    return read_log(spark, Source.folder(sink))
+
+
 DECODE_EVENTS_SQL = f"SELECT ip, action, epochSeconds FROM ({DECODED_EVENT_LOG}) AS d"
 
 

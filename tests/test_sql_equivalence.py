@@ -9,6 +9,7 @@ from tests.helpers import assert_same, duck
 
 CASES = {
     "read_event_log": (event_log.read_event_log, event_log.READ_EVENT_LOG_SQL),
+    "read_event_stream": (event_log.read_event_stream, event_log.READ_EVENT_STREAM_SQL),
     "decode_events": (event_log.decode_events, event_log.DECODE_EVENTS_SQL),
     "validate_event_records": (event_log.validate_event_records, event_log.VALIDATE_EVENT_RECORDS_SQL),
     "decode_quality_report": (event_log.decode_quality_report, event_log.DECODE_QUALITY_REPORT_SQL),
