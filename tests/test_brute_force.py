@@ -64,3 +64,47 @@ def test_list_active_bots_matches_prefix_exactly(spark):
     kv = spark.createDataFrame(rows, LOOKUP_KV_SCHEMA)
     got = sorted(r["ip"] for r in lookup.list_active_bots(kv, t).collect())
     assert got == ["", " 5.5.5.5", "1.1.1.1", "3.3.3.3"]
+
+
+def brute_episodes(rows, rule: Rule):
+    """Listing intervals [flag, end + ttl) per violating window, merged when
+    they overlap or touch."""
+    times = collections.defaultdict(list)
+    for ip, e in rows:
+        if ip is not None and e is not None:
+            times[ip].append(e)
+    out = []
+    for ip, ts in times.items():
+        ts.sort()
+        intervals = []
+        for s in range(min(ts) - rule.window + 1, max(ts) + 1):
+            if s % rule.slide:
+                continue
+            inside = [t for t in ts if s <= t < s + rule.window]
+            if len(inside) > rule.threshold:
+                intervals.append((inside[rule.threshold], s + rule.window + rule.ttl))
+        intervals.sort()
+        merged = []
+        for lo, hi in intervals:
+            if merged and lo <= merged[-1][1]:
+                merged[-1] = (merged[-1][0], max(merged[-1][1], hi), merged[-1][2] + 1)
+            else:
+                merged.append((lo, hi, 1))
+        out += [(ip, lo, hi, n) for lo, hi, n in merged]
+    return sorted(out)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["p", "q", None]), st.integers(min_value=0, max_value=400)), max_size=150),
+    st.sampled_from([Rule(10, 1, 3, 20, 1), Rule(10, 2, 2, 5, 2)]),
+)
+def test_episodes_match_merging_by_hand(spark, rows, rule):
+    from ratewatch.operators import episodes
+
+    df = events_df(spark, rows or [("p", 0)])
+    got = sorted(
+        (r["ip"], int(r["listed_from"].timestamp()), int(r["released_at"].timestamp()), r["windows"])
+        for r in episodes.listing_episodes(df, rule, bucket_seconds=50).collect()
+    )
+    assert got == brute_episodes(rows or [("p", 0)], rule)
