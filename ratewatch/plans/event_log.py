@@ -23,7 +23,7 @@ from ratewatch.sources.event_log import read_event_log as read_log
 from ratewatch.sources.storage import join_path, new_run_dir
 from ratewatch.sources.tables import Source, read_table
 from ratewatch.streaming import jobs
-from ratewatch.streaming.runs import finish, with_trigger
+from ratewatch.streaming.runs import finish, one_per_core, with_trigger
 
 
 def _log(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -189,6 +189,14 @@ def late_event_audit(spark: SparkSession, folder: str, lateness: int = SPEC.dela
 
 # ---------------------------------------------------------- streaming jobs
 
+def _run_job(spark: SparkSession, folder: str, targets: jobs.Targets, rule: Rule, timeout: float) -> None:
+    """Run the detection job over the log as one delivery until it is done,
+    with one state partition per core."""
+    source = Source.table(folder, "event_log")
+    query = jobs.run_bot_detection(spark, source, targets, rule, state_partitions=one_per_core(spark))
+    finish(query, timeout)
+
+
 def _detections_of(spark: SparkSession, run: str) -> DataFrame:
     return stores.read_emitted(spark, join_path(run, "detections"))
 
@@ -206,7 +214,7 @@ def bot_detection_job(spark: SparkSession, folder: str, rule: Rule = SPEC, timeo
         checkpoint=join_path(run, "checkpoint"),
         detections=join_path(run, "detections"),
     )
-    finish(jobs.run_bot_detection(spark, Source.table(folder, "event_log"), targets, rule), timeout)
+    _run_job(spark, folder, targets, rule, timeout)
     return _detections_of(spark, run)
 
 
@@ -228,7 +236,7 @@ def active_lookup_incremental_job(
     expiry) and return the lookup."""
     run = new_run_dir(spark, "active-lookup")
     targets = jobs.Targets(lookup=join_path(run, "lookup"), history=None, checkpoint=join_path(run, "checkpoint"))
-    finish(jobs.run_bot_detection(spark, Source.table(folder, "event_log"), targets, rule), timeout)
+    _run_job(spark, folder, targets, rule, timeout)
     return stores.read_lookup(spark, targets.lookup)
 
 
@@ -240,7 +248,12 @@ def active_lookup_snapshot_job(
     run = new_run_dir(spark, "snapshot-lookup")
     lookup = join_path(run, "lookup")
     query = jobs.run_snapshot_lookup(
-        spark, Source.table(folder, "event_log"), lookup, join_path(run, "checkpoint"), rule
+        spark,
+        Source.table(folder, "event_log"),
+        lookup,
+        join_path(run, "checkpoint"),
+        rule,
+        state_partitions=one_per_core(spark),
     )
     finish(query, timeout)
     return stores.read_snapshot_lookup(spark, lookup)
@@ -253,7 +266,7 @@ def bot_history_job(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout
     history = join_path(run, "history")
     stores.import_history(read_table(spark, folder, "bot_marks"), history)
     targets = jobs.Targets(lookup=None, history=history, checkpoint=join_path(run, "checkpoint"))
-    finish(jobs.run_bot_detection(spark, Source.table(folder, "event_log"), targets, rule), timeout)
+    _run_job(spark, folder, targets, rule, timeout)
     return stores.read_history(spark, history, since_batch=0)
 
 

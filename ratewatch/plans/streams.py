@@ -13,7 +13,7 @@ from ratewatch.sources import stores
 from ratewatch.sources.storage import join_path, new_run_dir
 from ratewatch.sources.tables import stream_table
 from ratewatch.streaming.detections import start_detections
-from ratewatch.streaming.runs import finish, with_trigger
+from ratewatch.streaming.runs import finish, one_per_core, start
 
 # Windows whose end is at or before the greatest valid event time minus 1 s.
 # A stream's watermark starts at the epoch, so windows ending at or before
@@ -37,7 +37,12 @@ def _run(spark: SparkSession, folder: str, mode: str, rule: Rule, timeout: float
     run = new_run_dir(spark, f"detections-{mode}")
     sink = join_path(run, "sink")
     query = start_detections(
-        stream_table(spark, folder, "request_events"), mode, sink, join_path(run, "checkpoint"), rule
+        stream_table(spark, folder, "request_events"),
+        mode,
+        sink,
+        join_path(run, "checkpoint"),
+        rule,
+        state_partitions=one_per_core(spark),
     )
     finish(query, timeout)
     return sink
@@ -77,5 +82,5 @@ def bound_lateness(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout:
         .option("path", sink)
         .option("checkpointLocation", join_path(run, "checkpoint"))
     )
-    finish(with_trigger(writer, None).start(), timeout)
+    finish(start(spark, writer, None, one_per_core(spark)), timeout)
     return spark.read.schema(stores.DETECTIONS_SCHEMA).parquet(sink)

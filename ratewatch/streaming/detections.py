@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ratewatch.model import SPEC, Rule
 from ratewatch.operators.detect import detect_bots
 from ratewatch.sources.stores import write_batch
-from ratewatch.streaming.runs import with_trigger
+from ratewatch.streaming.runs import start
 
 MODES = ("append", "update", "complete")
 
@@ -32,6 +32,7 @@ def start_detections(
     rule: Rule = SPEC,
     trigger: dict | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the detection stream over streaming events (ip, epochSeconds, ...).
 
@@ -49,7 +50,7 @@ def start_detections(
         writer = writer.format("parquet").option("path", sink)
     else:
         writer = writer.foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id))
-    return with_trigger(writer, trigger).start()
+    return start(events.sparkSession, writer, trigger, state_partitions)
 
 
 def final_detections(events: DataFrame, sink: str, checkpoint: str, rule: Rule = SPEC, trigger: dict | None = None) -> StreamingQuery:

@@ -29,7 +29,7 @@ from ratewatch.operators.lookup import latest_per_ip, with_expiry
 from ratewatch.sources.event_log import read_event_log
 from ratewatch.sources.stores import write_batch
 from ratewatch.sources.tables import Source
-from ratewatch.streaming.runs import with_trigger
+from ratewatch.streaming.runs import start
 
 
 @dataclass(frozen=True)
@@ -89,6 +89,7 @@ def run_bot_detection(
     targets: Targets,
     rule: Rule = SPEC,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the end-to-end job in update mode.
 
@@ -96,7 +97,8 @@ def run_bot_detection(
     gets, per IP in the batch, the latest such window with expires_at = window
     end + TTL (an event-time expiry, so IPs are released while traffic flows);
     the history gets one mark per IP in the batch. Set `lookup` or `history` to
-    None to keep only one store.
+    None to keep only one store. `state_partitions` sizes the window state
+    (see `streaming.runs.start`).
     """
     stream = detection_stream(spark, source, rule)
     writer = (
@@ -104,7 +106,7 @@ def run_bot_detection(
         .option("checkpointLocation", targets.checkpoint)
         .foreachBatch(store_writer(targets, rule))
     )
-    return with_trigger(writer, trigger).start()
+    return start(spark, writer, trigger, state_partitions)
 
 
 def run_snapshot_lookup(
@@ -114,6 +116,7 @@ def run_snapshot_lookup(
     checkpoint: str,
     rule: Rule = SPEC,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The lookup written the simple way: complete mode, every batch writes the
     whole lookup anew (the latest window per IP over all detections so far),
@@ -147,7 +150,7 @@ def run_snapshot_lookup(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
     )
-    return with_trigger(writer, trigger).start()
+    return start(spark, writer, trigger, state_partitions)
 
 
 def run_event_archive(
@@ -168,7 +171,7 @@ def run_event_archive(
         .option("path", archive)
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(writer, trigger).start()
+    return start(spark, writer, trigger)
 
 
 def archive_events(records: DataFrame, archive: str) -> None:

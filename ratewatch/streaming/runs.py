@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Run until every record present at the start is processed, then stop.
@@ -14,6 +16,36 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
+def start(
+    spark, writer: DataStreamWriter, trigger: dict | None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a query. `state_partitions` sets its shuffle width, which is also
+    the number of its state partitions; a query keeps the width it was first
+    started with (it is stored in the checkpoint), so size it for the peak."""
+    with shuffle_partitions(spark, state_partitions):
+        return with_trigger(writer, trigger).start()
+
+
+def one_per_core(spark) -> int:
+    """A state width of one partition per core the application has."""
+    return spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def shuffle_partitions(spark, n: int | None):
+    """Use `n` shuffle partitions for what starts inside the block."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def finish(query: StreamingQuery, timeout_seconds: float | None = 3600) -> StreamingQuery:
     """Wait for a query that processes what is available and stops; re-raise
     its failure. A query still running after the timeout is stopped and
