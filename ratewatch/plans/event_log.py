@@ -95,7 +95,8 @@ def validate_event_records(spark: SparkSession, folder: str) -> DataFrame:
     valid = spark.read.schema(ev.VALID_EVENT_SCHEMA).parquet(join_path(target, "status=valid"))
     rejected = spark.read.schema(ev.QUARANTINE_SCHEMA).parquet(join_path(target, "status=quarantine"))
     cols = ["partition", "offset", "ip", "action", "epochSeconds", "reason"]
-    return valid.withColumn("reason", F.lit(None).cast("string")).select(cols).unionByName(rejected.select(cols))
+    valid = valid.withColumn("reason", F.lit(None).cast("string"))
+    return valid.select(cols).unionByName(rejected.select(cols))
 
 
 DECODE_QUALITY_REPORT_SQL = f"""
@@ -204,7 +205,9 @@ def _detections_of(spark: SparkSession, run: str) -> DataFrame:
 BOT_DETECTION_JOB_SQL = DETECT_BOTS_FROM_LOG_SQL
 
 
-def bot_detection_job(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600) -> DataFrame:
+def bot_detection_job(
+    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600
+) -> DataFrame:
     """Run the end-to-end job over the log as one delivery: the lookup and the
     history are written, and the detections it emitted are returned."""
     run = new_run_dir(spark, "bot-detection")
@@ -235,7 +238,9 @@ def active_lookup_incremental_job(
     """Stream the log's detections into the active-bot lookup (event-time
     expiry) and return the lookup."""
     run = new_run_dir(spark, "active-lookup")
-    targets = jobs.Targets(lookup=join_path(run, "lookup"), history=None, checkpoint=join_path(run, "checkpoint"))
+    targets = jobs.Targets(
+        lookup=join_path(run, "lookup"), history=None, checkpoint=join_path(run, "checkpoint")
+    )
     _run_job(spark, folder, targets, rule, timeout)
     return stores.read_lookup(spark, targets.lookup)
 
@@ -286,7 +291,9 @@ def event_archive_job(spark: SparkSession, folder: str, timeout: float = 3600) -
     run = new_run_dir(spark, "event-archive")
     archive = join_path(run, "archive")
     finish(
-        jobs.run_event_archive(spark, Source.table(folder, "event_log"), archive, join_path(run, "checkpoint")),
+        jobs.run_event_archive(
+            spark, Source.table(folder, "event_log"), archive, join_path(run, "checkpoint")
+        ),
         timeout,
     )
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)

@@ -331,7 +331,8 @@ def active_bot_counts_hourly(
 ) -> DataFrame:
     """The number of active bots at every hour mark from `first_hour` to
     `last_hour`, zeros included."""
-    return episodes.active_counts_from_intervals(_violations(spark, folder, rule), first_hour, last_hour, 3600)
+    intervals = _violations(spark, folder, rule)
+    return episodes.active_counts_from_intervals(intervals, first_hour, last_hour, 3600)
 
 
 # ----------------------------------------------------------------- history

@@ -30,7 +30,10 @@ WHERE starts_with(kv_key, 'bots:')
 
 
 def list_active_bots(
-    spark: SparkSession, folder: str, as_of: TimeLike = "2026-03-03T23:55:00+00:00", prefix: str = BOT_KEY_PREFIX
+    spark: SparkSession,
+    folder: str,
+    as_of: TimeLike = "2026-03-03T23:55:00+00:00",
+    prefix: str = BOT_KEY_PREFIX,
 ) -> DataFrame:
     """The IPs the lookup holds live at `as_of`, key prefix stripped."""
     return lookup.list_active_bots(_kv(spark, folder), as_of, prefix)

@@ -48,18 +48,24 @@ def _run(spark: SparkSession, folder: str, mode: str, rule: Rule, timeout: float
     return sink
 
 
-def final_detections_append(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600) -> DataFrame:
+def final_detections_append(
+    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600
+) -> DataFrame:
     """Each violating window emitted once, when the watermark passes its end."""
     return spark.read.schema(stores.DETECTIONS_SCHEMA).parquet(_run(spark, folder, "append", rule, timeout))
 
 
-def changed_detections_update(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600) -> DataFrame:
+def changed_detections_update(
+    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600
+) -> DataFrame:
     """Windows emitted when they pass the threshold and whenever they grow;
     the latest emitted row per window and IP."""
     return stores.read_emitted(spark, _run(spark, folder, "update", rule, timeout))
 
 
-def all_detections_complete(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600) -> DataFrame:
+def all_detections_complete(
+    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600
+) -> DataFrame:
     """Every violating window so far, re-emitted in every batch; the last batch."""
     return stores.read_last_batch(spark, _run(spark, folder, "complete", rule, timeout))
 
@@ -74,7 +80,8 @@ def bound_lateness(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout:
     """
     run = new_run_dir(spark, "bounded")
     sink = join_path(run, "sink")
-    timed = detect.bound_lateness(detect.timed_events(stream_table(spark, folder, "request_events")), rule.delay)
+    events = stream_table(spark, folder, "request_events")
+    timed = detect.bound_lateness(detect.timed_events(events), rule.delay)
     counts = detect.window_counts(timed, rule.window, rule.slide)
     writer = (
         counts.writeStream.outputMode("append")

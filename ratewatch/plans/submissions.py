@@ -50,7 +50,8 @@ def submission_ingest_job(spark: SparkSession, folder: str, partitions: int = 6)
     submission id and position, read back from the log."""
     log = join_path(new_run_dir(spark, "event-log"), "events")
     clicks = ev.expand_submissions(_submissions(spark, folder))
-    publish_events(ev.encode_events(clicks, keep=("submission_id", "position")), Source.folder(log), partitions)
+    records = ev.encode_events(clicks, keep=("submission_id", "position"))
+    publish_events(records, Source.folder(log), partitions)
     written = spark.read.schema(
         "key BINARY, value BINARY, submission_id BIGINT, position INT, partition INT"
     ).parquet(log)

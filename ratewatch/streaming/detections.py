@@ -53,16 +53,22 @@ def start_detections(
     return start(events.sparkSession, writer, trigger, state_partitions)
 
 
-def final_detections(events: DataFrame, sink: str, checkpoint: str, rule: Rule = SPEC, trigger: dict | None = None) -> StreamingQuery:
+def final_detections(
+    events: DataFrame, sink: str, checkpoint: str, rule: Rule = SPEC, trigger: dict | None = None
+) -> StreamingQuery:
     """Each violating window once, when the watermark passes its end."""
     return start_detections(events, "append", sink, checkpoint, rule, trigger)
 
 
-def changed_detections(events: DataFrame, sink: str, checkpoint: str, rule: Rule = SPEC, trigger: dict | None = None) -> StreamingQuery:
+def changed_detections(
+    events: DataFrame, sink: str, checkpoint: str, rule: Rule = SPEC, trigger: dict | None = None
+) -> StreamingQuery:
     """Violating windows as soon as they pass the threshold, again when they grow."""
     return start_detections(events, "update", sink, checkpoint, rule, trigger)
 
 
-def all_detections(events: DataFrame, sink: str, checkpoint: str, rule: Rule = SPEC, trigger: dict | None = None) -> StreamingQuery:
+def all_detections(
+    events: DataFrame, sink: str, checkpoint: str, rule: Rule = SPEC, trigger: dict | None = None
+) -> StreamingQuery:
     """Every violating window seen so far, in every batch."""
     return start_detections(events, "complete", sink, checkpoint, rule, trigger)
