@@ -149,11 +149,15 @@ def pane_windows(valid: DataFrame, keys: list[str], r: PaneRule, with_flag: bool
     p = F.col("p")
     bucket = ((p - F.pmod(p, r.window)) / r.window).cast("long")
     tagged = panes.select(*keys, "p", "n", F.explode(F.array(bucket, bucket - 1)).alias("b"))
+    panes_of_group = F.collect_list(F.struct("p", "n"))
     groups = (
         tagged.groupBy(*keys, "b")
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("p", "n")).alias("panes"))
+        .agg(F.sum("n").alias("total"), panes_of_group.alias("panes"))
         .where(F.col("total") > r.threshold)
     )
+    if with_flag:
+        # The flag walks panes in time order: sort each group once.
+        groups = groups.withColumn("panes", F.array_sort("panes"))
     first = F.col("b") * r.window
     first = first + F.pmod(-first, r.slide)  # first window start in the bucket
     last = floor_to(F.col("b") * r.window + (r.window - 1), r.slide)  # last one
@@ -165,7 +169,7 @@ def pane_windows(valid: DataFrame, keys: list[str], r: PaneRule, with_flag: bool
     def count_and_flag(q: Column) -> Column:
         # Walk the window's panes in time order, keeping the running count and
         # the first pane at which it exceeds the threshold.
-        inside = F.filter(F.array_sort("panes"), lambda x: (x["p"] >= q) & (x["p"] < q + r.window))
+        inside = F.filter("panes", lambda x: (x["p"] >= q) & (x["p"] < q + r.window))
         start = F.struct(F.lit(0).cast("long").alias("count"), F.lit(None).cast("long").alias("flag"))
         return F.aggregate(
             inside,
