@@ -65,3 +65,19 @@ def test_profiles_use_one_scan(spark, sf01):
     plan = plan_of(request_events.detect_bots_by_profile(spark, sf01))
     assert plan.count("FileScan parquet") == 1
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_stream_detection_keeps_counts_in_state(spark, sf01):
+    import contextlib
+    import io
+
+    from ratewatch.operators import detect
+    from ratewatch.sources.tables import stream_table
+
+    stream = detect.detect_bots(stream_table(spark, sf01, "request_events"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        stream.explain()
+    plan = out.getvalue()
+    assert "StateStoreSave" in plan and "EventTimeWatermark" in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
