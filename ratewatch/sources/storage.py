@@ -29,10 +29,8 @@ def scratch_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach before running jobs"
         )
-    root = tempfile.mkdtemp(prefix="ratewatch-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ratewatch-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -52,3 +50,15 @@ def materialize(df, name: str):
     path = join_path(new_run_dir(spark, name), "data")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def durable(df):
+    """The same rows, computed once and kept in the shared checkpoint folder.
+
+    Use it for a result that several later steps read. The lineage is cut there,
+    so losing an executor never repeats the work before it. Spark removes the
+    files once the result is no longer referenced, if the session sets
+    `spark.cleaner.referenceTracking.cleanCheckpoints`.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
