@@ -34,7 +34,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take long lines that three or more documents hold out of all but one."""
-    return LineIndex.empty(spark).add(docs).clean(docs).select(*docs.columns)
+    cleaned = LineIndex.empty(spark).add(docs).clean(docs)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cleaned.withColumn("n_chars", length).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
