@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.llm.decontamination import contamination
+from ratewatch.llm.html_text import extract_text
+from ratewatch.llm.licenses import find_licenses, known_licenses
 from ratewatch.llm.lines import LineIndex
 from ratewatch.llm.mixing import schedule_documents
+from ratewatch.llm.privacy import FORMS, private_spans
 from ratewatch.llm.quality import judge_quality
+from ratewatch.llm.secrets import KNOWN_FORMS, secret_spans
 from ratewatch.llm.simhash import near_duplicates
+from ratewatch.llm.spans import span_text
 from ratewatch.sources.tables import table_path
 
 
@@ -77,3 +82,38 @@ def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id",
     )
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page."""
+    return extract_text(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def spans_report(found: DataFrame, forms: list[str], *order: str) -> DataFrame:
+    """How many spans of each form a document has, a checksum of their places,
+    and all spans as text, sorted by the given fields."""
+    formal = F.filter("spans", lambda s: s["kind"].isin(forms))
+    count = lambda form: F.size(F.filter("spans", lambda s: s["kind"] == form)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(form).alias(f"n_{form}") for form in forms),
+        F.sha2(span_text(formal, *order), 256).alias("base_sha256"),
+        span_text("spans", *order).alias("spans"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, in reading order."""
+    found = secret_spans(table(spark, folder, "documents"))
+    return spans_report(found, list(KNOWN_FORMS), "start", "rank")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data, and terms that disclose it, in every document, by kind."""
+    found = private_spans(table(spark, folder, "documents"))
+    return spans_report(found, list(FORMS), "rank", "start")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that every document is, or states in a line."""
+    return find_licenses(table(spark, folder, "documents"), known_licenses(spark))
