@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -62,3 +63,10 @@ def durable(df):
     """
     scratch_root(df.sparkSession)
     return df.checkpoint()
+
+
+def sent_if_small(df, most_bytes: int = 8 << 20):
+    """The same rows, marked for broadcast if they are few enough; otherwise a
+    join with them shuffles. Measuring runs `df`, so pass a durable one."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= most_bytes else df
