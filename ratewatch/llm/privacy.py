@@ -8,11 +8,13 @@ tells which terms do. For an entity c and a term t near it,
     disclosure = PMI(c, t) / IC(c) = log(P(t near c) / P(t)) / log(1 / P(c))
 
 is the share of what there is to know about c that t reveals: 0 if they are
-independent, 1 if t appears with c and nowhere else. Terms above a threshold are
-generalised, terms above a higher one removed, in every document.
+independent, 1 if t appears with c and nowhere else. It is measured twice, among
+the surroundings of all entities and among all documents, and the lower value
+counts: a term gives nothing away if it is usual in either. Terms above a
+threshold are generalised, terms above a higher one removed, in every document.
 
-Equal surroundings count once, so copies of one text prove nothing, and a term
-needs several different ones. All of it runs on built-in functions. A null text
+A term needs several surroundings in which the words next to the entity differ
+both before and after it, so copies of one text, edited or not, prove nothing. All of it runs on built-in functions. A null text
 is empty. Texts that share a doc_id have the same terms hidden.
 """
 
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewatch.llm.spans import occurrences
-from ratewatch.sources.storage import durable
+from ratewatch.sources.storage import durable, sent_if_small
 
 # Matches begin where the last one ended or where no earlier character could
 # belong to them; with possessive repeats, a long run is then read only once.
@@ -37,6 +39,8 @@ TERM = r"[\p{L}\p{N}]{3,}"
 #: How many terms on each side of an entity are near it, and the characters
 #: looked at for them.
 NEAR, AROUND = 8, 240
+#: How many of them must differ for surroundings to be different.
+BESIDE = 3
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -70,42 +74,60 @@ def personal_data(docs: DataFrame) -> DataFrame:
     return found.withColumn("kind", F.when(good, F.col("kind")))
 
 
+def disclosure(total: int, holders: Column) -> Column:
+    """What a term discloses of an entity that was `seen` in so many different
+    surroundings, `together` of them with the term, if `holders` of `total`
+    places hold the term."""
+    share = (F.col("together") / F.col("seen")) / (holders / total)
+    return F.log(share) / F.log(F.greatest(total / F.col("seen"), F.lit(1.0 + 1e-9)))
+
+
 def disclosing_terms(
     docs: DataFrame, found: DataFrame, support: int = 3, threshold: float = 0.6, remove: float = 0.9
 ) -> DataFrame:
     """(doc_id, term, removed) for every document that holds a term which was
     seen near one entity in at least `support` different surroundings and
     discloses at least `threshold` of it."""
-    near = F.concat(
-        F.slice(F.reverse(F.regexp_extract_all(F.lower("before"), F.lit(TERM), F.lit(0))), 1, NEAR),
-        F.slice(F.regexp_extract_all(F.lower("after"), F.lit(TERM), F.lit(0)), 1, NEAR),
+    terms_of = lambda side: F.regexp_extract_all(F.lower(side), F.lit(TERM), F.lit(0))
+    mention = found.where("kind is not null").select(
+        F.xxhash64("kind", F.lower("match")).alias("entity"),
+        F.slice(F.reverse(terms_of("before")), 1, NEAR).alias("left"),
+        F.slice(terms_of("after"), 1, NEAR).alias("right"),
     )
-    entity = F.xxhash64("kind", F.lower("match")).alias("entity")
     seen = durable(
-        found.where("kind is not null")
-        .select(entity, F.array_sort(F.array_distinct(near)).alias("terms"))
-        .distinct()
+        mention.select(
+            "entity",
+            F.array_sort(F.array_distinct(F.concat("left", "right"))).alias("terms"),
+            F.xxhash64(F.slice("left", 1, BESIDE)).alias("left"),
+            F.xxhash64(F.slice("right", 1, BESIDE)).alias("right"),
+        ).distinct()
     )
+    different = F.least(F.count_distinct("left"), F.count_distinct("right"))
     pairs = (
-        seen.select("entity", F.explode("terms").alias("term"))
+        seen.withColumn("term", F.explode("terms"))
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"))
+        .agg(different.alias("together"))
         .where(F.col("together") >= support)
     )
-    pairs = durable(pairs.join(seen.groupBy("entity").agg(F.count("*").alias("seen")), "entity"))
+    near_any = seen.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("near"))
+    pairs = durable(
+        pairs.join(seen.groupBy("entity").agg(different.alias("seen")), "entity")
+        .join(near_any, "term")
+        .withColumn("among_entities", disclosure(seen.count(), F.col("near")))
+        .where(F.col("among_entities") >= threshold)
+    )
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     held = durable(
         docs.select("doc_id", F.explode(words).alias("term")).join(
-            pairs.select("term").distinct(), "term", "left_semi"
+            sent_if_small(durable(pairs.select("term").distinct())), "term", "left_semi"
         )
     )
-    total = docs.count()
-    share = (F.col("together") / F.col("seen")) / (F.col("holders") / total)
-    known = F.log(F.greatest(total / F.col("seen"), F.lit(1.0 + 1e-9)))
     terms = (
         pairs.join(held.groupBy("term").agg(F.count("*").alias("holders")), "term")
         .groupBy("term")
-        .agg(F.max(F.log(share) / known).alias("disclosure"))
+        .agg(
+            F.max(F.least("among_entities", disclosure(docs.count(), F.col("holders")))).alias("disclosure")
+        )
         .where(F.col("disclosure") >= threshold)
         .select("term", (F.col("disclosure") >= remove).alias("removed"))
     )
@@ -130,11 +152,10 @@ def private_spans(docs: DataFrame) -> DataFrame:
         F.first("doc_id").alias("doc_id"), F.collect_list(by_form).alias("spans")
     )
     terms = durable(disclosing_terms(docs, found))
-    per_doc = terms.groupBy("doc_id").agg(
-        F.array_join(F.collect_set("term"), "|").alias("any"),
-        F.collect_set(F.when(F.col("removed"), F.col("term"))).alias("gone"),
+    per_doc = durable(
+        terms.groupBy("doc_id").agg(F.array_join(F.collect_set("term"), "|").alias("any"))
     )
-    holding = docs.select("doc_id", "text").join(per_doc, "doc_id")
+    holding = docs.select("doc_id", "text").join(sent_if_small(per_doc), "doc_id")
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("any"), F.lit(r")(?![\p{L}\p{N}])"))
     placed = occurrences(holding, {"term": pattern}).withColumn("term", F.lower("match"))
     put = F.when(F.col("removed"), "").otherwise("[TERM]")
