@@ -9,7 +9,6 @@ from ratewatch.functions.columns import (
     epoch_of_wallclock,
     event_time,
     floor_to,
-    hour_floor,
     utc_date,
     valid_epoch,
 )
@@ -22,7 +21,6 @@ __all__ = [
     "epoch_of_wallclock",
     "event_time",
     "floor_to",
-    "hour_floor",
     "utc_date",
     "valid_epoch",
 ]

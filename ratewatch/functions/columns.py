@@ -10,15 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratewatch.model import EVENT_SCHEMA, MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
+from ratewatch.model import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 
 # Strict JSON: single-quoted strings are not JSON. Field names are matched
 # case-sensitively; a field of the wrong JSON type becomes null on its own while
 # the other fields of the object are kept.
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "mode": "PERMISSIVE",
+}
+
+# Strings are read as variants first: a string column would take any JSON value.
+_PAYLOAD = "array<struct<ip: variant, action: variant, epochSeconds: bigint>>"
 
 SECONDS_PER_DAY = 86400
-MICROS_PER_HOUR = 3_600_000_000
 
 
 def _col(c: str | Column) -> Column:
@@ -31,7 +37,19 @@ def decode_payload(value: str | Column = "value") -> Column:
     A null value, text that is not one JSON object, or an array gives a struct of
     three nulls; a missing, null or wrongly typed field gives null in that field.
     """
-    return F.from_json(_col(value).cast("string"), EVENT_SCHEMA, _JSON_OPTIONS)
+    # In brackets, anything after the object is an error or a second element.
+    text = F.concat(F.lit("["), _col(value).cast("string"), F.lit("]"))
+    found = F.from_json(text, _PAYLOAD, _JSON_OPTIONS)
+    string = lambda x: F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
+    events = F.transform(
+        F.filter(F.array(found), lambda values: F.size(values) == 1),
+        lambda values: F.struct(
+            string(values[0]["ip"]).alias("ip"),
+            string(values[0]["action"]).alias("action"),
+            values[0]["epochSeconds"].alias("epochSeconds"),
+        ),
+    )
+    return F.get(events, F.lit(0))
 
 
 def encode_payload(
@@ -81,12 +99,6 @@ def utc_date(epoch: str | Column = "epochSeconds") -> Column:
     return F.when(valid_epoch(epoch), F.date_from_unix_date(days))
 
 
-def hour_floor(ts: str | Column) -> Column:
-    """A timestamp truncated to its UTC hour."""
-    micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
-
-
 def epoch_of_wallclock(ts: str | Column) -> Column:
     """A TIMESTAMP_NTZ read as UTC wall-clock time, in whole seconds since 1970.
 

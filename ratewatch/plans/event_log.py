@@ -23,11 +23,11 @@ from ratewatch.sources.event_log import read_event_log as read_log
 from ratewatch.sources.storage import join_path, new_run_dir
 from ratewatch.sources.tables import Source, read_table
 from ratewatch.streaming import jobs
-from ratewatch.streaming.runs import finish, one_per_core, with_trigger
+from ratewatch.streaming.runs import finish, with_trigger
 
 
 def _log(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    return read_log(spark, Source.table(folder, "event_log"), streaming)
+    return read_log(spark, Source.table(spark, folder, "event_log"), streaming)
 
 
 # ------------------------------------------------------------------ reading
@@ -44,7 +44,7 @@ def read_event_log(spark: SparkSession, folder: str) -> DataFrame:
 READ_EVENT_STREAM_SQL = READ_EVENT_LOG_SQL
 
 
-def read_event_stream(spark: SparkSession, folder: str, timeout: float = 3600) -> DataFrame:
+def read_event_stream(spark: SparkSession, folder: str, timeout: float | None = None) -> DataFrame:
     """The log read as a stream from its earliest record, with no rate limit,
     landed in a Parquet sink whose checkpoint lets a rerun continue after the
     last record taken; returns what the stream wrote."""
@@ -190,11 +190,10 @@ def late_event_audit(spark: SparkSession, folder: str, lateness: int = SPEC.dela
 
 # ---------------------------------------------------------- streaming jobs
 
-def _run_job(spark: SparkSession, folder: str, targets: jobs.Targets, rule: Rule, timeout: float) -> None:
-    """Run the detection job over the log as one delivery until it is done,
-    with one state partition per core."""
-    source = Source.table(folder, "event_log")
-    query = jobs.run_bot_detection(spark, source, targets, rule, state_partitions=one_per_core(spark))
+def _run_job(spark: SparkSession, folder: str, targets: jobs.Targets, rule: Rule, timeout: float | None) -> None:
+    """Run the detection job over the log as one delivery until it is done."""
+    source = Source.table(spark, folder, "event_log")
+    query = jobs.run_bot_detection(spark, source, targets, rule)
     finish(query, timeout)
 
 
@@ -206,7 +205,7 @@ BOT_DETECTION_JOB_SQL = DETECT_BOTS_FROM_LOG_SQL
 
 
 def bot_detection_job(
-    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600
+    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float | None = None
 ) -> DataFrame:
     """Run the end-to-end job over the log as one delivery: the lookup and the
     history are written, and the detections it emitted are returned."""
@@ -233,7 +232,7 @@ WHERE rn = 1"""
 
 
 def active_lookup_incremental_job(
-    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600
+    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float | None = None
 ) -> DataFrame:
     """Stream the log's detections into the active-bot lookup (event-time
     expiry) and return the lookup."""
@@ -246,7 +245,7 @@ def active_lookup_incremental_job(
 
 
 def active_lookup_snapshot_job(
-    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600
+    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float | None = None
 ) -> DataFrame:
     """Stream the log's detections into a lookup that every batch overwrites
     whole, with a TTL from the write time, and return the lookup."""
@@ -254,17 +253,16 @@ def active_lookup_snapshot_job(
     lookup = join_path(run, "lookup")
     query = jobs.run_snapshot_lookup(
         spark,
-        Source.table(folder, "event_log"),
+        Source.table(spark, folder, "event_log"),
         lookup,
         join_path(run, "checkpoint"),
         rule,
-        state_partitions=one_per_core(spark),
     )
     finish(query, timeout)
     return stores.read_snapshot_lookup(spark, lookup)
 
 
-def bot_history_job(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600) -> DataFrame:
+def bot_history_job(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float | None = None) -> DataFrame:
     """Load the stored history (`bot_marks`), stream the log's detections into
     it as new marks, and return the new marks."""
     run = new_run_dir(spark, "bot-history")
@@ -285,14 +283,14 @@ SELECT ip, action, epochSeconds,
 FROM ({DECODED_EVENT_LOG}) AS d"""
 
 
-def event_archive_job(spark: SparkSession, folder: str, timeout: float = 3600) -> DataFrame:
+def event_archive_job(spark: SparkSession, folder: str, timeout: float | None = None) -> DataFrame:
     """Stream every log record into the event archive (Parquet by event date)
     and return the archive."""
     run = new_run_dir(spark, "event-archive")
     archive = join_path(run, "archive")
     finish(
         jobs.run_event_archive(
-            spark, Source.table(folder, "event_log"), archive, join_path(run, "checkpoint")
+            spark, Source.table(spark, folder, "event_log"), archive, join_path(run, "checkpoint")
         ),
         timeout,
     )

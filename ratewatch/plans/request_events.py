@@ -140,11 +140,9 @@ HAVING count(*) > threshold"""
 
 
 def _profiles(spark: SparkSession, folder: str) -> dict[str, Rule]:
-    """The stored rule profiles. They are parameters (a handful of rows), read
+    """The stored rule profiles. They are parameters of the plan, read
     once to build one plan that evaluates all of them."""
-    rows = read_table(spark, folder, "rule_profiles").limit(1001).collect()
-    if len(rows) > 1000:
-        raise ValueError("more than 1000 rule profiles; evaluate them in groups")
+    rows = read_table(spark, folder, "rule_profiles").collect()
     return {r["profile"]: Rule.from_row(r) for r in rows}
 
 

@@ -13,7 +13,7 @@ from ratewatch.sources import stores
 from ratewatch.sources.storage import join_path, new_run_dir
 from ratewatch.sources.tables import stream_table
 from ratewatch.streaming.detections import start_detections
-from ratewatch.streaming.runs import finish, one_per_core, start
+from ratewatch.streaming.runs import finish, start
 
 # Windows whose end is at or before the greatest valid event time minus 1 s.
 # A stream's watermark starts at the epoch, so windows ending at or before
@@ -33,7 +33,7 @@ GROUP BY s, ip
 HAVING s + 10 <= (SELECT max(e) FROM ev) - 1 AND s + 10 > 0"""
 
 
-def _run(spark: SparkSession, folder: str, mode: str, rule: Rule, timeout: float) -> str:
+def _run(spark: SparkSession, folder: str, mode: str, rule: Rule, timeout: float | None) -> str:
     run = new_run_dir(spark, f"detections-{mode}")
     sink = join_path(run, "sink")
     query = start_detections(
@@ -42,21 +42,20 @@ def _run(spark: SparkSession, folder: str, mode: str, rule: Rule, timeout: float
         sink,
         join_path(run, "checkpoint"),
         rule,
-        state_partitions=one_per_core(spark),
     )
     finish(query, timeout)
     return sink
 
 
 def final_detections_append(
-    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600
+    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float | None = None
 ) -> DataFrame:
     """Each violating window emitted once, when the watermark passes its end."""
     return spark.read.schema(stores.DETECTIONS_SCHEMA).parquet(_run(spark, folder, "append", rule, timeout))
 
 
 def changed_detections_update(
-    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600
+    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float | None = None
 ) -> DataFrame:
     """Windows emitted when they pass the threshold and whenever they grow;
     the latest emitted row per window and IP."""
@@ -64,13 +63,13 @@ def changed_detections_update(
 
 
 def all_detections_complete(
-    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600
+    spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float | None = None
 ) -> DataFrame:
     """Every violating window so far, re-emitted in every batch; the last batch."""
     return stores.read_last_batch(spark, _run(spark, folder, "complete", rule, timeout))
 
 
-def bound_lateness(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float = 3600) -> DataFrame:
+def bound_lateness(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float | None = None) -> DataFrame:
     """Window counts (no threshold) that the watermark has closed: run as a
     stream in append mode, a window is final once the greatest event time minus
     the lateness passes its end, and later events can no longer change it.
@@ -89,5 +88,5 @@ def bound_lateness(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout:
         .option("path", sink)
         .option("checkpointLocation", join_path(run, "checkpoint"))
     )
-    finish(start(spark, writer, None, one_per_core(spark)), timeout)
+    finish(start(spark, writer, None), timeout)
     return spark.read.schema(stores.DETECTIONS_SCHEMA).parquet(sink)

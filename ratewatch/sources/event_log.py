@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.model import LOG_RECORD_SCHEMA
+from ratewatch.sources.storage import is_folder
 from ratewatch.sources.tables import Source
 
 LOG_COLUMNS = [f.name for f in LOG_RECORD_SCHEMA.fields]
@@ -55,7 +56,9 @@ def publish_events(
     return what was appended, with the log partition of each record.
 
     A Parquet log is written as one folder per log partition with no shuffle:
-    each task writes its rows straight into the partition folders.
+    each task writes its rows straight into the partition folders. Offsets follow
+    the greatest one stored. They are unique and ascending, with gaps between
+    what different tasks wrote. One writer may append at a time.
     """
     if target.format == "kafka":
         (
@@ -67,12 +70,15 @@ def publish_events(
         )
         return records
     staged = records.withColumn("partition", log_partition(partitions))
+    last = None
+    if is_folder(records.sparkSession, target.path):
+        last = read_event_log(records.sparkSession, target).agg(F.max("offset")).first()[0]
     out = staged.select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         "partition",
-        F.lit(None).cast("long").alias("offset"),
+        (F.monotonically_increasing_id() + (0 if last is None else last + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         *[c for c in records.columns if c not in ("key", "value")],
     )

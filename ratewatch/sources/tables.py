@@ -20,7 +20,7 @@ from ratewatch.model import (
     RULE_PROFILE_SCHEMA,
     SUBMISSION_SCHEMA,
 )
-from ratewatch.sources.storage import join_path
+from ratewatch.sources.storage import is_folder, join_path
 
 # The shared activity table: one row per user event, times as UTC wall clock.
 SHARED_EVENTS_SCHEMA = T.StructType(
@@ -47,18 +47,20 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Source:
-    """A readable dataset: a Spark format, a path (or topic) and reader options.
-
-    `Source.table(folder, name)` names one `<name>.parquet` inside a folder; the
-    file filter lets a file stream watch that folder for the table's files.
-    """
+    """A readable dataset: a Spark format, a path (or topic) and reader options."""
 
     path: str
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def table(cls, folder: str, name: str) -> Source:
+    def table(cls, spark: SparkSession, folder: str, name: str) -> Source:
+        """`<name>.parquet` in a folder, for a batch or a stream. It may be a
+        folder of part files or a single file; a stream can't watch a file, so
+        it watches the parent folder for that name."""
+        path = table_path(folder, name)
+        if is_folder(spark, path):
+            return cls(path)
         return cls(folder, "parquet", {"pathGlobFilter": f"{name}.parquet"})
 
     @classmethod
@@ -78,7 +80,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
     """One of the known tables as a file stream: every file present is one
     delivery, later files are later micro-batches."""
-    source = Source.table(folder, name)
+    source = Source.table(spark, folder, name)
     return (
         spark.readStream.schema(SCHEMAS[name])
         .options(**source.options, **options)

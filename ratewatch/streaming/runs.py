@@ -16,39 +16,44 @@ def with_trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWr
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
+# Window state can outgrow the JVM heap: keep it in RocksDB, and checkpoint only
+# the changes of each micro-batch.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def start(
     spark, writer: DataStreamWriter, trigger: dict | None, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Start a query. `state_partitions` sets its shuffle width, which is also
-    the number of its state partitions; a query keeps the width it was first
-    started with (it is stored in the checkpoint), so size it for the peak."""
-    with shuffle_partitions(spark, state_partitions):
+    """Start a query with its state in RocksDB. `state_partitions` sets its
+    shuffle width, by default the session's, which is also the number of its
+    state partitions; a query keeps the width it was first started with (it is
+    stored in the checkpoint), so size it for the peak."""
+    width = {"spark.sql.shuffle.partitions": str(int(state_partitions))} if state_partitions else {}
+    with settings(spark, ROCKSDB_STATE | width):
         return with_trigger(writer, trigger).start()
 
 
-def one_per_core(spark) -> int:
-    """A state width of one partition per core the application has."""
-    return spark.sparkContext.defaultParallelism
-
-
 @contextmanager
-def shuffle_partitions(spark, n: int | None):
-    """Use `n` shuffle partitions for what starts inside the block."""
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(int(n)))
+def settings(spark, values: dict[str, str]):
+    """Session settings for what starts inside the block."""
+    old = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        for key, value in old.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def finish(query: StreamingQuery, timeout_seconds: float | None = 3600) -> StreamingQuery:
+def finish(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
     """Wait for a query that processes what is available and stops; re-raise
-    its failure. A query still running after the timeout is stopped and
+    its failure. With a timeout, a query still running after it is stopped and
     reported as an error."""
     done = query.awaitTermination(timeout_seconds)
     if not done and query.isActive:
@@ -58,20 +63,3 @@ def finish(query: StreamingQuery, timeout_seconds: float | None = 3600) -> Strea
     if failure is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {failure}")
     return query
-
-
-# Settings for large window state: keep it in RocksDB off the JVM heap, and
-# checkpoint only the changes of each micro-batch.
-ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-def use_rocksdb_state(spark) -> None:
-    """Switch the session's streaming state to RocksDB. Call before starting a
-    query; a query keeps the provider it was first started with."""
-    for key, value in ROCKSDB_STATE.items():
-        spark.conf.set(key, value)

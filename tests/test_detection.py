@@ -1,6 +1,5 @@
-"""Detection on small hand-built traffic: the three scenarios of the original
-detector's suite with exact rows, plus boundary cases. A is 1.2.3.4, B is
-5.6.7.8; times are epoch seconds."""
+"""Detection on small hand-built traffic with exact rows, plus boundary cases.
+A is a scraper and B a reader; times are epoch seconds."""
 
 from __future__ import annotations
 
@@ -11,34 +10,37 @@ from ratewatch.model import SPEC, Rule
 from ratewatch.operators import detect, episodes, lookup
 from tests.helpers import events_df, window_rows
 
-A, B = "1.2.3.4", "5.6.7.8"
+A, B = "192.0.2.17", "198.51.100.9"
 
 
-def ordinary(spark):
-    return events_df(spark, [(A, s) for s in range(1, 101)] + [(B, s + 1) for s in range(1, 101)])
+def reader_rows():
+    return [(B, t) for t in range(990, 1100, 3)]
 
 
-def one_bot_rows():
-    return [(A, t) for s in range(1, 101) for t in (s, s + 1, s + 2)] + [(B, s) for s in range(1, 101)]
+def burst_rows():
+    """Five requests a second for twelve seconds, beside a reader."""
+    return [(A, t) for t in range(1000, 1012) for _ in range(5)] + reader_rows()
 
 
-def bot_slows_down_rows():
-    return one_bot_rows() + [(A, s) for s in range(101, 201)] + [(B, s) for s in range(101, 201)]
+def calming_rows():
+    """The same burst, then one request a second."""
+    return burst_rows() + [(A, t) for t in range(1012, 1060)]
 
 
-def expected_one_bot():
-    counts = {-1: 21, 0: 24, 1: 27, 2: 29, 92: 29, 93: 27, 94: 24, 95: 21}
-    return [(s, s + 10, A, counts.get(s, 30)) for s in range(-1, 96)]
-
-
-def expected_slowing_bot():
-    counts = {-1: 21, 0: 24, 1: 27, 2: 29, 93: 29, 94: 27, 95: 25, 96: 23, 97: 21}
-    return [(s, s + 10, A, counts.get(s, 30)) for s in range(-1, 98)]
+def expected(rows):
+    """The rule by counting: over 20 requests of an address in 10 seconds."""
+    found = []
+    for start in range(980, 1110):
+        for ip in (A, B):
+            count = sum(1 for who, t in rows if who == ip and start <= t < start + 10)
+            if count > 20:
+                found.append((start, start + 10, ip, count))
+    return found
 
 
 @pytest.mark.parametrize("streaming_plan", [False, True])
 def test_ordinary_traffic_flags_nobody(spark, streaming_plan):
-    ev = ordinary(spark)
+    ev = events_df(spark, reader_rows() + [(A, t) for t in range(1000, 1050) for _ in range(2)])
     found = window_plan(ev, SPEC) if streaming_plan else detect.detect_bots(ev, SPEC)
     assert found.count() == 0
 
@@ -50,19 +52,19 @@ def window_plan(events, rule):
 
 
 @pytest.mark.parametrize("plan", ["panes", "windows"])
-def test_one_bot(spark, plan):
-    ev = events_df(spark, one_bot_rows())
+def test_burst(spark, plan):
+    ev = events_df(spark, burst_rows())
     found = detect.detect_bots(ev, SPEC) if plan == "panes" else window_plan(ev, SPEC)
-    assert window_rows(found) == expected_one_bot()
+    assert window_rows(found) == expected(burst_rows())
 
 
 @pytest.mark.parametrize("plan", ["panes", "windows"])
-def test_bot_slows_down(spark, plan):
-    ev = events_df(spark, bot_slows_down_rows())
+def test_calming_scraper(spark, plan):
+    ev = events_df(spark, calming_rows())
     found = detect.detect_bots(ev, SPEC) if plan == "panes" else window_plan(ev, SPEC)
     rows = window_rows(found)
-    assert rows == expected_slowing_bot()
-    assert any(s < 101 for s, *_ in rows) and not any(s > 101 for s, *_ in rows)
+    assert rows == expected(calming_rows())
+    assert (rows[0][0], rows[-1][0]) == (995, 1009)
 
 
 def test_threshold_is_strict_and_duplicates_count(spark):
@@ -106,48 +108,48 @@ def test_panes_match_windows(spark, rule):
 
 
 def test_raising_the_threshold_only_removes_rows(spark):
-    ev = events_df(spark, bot_slows_down_rows())
+    ev = events_df(spark, calming_rows())
     low = set(window_rows(detect.detect_bots(ev, SPEC.with_threshold(20))))
     high = set(window_rows(detect.detect_bots(ev, SPEC.with_threshold(27))))
     assert high < low and all(r[3] > 27 for r in high)
 
 
 def test_input_order_does_not_matter(spark):
-    rows = bot_slows_down_rows()
+    rows = calming_rows()
     forward = window_rows(detect.detect_bots(events_df(spark, rows), SPEC))
     backward = window_rows(detect.detect_bots(events_df(spark, rows[::-1]).repartition(5), SPEC))
     assert forward == backward
 
 
 def test_filter_detections_keeps_whole_counts(spark):
-    ev = events_df(spark, one_bot_rows())
-    got = window_rows(detect.detect_bots_between(ev, SPEC, A, start_after=10, start_before=15))
-    assert got == [(s, s + 10, A, 30) for s in range(11, 15)]
-    assert detect.detect_bots_between(ev, SPEC, B, 10, 15).count() == 0
+    ev = events_df(spark, burst_rows())
+    got = window_rows(detect.detect_bots_between(ev, SPEC, A, start_after=999, start_before=1003))
+    assert got == [(s, s + 10, A, 50) for s in range(1000, 1003)]
+    assert detect.detect_bots_between(ev, SPEC, B, 999, 1003).count() == 0
 
 
 def test_expiry_follows_event_time(spark):
-    """Flagged at 8, still listed at 116, released at 117 (TTL 10)."""
+    """Flagged at 1004, still listed at 1028, released at 1029 (TTL 10)."""
     rule = Rule(10, 1, 20, 10, 1)
-    ev = events_df(spark, bot_slows_down_rows())
+    ev = events_df(spark, calming_rows())
 
     def active(t):
         seen = detect.events_until(ev, t)
         return {r["ip"] for r in lookup.active_bots(detect.detect_bots(seen, rule), rule.ttl, t).collect()}
 
-    assert active(7) == set()
-    assert active(8) == {A}
-    assert active(116) == {A}
-    assert active(117) == set()
-    released = lookup.released_bots(detect.detect_bots(detect.events_until(ev, 117), rule), rule.ttl, 117)
+    assert active(1003) == set()
+    assert active(1004) == {A}
+    assert active(1028) == {A}
+    assert active(1029) == set()
+    released = lookup.released_bots(detect.detect_bots(detect.events_until(ev, 1029), rule), rule.ttl, 1029)
     assert [r["ip"] for r in released.collect()] == [A]
 
 
 def test_latest_per_ip_takes_greatest_window(spark):
-    ev = events_df(spark, bot_slows_down_rows() + [(None, 5)] * 25)
+    ev = events_df(spark, calming_rows() + [(None, 5)] * 25)
     rows = lookup.latest_per_ip(detect.detect_bots(ev, SPEC)).collect()
-    assert [(r["ip"], r["count"]) for r in rows] == [(A, 21)]
-    assert rows[0]["window_end"].timestamp() == 107
+    assert [(r["ip"], r["count"]) for r in rows] == [(A, 22)]
+    assert rows[0]["window_end"].timestamp() == 1019
 
 
 def test_episodes_agree_with_active_bots(spark):
@@ -186,7 +188,7 @@ def test_active_counts_at_marks(spark):
 
 
 def test_profile_detections_match_single_rules(spark):
-    ev = events_df(spark, bot_slows_down_rows())
+    ev = events_df(spark, calming_rows())
     profiles = {"spec": SPEC, "uneven": Rule(10, 3, 20, 600, 3), "tumbling": Rule(10, 10, 25, 600, 10)}
     both = detect.profile_detections(ev, profiles)
     for name, rule in profiles.items():

@@ -65,8 +65,9 @@ def test_late_events_count_only_in_open_windows(spark, scratch, mode, expected):
     assert per_ip(window_rows(rows)) == expected
 
 
-def one_bot(spark):
-    rows = [(A, t) for s in range(1, 101) for t in (s, s + 1, s + 2)] + [(B, s) for s in range(1, 101)]
+def burst(spark):
+    """A sends five requests a second from 1000 to 1011, B one every three."""
+    rows = [(A, t) for t in range(1000, 1012) for _ in range(5)] + [(B, t) for t in range(990, 1100, 3)]
     return events_df(spark, rows)
 
 
@@ -79,13 +80,13 @@ def test_incremental_lookup_releases_while_traffic_flows(spark, scratch):
         checkpoint=os.path.join(scratch, "ckpt"),
     )
     source = Source(src, "parquet", {"recursiveFileLookup": "true"})
-    deliver(as_log(spark, one_bot(spark)), src, "1", 1)
+    deliver(as_log(spark, burst(spark)), src, "1", 1)
     finish(jobs.run_bot_detection(spark, source, targets, rule), 300)
-    deliver(as_log(spark, events_df(spark, [(B, 500)]), 10_000), src, "2", 2)
+    deliver(as_log(spark, events_df(spark, [(B, 5000)]), 10_000), src, "2", 2)
     finish(jobs.run_bot_detection(spark, source, targets, rule), 300)
     lookup = stores.read_lookup(spark, targets.lookup).collect()
-    assert [(r["ip"], int(r["expires_at"].timestamp())) for r in lookup] == [(A, 115)]
-    assert not [r for r in lookup if r["expires_at"].timestamp() > 500]  # nobody live at 500
+    assert [(r["ip"], int(r["expires_at"].timestamp())) for r in lookup] == [(A, 1027)]
+    assert not [r for r in lookup if r["expires_at"].timestamp() > 5000]  # nobody live at 5000
 
 
 def test_snapshot_lookup_keeps_everyone_while_traffic_flows(spark, scratch):
@@ -93,9 +94,9 @@ def test_snapshot_lookup_keeps_everyone_while_traffic_flows(spark, scratch):
     src = os.path.join(scratch, "log")
     lookup_dir, ckpt = os.path.join(scratch, "lookup"), os.path.join(scratch, "ckpt")
     source = Source(src, "parquet", {"recursiveFileLookup": "true"})
-    deliver(as_log(spark, one_bot(spark)), src, "1", 1)
+    deliver(as_log(spark, burst(spark)), src, "1", 1)
     finish(jobs.run_snapshot_lookup(spark, source, lookup_dir, ckpt, rule), 300)
-    deliver(as_log(spark, events_df(spark, [(B, 500)]), 10_000), src, "2", 2)
+    deliver(as_log(spark, events_df(spark, [(B, 5000)]), 10_000), src, "2", 2)
     before = dt.datetime.now(UTC)
     finish(jobs.run_snapshot_lookup(spark, source, lookup_dir, ckpt, rule), 300)
     rows = stores.read_snapshot_lookup(spark, lookup_dir).collect()
@@ -157,21 +158,12 @@ def test_archive_appends_by_event_date(spark, scratch):
     assert any(d.startswith("event_date=__HIVE_DEFAULT_PARTITION__") for d in os.listdir(archive))
 
 
-def test_detection_runs_on_rocksdb_state(spark, scratch):
-    from ratewatch.streaming.runs import ROCKSDB_STATE, use_rocksdb_state
-
-    before = {k: spark.conf.get(k, None) for k in ROCKSDB_STATE}
-    use_rocksdb_state(spark)
-    try:
-        src = os.path.join(scratch, "src")
-        deliver(events_df(spark, [(A, 100)] * 21 + [(B, 100)] * 3), src, "1", 1)
-        stream = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
-        sink = os.path.join(scratch, "sink")
-        finish(start_detections(stream, "update", sink, os.path.join(scratch, "ckpt"), SPEC), 300)
-        assert window_rows(stores.read_emitted(spark, sink)) == [(s, s + 10, A, 21) for s in range(91, 101)]
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def test_state_is_kept_in_rocksdb(spark, scratch):
+    src = os.path.join(scratch, "src")
+    deliver(events_df(spark, [(A, 100)] * 21 + [(B, 100)] * 3), src, "1", 1)
+    stream = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+    sink = os.path.join(scratch, "sink")
+    query = finish(start_detections(stream, "update", sink, os.path.join(scratch, "ckpt"), SPEC), 300)
+    assert window_rows(stores.read_emitted(spark, sink)) == [(s, s + 10, A, 21) for s in range(91, 101)]
+    metrics = query.recentProgress[0].stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics)

@@ -31,6 +31,11 @@ PAYLOADS = [
     ("null", (None, None, None)),
     ('[{"ip":"a","action":"c","epochSeconds":5}]', (None, None, None)),
     (b"\xff\xfe\x00junk", (None, None, None)),
+    ('{"ip":5,"action":true,"epochSeconds":5}', (None, None, 5)),
+    ('{"ip":["a"],"action":{"b":"c"},"epochSeconds":5}', (None, None, 5)),
+    ('{"ip":"a","action":"c","epochSeconds":5} junk', (None, None, None)),
+    ('{"ip":"a","action":"c","epochSeconds":5},{"ip":"b"}', (None, None, None)),
+    ('{"ip":"a","action":"c","epochSeconds":5}{"ip":"b"}', (None, None, None)),
     (None, (None, None, None)),
 ]
 
@@ -113,3 +118,16 @@ def test_dedupe_and_mismatch(spark):
     assert ev.dedupe_log_records(records).count() == 6
     got = sorted((r["partition"], r["offset"], r["key_text"], r["ip"]) for r in ev.key_payload_mismatch(records).collect())
     assert got == [(1, 0, "a ", "a"), (2, 0, "B", "b")]
+
+
+def test_published_records_have_offsets_of_their_own(spark, scratch):
+    from ratewatch.sources.event_log import publish_events, read_event_log
+    from ratewatch.sources.tables import Source
+
+    target = Source(scratch + "/log")
+    records = ev.encode_events(events_df(spark, [("a", 1), ("a", 1), ("b", 2)] * 5))
+    publish_events(records, target)
+    publish_events(records, target)
+    log = read_event_log(spark, target)
+    assert log.count() == ev.dedupe_log_records(log).count() == 30
+    assert log.select("partition", "offset").distinct().count() == 30
