@@ -137,7 +137,8 @@ class Blocks(HTMLParser):
 def blocks(html: str) -> list[tuple[str, int, int, int]]:
     parser = Blocks()
     parser.feed(html)
-    parser.close()
+    if not re.match("<[a-zA-Z/!?]", parser.rawdata):  # else the page breaks off within a tag
+        parser.close()
     parser.flush()
     return parser.found
 
