@@ -200,10 +200,15 @@ def pane_windows(valid: DataFrame, keys: list[str], r: PaneRule, with_flag: bool
     )
 
 
-def events_until(events: DataFrame, as_of: TimeLike, epoch_col: str = "epochSeconds") -> DataFrame:
+def events_until(
+    events: DataFrame, as_of: TimeLike, epoch_col: str = "epochSeconds", last: int | None = None
+) -> DataFrame:
     """Events with a valid time at or before `as_of`: what a reader at that
-    moment could have seen. Pushed down to the scan as a range on epoch seconds."""
-    return events.where(valid_epoch(epoch_col) & (F.col(epoch_col) <= to_epoch_seconds(as_of)))
+    moment could have seen; with `last`, only those of the last so many seconds.
+    Pushed down to the scan as a range on epoch seconds."""
+    now = to_epoch_seconds(as_of)
+    seen = events.where(valid_epoch(epoch_col) & (F.col(epoch_col) <= now))
+    return seen if last is None else seen.where(F.col(epoch_col) > now - last)
 
 
 def filter_detections(

@@ -118,12 +118,15 @@ def merge_active_lookup(
     A key with a new entry takes its window, count and expiry and is stamped with
     `written_at` (default: the run's processing time); every other row, other
     prefixes and expired keys included, is kept unchanged. One row per kv_key.
-    Both sides are shuffled on kv_key once; no side is assumed small.
+    One grouping of both tables by key prefers the new row, so each is read once.
     """
     stamp = F.current_timestamp() if written_at is None else written_at
     new = entries.select("kv_key", "window", "count", "expires_at", stamp.alias("written_at"))
-    kept = lookup.join(new.select("kv_key"), "kv_key", "left_anti")
-    return kept.select(new.columns).unionByName(new)
+    values = F.struct(*[c for c in new.columns if c != "kv_key"]).alias("row")
+    both = lookup.select("kv_key", values, F.lit(0).alias("age")).union(
+        new.select("kv_key", values, F.lit(1))
+    )
+    return both.groupBy("kv_key").agg(F.max_by("row", "age").alias("row")).select("kv_key", "row.*")
 
 
 def purge_expired_lookup(lookup: DataFrame, as_of: TimeLike) -> DataFrame:

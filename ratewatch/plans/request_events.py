@@ -59,7 +59,7 @@ OVER_THRESHOLD_SQL = WINDOW_COUNTS_SQL + "\nHAVING count(*) > 10"
 
 def over_threshold(spark: SparkSession, folder: str, threshold: int = DEPLOYED.threshold) -> DataFrame:
     """Sliding-window counts strictly above a threshold (the deployed 10 by default)."""
-    return detect.over_threshold(window_counts(spark, folder), threshold)
+    return detect.detect_bots(_events(spark, folder), SPEC.with_threshold(threshold))
 
 
 # ---------------------------------------------------------------- detection
@@ -198,8 +198,9 @@ def active_bots_at(
     spark: SparkSession, folder: str, as_of: TimeLike = "2026-03-03T12:00:00+00:00", rule: Rule = SPEC
 ) -> DataFrame:
     """IPs that are active bots at `as_of`: flagged on the events seen by then
-    and not yet released by a quiet period of `rule.ttl` seconds."""
-    seen = detect.events_until(_events(spark, folder), as_of)
+    and not yet released by a quiet period of `rule.ttl` seconds. Only windows
+    that end within the quiet period matter, so older events are not read."""
+    seen = detect.events_until(_events(spark, folder), as_of, last=rule.ttl + rule.window)
     return lookup.active_bots(detect.detect_bots(seen, rule), rule.ttl, as_of)
 
 
@@ -248,7 +249,8 @@ def active_bots_by_profile(
     """Per stored rule profile, the IPs active at `as_of` under that profile's
     window, threshold and release delay."""
     profiles = _profiles(spark, folder)
-    seen = detect.events_until(_events(spark, folder), as_of).where(F.col("ip").isNotNull())
+    last = max((r.ttl + r.window for r in profiles.values()), default=0)
+    seen = detect.events_until(_events(spark, folder), as_of, last=last).where(F.col("ip").isNotNull())
     detections = detect.profile_detections(seen, profiles)
     ttl = F.create_map(*[x for name, r in profiles.items() for x in (F.lit(name), F.lit(r.ttl))])
     latest = detections.groupBy("profile", "ip").agg(F.max("window_end").alias("_last"))

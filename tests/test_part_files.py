@@ -37,6 +37,22 @@ def test_part_files_read_like_one_file(spark, data_root, parted, query):
     assert whole[1] and spark_rows(query(spark, parted)) == whole
 
 
+def test_batch_archive_is_split_by_date(spark, scratch):
+    from ratewatch.streaming.jobs import archive_events
+
+    archive_events(encode_events(events_df(spark, [("a", 1), ("a", 86400)])), f"{scratch}/archive")
+    archive = spark.read.parquet(f"{scratch}/archive")
+    assert sorted(str(r["event_date"]) for r in archive.collect()) == ["1970-01-01", "1970-01-02"]
+
+
+def test_active_bots_read_recent_events_only(spark, data_root):
+    from ratewatch.plans import request_events
+
+    found = request_events.active_bots_at(spark, f"{data_root}/sf0.001")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "> 1772538590)" in plan and "<= 1772539200)" in plan
+
+
 def test_window_counts_survive_a_restart(spark, scratch):
     """12 requests before the stop and 12 after it, all within one second: only
     together do they pass the threshold of 20."""
