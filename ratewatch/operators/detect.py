@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import event_time, floor_to, valid_epoch
@@ -290,3 +290,32 @@ def profile_detections(
     )
     out = pane_windows(valid, ["profile", key], params)
     return out.select("profile", "window_start", "window_end", key, "count")
+
+
+def threshold_impact(counts: DataFrame) -> DataFrame:
+    """For every whole threshold from 1 to the greatest count: how many (window,
+    ip) pairs and how many IPs have a count above it.
+
+    Counts are first summed up to one row per distinct value, so the running
+    totals, from the greatest value down, need one small task.
+    """
+    pairs = counts.groupBy("count").agg(F.count("*").alias("pairs"))
+    peaks = counts.groupBy("ip").agg(F.max("count").alias("count"))
+    ips = peaks.groupBy("count").agg(F.count("*").alias("ips"))
+    values = pairs.join(ips, "count", "left")
+    up = Window.partitionBy(F.lit(0)).orderBy("count")
+    down = Window.partitionBy(F.lit(0)).orderBy(F.col("count").desc())
+    # Thresholds from the next smaller count up to just below this one.
+    below = F.greatest(F.lag("count", 1, 1).over(up), F.lit(1))
+    steps = values.select(
+        "count",
+        below.alias("first"),
+        F.sum("pairs").over(down).alias("flagged_windows"),
+        F.coalesce(F.sum("ips").over(down), F.lit(0)).alias("flagged_ips"),
+    )
+    rows = steps.where("count > first").select(
+        F.explode(F.sequence("first", F.col("count") - 1)).alias("threshold"), "flagged_windows", "flagged_ips"
+    )
+    top = counts.agg(F.max("count").alias("threshold")).where("threshold is not null")
+    zero = F.lit(0).cast("long")
+    return rows.union(top.select("threshold", zero, zero))

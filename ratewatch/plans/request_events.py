@@ -62,6 +62,21 @@ def over_threshold(spark: SparkSession, folder: str, threshold: int = DEPLOYED.t
     return detect.detect_bots(_events(spark, folder), SPEC.with_threshold(threshold))
 
 
+THRESHOLD_IMPACT_SQL = f"""
+WITH c AS (SELECT ip, count FROM ({WINDOW_COUNTS_SQL}) AS w WHERE ip IS NOT NULL)
+SELECT t AS threshold, count(*) FILTER (WHERE count > t) AS flagged_windows,
+       count(DISTINCT ip) FILTER (WHERE count > t) AS flagged_ips
+FROM (SELECT unnest(generate_series(1, (SELECT max(count) FROM c))) AS t) AS thresholds, c
+GROUP BY t"""
+
+
+def threshold_impact(spark: SparkSession, folder: str, rule: Rule = SPEC) -> DataFrame:
+    """How many windows and IPs each possible threshold would flag, to choose
+    the threshold before deploying it."""
+    named = _events(spark, folder).where(F.col("ip").isNotNull())
+    return detect.threshold_impact(detect.window_counts(detect.timed_events(named), rule.window, rule.slide))
+
+
 # ---------------------------------------------------------------- detection
 
 DETECT_BOTS_SQL = WINDOW_COUNTS_SQL + "\nHAVING count(*) > 20"

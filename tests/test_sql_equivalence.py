@@ -15,6 +15,7 @@ CASES = {
     "decode_quality_report": (event_log.decode_quality_report, event_log.DECODE_QUALITY_REPORT_SQL),
     "dedupe_log_records": (event_log.dedupe_log_records, event_log.DEDUPE_LOG_RECORDS_SQL),
     "key_payload_mismatch": (event_log.key_payload_mismatch, event_log.KEY_PAYLOAD_MISMATCH_SQL),
+    "threshold_impact": (request_events.threshold_impact, request_events.THRESHOLD_IMPACT_SQL),
     "detect_bots_from_log": (event_log.detect_bots_from_log, event_log.DETECT_BOTS_FROM_LOG_SQL),
     "replay_day_detections": (event_log.replay_day_detections, event_log.REPLAY_DAY_DETECTIONS_SQL),
     "late_event_audit": (event_log.late_event_audit, event_log.LATE_EVENT_AUDIT_SQL),
