@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import event_time, floor_to, valid_epoch
 from ratewatch.functions.times import TimeLike, to_epoch_micros, to_epoch_seconds, ts_lit
-from ratewatch.model import SPEC, Rule
+from ratewatch.model import MIN_EPOCH_SECONDS, SPEC, Rule
 
 
 def with_event_time(
@@ -102,8 +102,24 @@ def detect_bots(
     """
     if not events.isStreaming:
         return pane_detections(events, rule, epoch_col, key)
-    timed = bound_lateness(timed_events(events, epoch_col, key=key), rule.delay)
-    return over_threshold(window_counts(timed, rule.window, rule.slide, key=key), rule.threshold)
+    return over_threshold(stream_window_counts(events, rule, epoch_col, key), rule.threshold)
+
+
+def stream_window_counts(
+    events: DataFrame, rule: Rule = SPEC, epoch_col: str = "epochSeconds", key: str = "ip"
+) -> DataFrame:
+    """Window counts of a stream, under a watermark.
+
+    A stream's watermark starts in 1970, so earlier windows would count as late
+    at once. Event times are therefore moved past 1970 by a whole number of
+    slides, and the windows moved back.
+    """
+    ahead = -(MIN_EPOCH_SECONDS // rule.slide) * rule.slide
+    valid = events.where(valid_epoch(epoch_col))
+    timed = valid.select(key, F.timestamp_seconds(F.col(epoch_col) + ahead).alias("event_time"))
+    counts = window_counts(bound_lateness(timed, rule.delay), rule.window, rule.slide, key=key)
+    back = lambda name: F.timestamp_seconds(F.unix_seconds(name) - ahead).alias(name)
+    return counts.select(back("window_start"), back("window_end"), key, "count")
 
 
 def pane_detections(

@@ -159,6 +159,34 @@ def active_counts_from_intervals(
     )
 
 
+def flag_bot_traffic(events: DataFrame, intervals: DataFrame, rule: Rule = SPEC) -> DataFrame:
+    """The events with `is_bot`: whether their time lies between the start of a
+    violating window of their IP and its release. That includes the requests that
+    led to the flag. `intervals` is the output of `violation_intervals`.
+
+    Overlapping periods are merged and cut into minutes, so that a request finds
+    at most a few periods, and a flooding address is spread over its minutes.
+    """
+    from_start = intervals.withColumn("flag", F.col("s"))
+    periods = episodes_from_intervals(from_start, rule).select(
+        "ip", F.unix_seconds("listed_from").alias("lo"), F.unix_seconds("released_at").alias("hi")
+    )
+    minutes = F.sequence(floor_to("lo", 60), floor_to(F.col("hi") - 1, 60), F.lit(60).cast("long"))
+    pieces = (
+        periods.select("ip", "lo", "hi", F.explode(minutes).alias("minute"))
+        .groupBy("ip", "minute")
+        .agg(F.collect_list(F.struct("lo", "hi")).alias("periods"))
+    )
+    columns = [c for c in events.columns if c != "is_bot"]
+    e = F.col("epochSeconds")
+    inside = F.exists("periods", lambda p: (e >= p["lo"]) & (e < p["hi"]))
+    return (
+        events.withColumn("minute", F.when(valid_epoch(e), floor_to(e, 60)))
+        .join(pieces, ["ip", "minute"], "left")
+        .select(*columns, F.coalesce(inside, F.lit(False)).alias("is_bot"))
+    )
+
+
 def listed_traffic(
     events: DataFrame,
     rule: Rule = SPEC,
@@ -170,11 +198,10 @@ def listed_traffic(
     valid time) and listed_requests, those sent by an IP while it was listed as
     an active bot (an episode holds the request's second).
 
-    Episodes are cut into the buckets they overlap, and requests join them on
-    (ip, bucket): an IP's episodes are disjoint, so a request matches at most
-    one. The episode side is small and bounded per (ip, bucket); Spark
-    broadcasts it when it measures small, and splits a skewed (ip, bucket) on
-    the request side otherwise. `episodes` may be given when already computed.
+    Requests are counted per IP and second first. Episodes are cut into the
+    buckets they overlap, and the counts join them on (ip, bucket), at most one
+    row per second of the bucket: an IP's episodes are disjoint, so a second
+    matches at most one. `episodes` may be given when already computed.
     """
     step = int(step_seconds)
     if episodes is None:
@@ -191,15 +218,15 @@ def listed_traffic(
             F.sequence(floor_to("lo", step), floor_to(F.col("hi") - 1, step), F.lit(step).cast("long"))
         ).alias("bucket"),
     )
-    valid = events.where(valid_epoch(epoch_col)).select("ip", F.col(epoch_col).alias("e"))
+    valid = events.where(valid_epoch(epoch_col)).groupBy("ip", F.col(epoch_col).alias("e")).agg(F.count("*").alias("n"))
     valid = valid.withColumn("bucket", floor_to("e", step))
-    requests = valid.groupBy("bucket").agg(F.count(F.lit(1)).alias("requests"))
+    requests = valid.groupBy("bucket").agg(F.sum("n").alias("requests"))
     listed = (
         valid.where(F.col("ip").isNotNull())
         .join(pieces, ["ip", "bucket"])
         .where((F.col("e") >= F.col("lo")) & (F.col("e") < F.col("hi")))
         .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("listed_requests"))
+        .agg(F.sum("n").alias("listed_requests"))
     )
     return requests.join(listed, "bucket", "left").select(
         F.timestamp_seconds("bucket").alias("hour"),

@@ -11,10 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratewatch.functions.times import to_date, to_epoch_seconds
-from ratewatch.model import EVENT_SCHEMA, SPEC, Rule
+from ratewatch.model import SPEC, Rule
 from ratewatch.operators import audit, detect
 from ratewatch.operators import events as ev
 from ratewatch.plans.sql import DECODED_EVENT_LOG, spec_detections
@@ -244,6 +243,32 @@ def active_lookup_incremental_job(
     return stores.read_lookup(spark, targets.lookup)
 
 
+def bot_detection_chosen_stores(
+    spark: SparkSession,
+    folder: str,
+    lookup: tuple[str, dict[str, str]] = ("orc", {"compression": "zlib"}),
+    history: tuple[str, dict[str, str]] = (
+        "json",
+        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "compression": "gzip"},
+    ),
+    rule: Rule = SPEC,
+) -> DataFrame:
+    """Run the detection job with a format and options of its own for each
+    result store, and return what both hold, told apart by `store`."""
+    run = new_run_dir(spark, "chosen-stores")
+    targets = jobs.Targets(
+        lookup=stores.Store(join_path(run, "lookup"), *lookup),
+        history=stores.Store(join_path(run, "history"), *history),
+        checkpoint=join_path(run, "checkpoint"),
+    )
+    _run_job(spark, folder, targets, rule, None)
+    listed = stores.read_lookup(spark, targets.lookup).withColumn("store", F.lit("lookup"))
+    marks = stores.read_history(spark, targets.history).withColumn("store", F.lit("history"))
+    return listed.unionByName(marks, allowMissingColumns=True).select(
+        "store", "ip", "window_start", "window_end", "count", "expires_at", "marked_at"
+    )
+
+
 def active_lookup_snapshot_job(
     spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float | None = None
 ) -> DataFrame:
@@ -273,8 +298,6 @@ def bot_history_job(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout
     return stores.read_history(spark, history, since_batch=0)
 
 
-ARCHIVE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
-
 EVENT_ARCHIVE_JOB_SQL = f"""
 SELECT ip, action, epochSeconds,
        CASE WHEN epochSeconds BETWEEN -62135596800 AND 253402300799
@@ -294,4 +317,4 @@ def event_archive_job(spark: SparkSession, folder: str, timeout: float | None =
         ),
         timeout,
     )
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
+    return stores.read_archive(spark, archive)

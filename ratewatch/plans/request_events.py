@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ratewatch.functions.times import TimeLike, ts_lit
 from ratewatch.model import DEPLOYED, SPEC, Rule
-from ratewatch.operators import detect, episodes, history, lookup
+from ratewatch.operators import audit, detect, episodes, history, lookup
 from ratewatch.operators.events import encode_events as encode
 from ratewatch.plans.sql import VALID_REQUEST_EVENTS, spec_detections, spec_windows
+from ratewatch.sources import stores
 from ratewatch.sources.event_log import publish_events as publish
 from ratewatch.sources.event_log import read_event_log
 from ratewatch.sources.storage import join_path, materialize, new_run_dir
@@ -367,27 +368,28 @@ SELECT DISTINCT ip, marked_at FROM (
 ) AS merged"""
 
 
-def upsert_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge day-clock marks of the detections into the stored history and write
-    the merged history, in place of the old, as a new table in a fresh folder;
-    rerunning with the same marks writes the same rows."""
+def upsert_history(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge day-clock marks of the detections, and the exported history, into a
+    history store, in place of what it held; running it again changes nothing.
+    Without a store, a new one is made."""
+    store = store or join_path(new_run_dir(spark, "history"), "store")
     marks = history.stamp_detections(detect_bots(spark, folder), history.day_clock())
-    merged = history.upsert_history(marks, read_table(spark, folder, "bot_marks"))
-    target = join_path(new_run_dir(spark, "history"), "merged")
-    merged.write.parquet(target)
-    return spark.read.schema(merged.schema).parquet(target)
+    existing = read_table(spark, folder, "bot_marks").union(stores.read_history(spark, store))
+    stores.replace_rows(history.upsert_history(marks, existing), store)
+    return stores.read_history(spark, store)
 
 
 def merge_active_lookup(
-    spark: SparkSession, folder: str, rule: Rule = SPEC
+    spark: SparkSession, folder: str, rule: Rule = SPEC, store: str | None = None
 ) -> DataFrame:
     """Upsert each flagged IP's latest detection into the key-value lookup dump,
-    keeping all other keys, and write the merged lookup to a fresh folder."""
+    keeping all other keys, and write the merged lookup to a store, in place of
+    what it held. Without a store, a new one is made."""
+    store = store or join_path(new_run_dir(spark, "lookup"), "store")
     entries = lookup.lookup_entries(latest_per_ip(spark, folder), rule.ttl)
     merged = lookup.merge_active_lookup(read_table(spark, folder, "kv_snapshot"), entries)
-    target = join_path(new_run_dir(spark, "lookup"), "merged")
-    merged.write.parquet(target)
-    return spark.read.schema(merged.schema).parquet(target)
+    stores.replace_rows(merged, store)
+    return stores.read_batches(spark, store, merged.schema).drop(stores.BATCH_COLUMN)
 
 
 # ------------------------------------------------------------- wire format
@@ -429,6 +431,49 @@ def bot_traffic_share_hourly(spark: SparkSession, folder: str, rule: Rule = SPEC
     return episodes.listed_traffic(_events(spark, folder), rule, episodes=listed)
 
 
+SPLIT_BOT_TRAFFIC_SQL = f"""
+WITH d AS (
+  SELECT ip, s FROM ({spec_detections(f"({VALID_REQUEST_EVENTS}) AS ev")}) AS det
+), bot_seconds AS (
+  SELECT DISTINCT d.ip, ev.e FROM d JOIN ({VALID_REQUEST_EVENTS}) AS ev
+    ON ev.ip = d.ip AND ev.e >= d.s AND ev.e < d.s + 610
+)
+SELECT r.ip, r.action, r.epochSeconds, b.ip IS NOT NULL AS is_bot
+FROM request_events AS r LEFT JOIN bot_seconds AS b ON b.ip = r.ip AND b.e = r.epochSeconds"""
+
+
+def split_bot_traffic(spark: SparkSession, folder: str, rule: Rule = SPEC) -> DataFrame:
+    """Every request, with `is_bot` for those that IPs sent from the start of a
+    violating window until their release. They are stored in one table split by
+    `is_bot`, so readers that filter on it skip the other part's files."""
+    flagged = episodes.flag_bot_traffic(_events(spark, folder), _violations(spark, folder, rule), rule)
+    target = join_path(new_run_dir(spark, "traffic"), "requests")
+    flagged.write.partitionBy("is_bot").parquet(target)
+    return spark.read.schema(flagged.schema).parquet(target)
+
+
+MISSED_LATE_DETECTIONS_SQL = """
+WITH ev AS (
+  SELECT delivery, ip, epochSeconds AS e FROM request_deliveries
+  WHERE epochSeconds BETWEEN -62135596800 AND 253402300799
+), marks AS (
+  SELECT d.delivery, (SELECT max(e) FROM ev WHERE ev.delivery < d.delivery) - 1 AS watermark
+  FROM (SELECT DISTINCT delivery FROM ev) AS d
+)
+SELECT to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end, ip, count(*) AS full_count,
+       count(*) FILTER (WHERE watermark IS NULL OR s + 10 > watermark) AS stream_count
+FROM (SELECT ip, watermark, e - k AS s FROM ev JOIN marks USING (delivery), range(10) AS r(k)) AS w
+WHERE ip IS NOT NULL
+GROUP BY ip, s
+HAVING full_count > 20 AND stream_count <= 20"""
+
+
+def missed_late_detections(spark: SparkSession, folder: str, rule: Rule = SPEC) -> DataFrame:
+    """Bots that the streaming job misses because their requests come too late,
+    to choose the lateness it allows (`rule.lateness`)."""
+    return audit.missed_detections(read_table(spark, folder, "request_deliveries"), rule)
+
+
 TOP_OFFENDING_IPS_SQL = f"""
 SELECT * FROM ({FLAGGED_IP_SUMMARY_SQL}) AS s
 ORDER BY violating_windows DESC, max_count DESC, ip

@@ -10,6 +10,7 @@ from ratewatch.functions.times import TimeLike, ts_lit
 from ratewatch.model import BOT_KEY_PREFIX
 from ratewatch.operators import history, lookup
 from ratewatch.sources.storage import join_path, new_run_dir
+from ratewatch.sources.stores import BATCH_COLUMN, read_batches, replace_rows
 from ratewatch.sources.tables import read_table
 
 
@@ -45,13 +46,17 @@ WHERE expires_at IS NULL OR expires_at > TIMESTAMPTZ '2026-03-04 00:00:00+00'"""
 
 
 def purge_expired_lookup(
-    spark: SparkSession, folder: str, as_of: TimeLike = "2026-03-04T00:00:00+00:00"
+    spark: SparkSession,
+    folder: str,
+    as_of: TimeLike = "2026-03-04T00:00:00+00:00",
+    store: str | None = None,
 ) -> DataFrame:
-    """Remove keys expired at `as_of` from the lookup dump and write the rest."""
+    """Remove keys expired at `as_of` from the lookup dump and write the rest to a
+    store, in place of what it held. Without a store, a new one is made."""
+    store = store or join_path(new_run_dir(spark, "lookup"), "store")
     purged = lookup.purge_expired_lookup(_kv(spark, folder), as_of)
-    target = join_path(new_run_dir(spark, "lookup"), "purged")
-    purged.write.parquet(target)
-    return spark.read.schema(purged.schema).parquet(target)
+    replace_rows(purged, store)
+    return read_batches(spark, store, purged.schema).drop(BATCH_COLUMN)
 
 
 HISTORY_TOTAL_SQL = "SELECT count(*) AS total FROM (SELECT DISTINCT ip, marked_at FROM bot_marks) AS h"

@@ -16,21 +16,19 @@ from ratewatch.streaming.detections import start_detections
 from ratewatch.streaming.runs import finish, start
 
 # Windows whose end is at or before the greatest valid event time minus 1 s.
-# A stream's watermark starts at the epoch, so windows ending at or before
-# 1970-01-01 00:00:00 UTC are late from the first batch on and never emitted.
 FINAL_DETECTIONS_APPEND_SQL = f"""
 WITH ev AS ({VALID_REQUEST_EVENTS})
 SELECT to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end, ip, count(*) AS count
 FROM (SELECT ip, e - k AS s FROM ev, range(10) AS r(k)) AS w
 GROUP BY s, ip
-HAVING count(*) > 20 AND s + 10 <= (SELECT max(e) FROM ev) - 1 AND s + 10 > 0"""
+HAVING count(*) > 20 AND s + 10 <= (SELECT max(e) FROM ev) - 1"""
 
 BOUND_LATENESS_SQL = f"""
 WITH ev AS ({VALID_REQUEST_EVENTS})
 SELECT to_timestamp(s) AS window_start, to_timestamp(s + 10) AS window_end, ip, count(*) AS count
 FROM (SELECT ip, e - k AS s FROM ev, range(10) AS r(k)) AS w
 GROUP BY s, ip
-HAVING s + 10 <= (SELECT max(e) FROM ev) - 1 AND s + 10 > 0"""
+HAVING s + 10 <= (SELECT max(e) FROM ev) - 1"""
 
 
 def _run(spark: SparkSession, folder: str, mode: str, rule: Rule, timeout: float | None) -> str:
@@ -72,16 +70,11 @@ def all_detections_complete(
 def bound_lateness(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout: float | None = None) -> DataFrame:
     """Window counts (no threshold) that the watermark has closed: run as a
     stream in append mode, a window is final once the greatest event time minus
-    the lateness passes its end, and later events can no longer change it.
-
-    The watermark starts at the epoch, so windows that end at or before
-    1970-01-01 00:00:00 UTC are already late in the first batch.
-    """
+    the lateness passes its end, and later events can no longer change it."""
     run = new_run_dir(spark, "bounded")
     sink = join_path(run, "sink")
     events = stream_table(spark, folder, "request_events")
-    timed = detect.bound_lateness(detect.timed_events(events), rule.delay)
-    counts = detect.window_counts(timed, rule.window, rule.slide)
+    counts = detect.stream_window_counts(events, rule)
     writer = (
         counts.writeStream.outputMode("append")
         .format("parquet")

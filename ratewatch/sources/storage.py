@@ -50,6 +50,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds, in any store that Spark reads; nothing if there is none."""
+    if not is_folder(spark, path):
+        return []
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [found.getPath().getName() for found in files.listStatus(hadoop_path)]
+
+
 def materialize(df, name: str):
     """Write a DataFrame to a fresh folder under the checkpoint folder and read
     it back: the lineage is cut there, so a lost executor later in the job

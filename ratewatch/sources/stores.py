@@ -1,23 +1,37 @@
-"""The result stores kept as Parquet folders: the active-bot lookup, the bot
-history, and logs of what a stream emitted.
-
-Plain Parquet has no keyed upsert, and a micro-batch may run twice after a
-failure. So each micro-batch writes its own `batch=<id>` folder, and a retried
-batch replaces the folder its earlier attempt wrote instead of adding to it;
-nothing else in a store is ever removed. Keys are resolved when the store is
-read. A deployment with a keyed store (a key-value service,
-a table format with MERGE) writes there instead; the rows are the same.
+"""The result stores: the active-bot lookup, the bot history, the event archive,
+and logs of what a stream emitted.
+
+A store kept as files has no keyed upsert, and a micro-batch may run twice after
+a failure. So each micro-batch writes its own `batch=<id>` folder, and a retried
+batch replaces the folder its earlier attempt wrote instead of adding to it. Keys
+are resolved when the store is read.
+
+Many small batches make a store slow to read. `merge_batches` writes the rows of
+all finished batches once more as a base, in files sized by their data. A base
+counts from the moment it is complete; readers then take it and the batches after
+it, so they see the old files or the merged ones, never both or neither. An
+interrupted merge leaves the old files in force and can be repeated. Nothing is
+removed: files that a newer base replaces are left to the store's retention.
+
+A store without a path is one that its connector finds by the options, such as a
+key-value service or a database. Batches are appended to it as they are, and it
+resolves the keys.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from ratewatch.model import HISTORY_SCHEMA
-from ratewatch.sources.storage import join_path
+from ratewatch.model import EVENT_SCHEMA, HISTORY_SCHEMA
+from ratewatch.sources.storage import join_path, names_in
 
 BATCH_COLUMN = "batch"
 
@@ -41,28 +55,119 @@ DETECTIONS_SCHEMA = T.StructType(
 )
 
 
-def batch_folder(store: str, batch_id: int) -> str:
-    return join_path(store, f"{BATCH_COLUMN}={int(batch_id)}")
+ARCHIVE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
 
 
-def write_batch(rows: DataFrame, store: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into its own folder, replacing any earlier
-    attempt of the same batch."""
-    rows.write.mode("overwrite").parquet(batch_folder(store, batch_id))
+@dataclass(frozen=True)
+class Store:
+    """Where results go: a Spark format with its options, handed on unchanged,
+    and the folder of a store kept as files."""
 
+    path: str | None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, store: str | Store) -> Store:
+        """A plain path is a Parquet store."""
+        return cls(store) if isinstance(store, str) else store
+
+
+def batch_folder(path: str, batch_id: int) -> str:
+    return join_path(path, f"{BATCH_COLUMN}={int(batch_id)}")
+
+
+def write_batch(rows: DataFrame, store: str | Store, batch_id: int, by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows into its own folder, split by the columns
+    `by`, replacing any earlier attempt of the same batch; or append them to a
+    store without a path."""
+    store = Store.of(store)
+    writer = rows.write.format(store.format).options(**store.options)
+    if store.path is None:
+        writer.mode("append").save()
+    else:
+        writer.mode("overwrite").partitionBy(*by).save(batch_folder(store.path, batch_id))
+
+
+@dataclass(frozen=True)
+class Contents:
+    """What a reader of a store takes: the newest complete base, if any, and the
+    batches after the last one it covers. `next_base` starts the name of a base
+    that replaces them; the number of the last batch it covers follows, which is
+    `covered` for the present base."""
+
+    base: str | None
+    batches: list[int]
+    covered: int = -1
+    next_base: str = ""
 
-def read_batches(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
-    """All batches of a store, with their batch number; empty if none yet."""
-    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        return spark.read.schema(with_batch).parquet(store)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], with_batch)
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote a folder finished."""
+    return "_SUCCESS" in names_in(spark, folder)
 
-def read_lookup(spark: SparkSession, store: str) -> DataFrame:
+
+def contents(spark: SparkSession, path: str) -> Contents:
+    names = names_in(spark, path)
+    found = (re.fullmatch(rf"{BATCH_COLUMN}=(-?\d+)", name) for name in names)
+    batches = sorted(int(m[1]) for m in found if m)
+    found = (re.fullmatch(r"_base-(\d+)-(-?\d+)", name) for name in names)
+    bases = sorted(((int(m[1]), int(m[2]), m[0]) for m in found if m), reverse=True)
+    next_base = f"_base-{bases[0][0] + 1 if bases else 1}-"
+    for _, last, name in bases:
+        if is_complete(spark, join_path(path, name)):
+            return Contents(join_path(path, name), [b for b in batches if b > last], last, next_base)
+    return Contents(None, batches, next_base=next_base)
+
+
+def read_contents(spark: SparkSession, store: Store, schema: T.StructType, held: Contents) -> DataFrame:
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    reader = lambda: spark.read.schema(with_batch).format(store.format).options(**store.options)
+    parts = [reader().load(held.base)] if held.base else []
+    if held.batches:
+        folders = [batch_folder(store.path, b) for b in held.batches]
+        parts.append(reader().option("basePath", store.path).load(folders))
+    parts = parts or [spark.createDataFrame([], with_batch)]
+    return reduce(DataFrame.union, (part.select(*with_batch.names) for part in parts))
+
+
+def read_batches(spark: SparkSession, store: str | Store, schema: T.StructType) -> DataFrame:
+    """All rows of a store kept as files, with their batch number; empty if none yet."""
+    store = Store.of(store)
+    return read_contents(spark, store, schema, contents(spark, store.path))
+
+
+def write_base(rows: DataFrame, store: Store, name: str, by: Sequence[str]) -> None:
+    """Write a base in files whose number follows from the size of the data."""
+    evenly = rows.hint("rebalance", *map(F.col, by))
+    writer = evenly.write.format(store.format).options(**store.options)
+    writer.partitionBy(*by).save(join_path(store.path, name))
+
+
+def merge_batches(
+    spark: SparkSession, store: str | Store, schema: T.StructType, by: Sequence[str] = ()
+) -> None:
+    """Merge the files of all finished batches. A batch that is being written,
+    and those after it, stay as they are. One merge may run at a time."""
+    store = Store.of(store)
+    held = contents(spark, store.path)
+    done = list(takewhile(lambda b: is_complete(spark, batch_folder(store.path, b)), held.batches))
+    if done:
+        rows = read_contents(spark, store, schema, Contents(held.base, done))
+        write_base(rows, store, f"{held.next_base}{done[-1]}", by)
+
+
+def replace_rows(rows: DataFrame, store: str | Store) -> None:
+    """Put these rows in the place of all that a store holds. They may be
+    computed from its present rows. No batch may be under way meanwhile."""
+    store = Store.of(store)
+    held = contents(rows.sparkSession, store.path)
+    covered = max([held.covered, *held.batches])
+    numbered = rows.withColumn(BATCH_COLUMN, F.lit(covered).cast("long"))
+    write_base(numbered, store, f"{held.next_base}{covered}", ())
+
+
+def read_lookup(spark: SparkSession, store: str | Store) -> DataFrame:
     """The lookup as of its last batch: per IP, the entry with the latest window
     end (then the highest count) over all batches."""
     rows = read_batches(spark, store, LOOKUP_SCHEMA)
@@ -72,12 +177,12 @@ def read_lookup(spark: SparkSession, store: str) -> DataFrame:
     return latest.select("ip", "_l.window_start", "_l.window_end", "_l.count", "_l.expires_at")
 
 
-def read_snapshot_lookup(spark: SparkSession, store: str) -> DataFrame:
+def read_snapshot_lookup(spark: SparkSession, store: str | Store) -> DataFrame:
     """A lookup that each batch writes whole: the newest batch's rows."""
     return read_last_batch(spark, store, LOOKUP_SCHEMA)
 
 
-def read_history(spark: SparkSession, store: str, since_batch: int | None = None) -> DataFrame:
+def read_history(spark: SparkSession, store: str | Store, since_batch: int | None = None) -> DataFrame:
     """History entries, one per (ip, marked_at). With `since_batch`, only the
     marks written by that batch and later."""
     rows = read_batches(spark, store, HISTORY_SCHEMA)
@@ -86,23 +191,44 @@ def read_history(spark: SparkSession, store: str, since_batch: int | None = None
     return rows.select("ip", "marked_at").dropDuplicates(["ip", "marked_at"])
 
 
-def import_history(marks: DataFrame, store: str, batch_id: int = -1) -> None:
+def import_history(marks: DataFrame, store: str | Store, batch_id: int = -1) -> None:
     """Load existing history rows into a store under a batch number below any
     stream batch, deduplicated."""
     write_batch(marks.select("ip", "marked_at").dropDuplicates(["ip", "marked_at"]), store, batch_id)
 
 
-def read_emitted(spark: SparkSession, store: str) -> DataFrame:
+def read_emitted(spark: SparkSession, store: str | Store) -> DataFrame:
     """Detections a stream emitted in update mode, resolved to the latest row
     per (window, ip): counts only rise, so the highest count is the last."""
     rows = read_batches(spark, store, DETECTIONS_SCHEMA)
     return rows.groupBy("window_start", "window_end", "ip").agg(F.max("count").alias("count"))
 
 
-def read_last_batch(spark: SparkSession, store: str, schema: T.StructType = DETECTIONS_SCHEMA) -> DataFrame:
-    """The rows of the highest-numbered batch (complete-mode output)."""
-    rows = read_batches(spark, store, schema)
-    last = rows.agg(F.max(BATCH_COLUMN).alias("_last"))
-    return rows.join(F.broadcast(last), rows[BATCH_COLUMN] == last["_last"]).select(
-        *[f.name for f in schema.fields]
+def read_archive(spark: SparkSession, archive: str | Store) -> DataFrame:
+    """Every archived event; a filter on event_date reads those dates' files only."""
+    return read_batches(spark, archive, ARCHIVE_SCHEMA).select(*ARCHIVE_SCHEMA.names)
+
+
+def merge_archive(spark: SparkSession, archive: str | Store) -> None:
+    """Merge the small files of each event date (see `merge_batches`)."""
+    merge_batches(spark, archive, ARCHIVE_SCHEMA, ["event_date"])
+
+
+def files_per_date(archived: DataFrame) -> DataFrame:
+    """(event_date, records, files) of the archive as a reader sees it."""
+    per_file = archived.groupBy("event_date", F.input_file_name().alias("file")).count()
+    return per_file.groupBy("event_date").agg(
+        F.sum("count").alias("records"), F.count("*").alias("files")
     )
+
+
+def read_last_batch(
+    spark: SparkSession, store: str | Store, schema: T.StructType = DETECTIONS_SCHEMA
+) -> DataFrame:
+    """The rows of the newest finished batch (complete-mode output); earlier
+    ones are not read."""
+    store = Store.of(store)
+    newest_first = reversed(contents(spark, store.path).batches)
+    last = next((b for b in newest_first if is_complete(spark, batch_folder(store.path, b))), None)
+    held = Contents(None, [] if last is None else [last])
+    return read_contents(spark, store, schema, held).select(*schema.names)

@@ -34,9 +34,13 @@ SHARED_EVENTS_SCHEMA = T.StructType(
     ]
 )
 
+# Decoded requests with the number of the delivery each came in.
+DELIVERY_SCHEMA = T.StructType([T.StructField("delivery", T.IntegerType()), *EVENT_SCHEMA.fields])
+
 SCHEMAS = {
     "event_log": LOG_RECORD_SCHEMA,
     "request_events": EVENT_SCHEMA,
+    "request_deliveries": DELIVERY_SCHEMA,
     "submissions": SUBMISSION_SCHEMA,
     "bot_marks": HISTORY_SCHEMA,
     "kv_snapshot": LOOKUP_KV_SCHEMA,

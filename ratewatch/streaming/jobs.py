@@ -27,20 +27,21 @@ from ratewatch.operators.detect import detect_bots
 from ratewatch.operators.events import archive_rows, decode_events
 from ratewatch.operators.lookup import latest_per_ip, with_expiry
 from ratewatch.sources.event_log import read_event_log
-from ratewatch.sources.stores import write_batch
+from ratewatch.sources.stores import Store, write_batch
 from ratewatch.sources.tables import Source
 from ratewatch.streaming.runs import start
 
 
 @dataclass(frozen=True)
 class Targets:
-    """Where the job writes. `detections` optionally keeps every emitted
+    """Where the job writes: for each store a path, or a `Store` with a format
+    and options of its own. `detections` optionally keeps every emitted
     detection row as well."""
 
-    lookup: str | None
-    history: str | None
+    lookup: str | Store | None
+    history: str | Store | None
     checkpoint: str
-    detections: str | None = None
+    detections: str | Store | None = None
 
 
 def detection_stream(spark: SparkSession, source: Source, rule: Rule = SPEC) -> DataFrame:
@@ -112,7 +113,7 @@ def run_bot_detection(
 def run_snapshot_lookup(
     spark: SparkSession,
     source: Source,
-    lookup: str,
+    lookup: str | Store,
     checkpoint: str,
     rule: Rule = SPEC,
     trigger: dict | None = None,
@@ -162,19 +163,19 @@ def run_event_archive(
 ) -> StreamingQuery:
     """Archive every incoming event, invalid ones included, as Parquet
     partitioned by event date (null dates in their own partition). Each batch
-    appends new files; the file sink's commit log makes it exactly once."""
+    has its own folder, which a retry replaces. `stores.read_archive` reads the
+    archive and `stores.merge_archive` merges its small files."""
     rows = archive_rows(read_event_log(spark, source, streaming=True))
     writer = (
         rows.writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("event_date")
-        .option("path", archive)
         .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, archive, batch_id, ["event_date"]))
     )
     return start(spark, writer, trigger)
 
 
-def archive_events(records: DataFrame, archive: str) -> None:
-    """The batch form of the archive: append decoded records, partitioned by
-    event date, without a shuffle (each task writes the dates it holds)."""
-    archive_rows(records).write.mode("append").partitionBy("event_date").parquet(archive)
+def archive_events(records: DataFrame, archive: str, batch_id: int) -> None:
+    """The batch form of the archive: write decoded records as one batch,
+    partitioned by event date, without a shuffle (each task writes the dates it
+    holds)."""
+    write_batch(archive_rows(records), archive, batch_id, ["event_date"])

@@ -6,6 +6,7 @@ import pytest
 
 from ratewatch.operators.events import encode_events
 from ratewatch.plans import event_log, restart, streams
+from ratewatch.sources import stores
 from ratewatch.sources.tables import read_table
 from tests.helpers import events_df, log_df, spark_rows, window_rows
 
@@ -40,8 +41,8 @@ def test_part_files_read_like_one_file(spark, data_root, parted, query):
 def test_batch_archive_is_split_by_date(spark, scratch):
     from ratewatch.streaming.jobs import archive_events
 
-    archive_events(encode_events(events_df(spark, [("a", 1), ("a", 86400)])), f"{scratch}/archive")
-    archive = spark.read.parquet(f"{scratch}/archive")
+    archive_events(encode_events(events_df(spark, [("a", 1), ("a", 86400)])), f"{scratch}/archive", 0)
+    archive = stores.read_archive(spark, f"{scratch}/archive")
     assert sorted(str(r["event_date"]) for r in archive.collect()) == ["1970-01-01", "1970-01-02"]
 
 

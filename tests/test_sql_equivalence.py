@@ -55,6 +55,8 @@ CASES = {
         request_events.BOT_TRAFFIC_SHARE_HOURLY_SQL,
     ),
     "top_offending_ips": (request_events.top_offending_ips, request_events.TOP_OFFENDING_IPS_SQL),
+    "split_bot_traffic": (request_events.split_bot_traffic, request_events.SPLIT_BOT_TRAFFIC_SQL),
+    "missed_late_detections": (request_events.missed_late_detections, request_events.MISSED_LATE_DETECTIONS_SQL),
     "expand_submissions": (submissions.expand_submissions, submissions.EXPAND_SUBMISSIONS_SQL),
     "detect_bots_from_submissions": (
         submissions.detect_bots_from_submissions,

@@ -152,10 +152,10 @@ def test_archive_appends_by_event_date(spark, scratch):
     finish(jobs.run_event_archive(spark, source, archive, ckpt), 300)
     deliver(as_log(spark, events_df(spark, [(A, 86400)]), 100), src, "2", 2)
     finish(jobs.run_event_archive(spark, source, archive, ckpt), 300)
-    rows = spark.read.parquet(archive).collect()
+    rows = stores.read_archive(spark, archive).collect()
     dates = sorted((r["event_date"].isoformat() if r["event_date"] else "null") for r in rows)
     assert dates == ["1970-01-01", "1970-01-02", "1970-01-02", "null", "null"]
-    assert any(d.startswith("event_date=__HIVE_DEFAULT_PARTITION__") for d in os.listdir(archive))
+    assert "event_date=__HIVE_DEFAULT_PARTITION__" in os.listdir(os.path.join(archive, "batch=0"))
 
 
 def test_state_is_kept_in_rocksdb(spark, scratch):
@@ -167,3 +167,13 @@ def test_state_is_kept_in_rocksdb(spark, scratch):
     assert window_rows(stores.read_emitted(spark, sink)) == [(s, s + 10, A, 21) for s in range(91, 101)]
     metrics = query.recentProgress[0].stateOperators[0].customMetrics
     assert any(name.startswith("rocksdb") for name in metrics)
+
+
+@pytest.mark.parametrize("mode", ["append", "update"])
+def test_windows_before_1970_are_found(spark, scratch, mode):
+    src, sink = os.path.join(scratch, "src"), os.path.join(scratch, "sink")
+    deliver(events_df(spark, [(A, -100)] * 21 + [(B, 50)]), src, "1", 1)
+    stream = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+    finish(start_detections(stream, mode, sink, os.path.join(scratch, "ckpt"), SPEC), 300)
+    rows = spark.read.parquet(sink) if mode == "append" else stores.read_emitted(spark, sink)
+    assert window_rows(rows) == [(s, s + 10, A, 21) for s in range(-109, -99)]
