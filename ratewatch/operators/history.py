@@ -52,10 +52,12 @@ def history_total(history: DataFrame) -> DataFrame:
 def history_timeline(history: DataFrame) -> DataFrame:
     """Entries grouped by IP (ascending UTF-8 bytes) in ascending mark time.
 
-    A global sort: range partitioning on (ip, marked_at) can split one hot IP
-    over several tasks, which hash partitioning on ip could not.
+    Range partitioning on (ip, marked_at) can split one hot IP over several
+    tasks, which hash partitioning on ip could not. It brings equal entries
+    together too, so one shuffle serves both the deduplication and the sort.
     """
-    return history_entries(history).orderBy("ip", "marked_at")
+    ranged = history.repartitionByRange("ip", "marked_at")
+    return history_entries(ranged).orderBy("ip", "marked_at")
 
 
 def history_for_ip(history: DataFrame, ip: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.functions.times import TimeLike, ts_lit
+from ratewatch.functions.times import TimeLike, to_epoch_seconds, ts_lit
 from ratewatch.model import DEPLOYED, SPEC, Rule
 from ratewatch.operators import audit, detect, episodes, history, lookup
 from ratewatch.operators.events import encode_events as encode
@@ -346,9 +346,11 @@ def active_bot_counts_hourly(
     rule: Rule = SPEC,
 ) -> DataFrame:
     """The number of active bots at every hour mark from `first_hour` to
-    `last_hour`, zeros included."""
-    intervals = _violations(spark, folder, rule)
-    return episodes.active_counts_from_intervals(intervals, first_hour, last_hour, 3600)
+    `last_hour`, zeros included. Only events that can list an IP at one of them
+    are read."""
+    span = to_epoch_seconds(last_hour) - to_epoch_seconds(first_hour) + rule.ttl + rule.window
+    seen = detect.events_until(_events(spark, folder), last_hour, last=span)
+    return episodes.active_counts_at_marks(seen, rule, first_hour, last_hour, 3600)
 
 
 # ----------------------------------------------------------------- history

@@ -10,11 +10,13 @@ epoch seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewatch.functions.columns import adapted_ip, epoch_of_wallclock
-from ratewatch.functions.times import TimeLike
+from ratewatch.functions.times import TimeLike, to_epoch_seconds
 from ratewatch.model import SPARSE, Rule
 from ratewatch.operators import detect, history, lookup
 from ratewatch.sources.tables import read_table
@@ -22,9 +24,22 @@ from ratewatch.sources.tables import read_table
 DEFAULT_AS_OF = 1705708800  # 2024-01-20 00:00:00 UTC
 
 
-def adapted_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The shared table as detector input: ip, action, epochSeconds."""
+def wallclock(epoch: int) -> Column:
+    """An epoch second as UTC wall-clock time."""
+    return F.lit(f"{datetime.fromtimestamp(epoch, timezone.utc):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
+
+
+def adapted_events(
+    spark: SparkSession, folder: str, until: int | None = None, last: int | None = None
+) -> DataFrame:
+    """The shared table as detector input: ip, action, epochSeconds. With
+    `until`, only events at or before that second, and with `last` only those of
+    the last so many seconds; both are tested on `ts`, so they reach the scan."""
     rows = read_table(spark, folder, "events")
+    if until is not None:
+        rows = rows.where(F.col("ts") < wallclock(until + 1))
+        if last is not None:
+            rows = rows.where(F.col("ts") >= wallclock(until - last + 1))
     return rows.select(
         adapted_ip("user_id").alias("ip"),
         F.col("event_type").alias("action"),
@@ -96,9 +111,11 @@ def latest_per_ip(spark: SparkSession, folder: str, rule: Rule = SPARSE) -> Data
     return _in_seconds(latest)
 
 
-def _detections_until(spark: SparkSession, folder: str, as_of: TimeLike, rule: Rule) -> DataFrame:
-    seen = detect.events_until(adapted_events(spark, folder), as_of).where(F.col("ip").isNotNull())
-    return detect.detect_bots(seen, rule)
+def _detections_until(
+    spark: SparkSession, folder: str, as_of: TimeLike, rule: Rule, last: int | None = None
+) -> DataFrame:
+    seen = adapted_events(spark, folder, to_epoch_seconds(as_of), last)
+    return detect.detect_bots(seen.where(F.col("ip").isNotNull()), rule)
 
 
 _DETECTIONS_UNTIL_AS_OF = f"""
@@ -118,8 +135,10 @@ HAVING max(window_end) + 172800 > 1705708800"""
 def active_bots(
     spark: SparkSession, folder: str, as_of: TimeLike = DEFAULT_AS_OF, rule: Rule = SPARSE
 ) -> DataFrame:
-    """Adapted IPs active at `as_of` with a two-day release delay."""
-    listed = lookup.active_bots(_detections_until(spark, folder, as_of, rule), rule.ttl, as_of)
+    """Adapted IPs active at `as_of` with a two-day release delay. Older events
+    can't matter and are not read."""
+    recent = _detections_until(spark, folder, as_of, rule, last=rule.ttl + rule.window)
+    listed = lookup.active_bots(recent, rule.ttl, as_of)
     return listed.select(
         "ip",
         F.unix_seconds("last_window_end").alias("last_window_end"),

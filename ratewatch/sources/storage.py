@@ -59,6 +59,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [found.getPath().getName() for found in files.listStatus(hadoop_path)]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def materialize(df, name: str):
     """Write a DataFrame to a fresh folder under the checkpoint folder and read
     it back: the lineage is cut there, so a lost executor later in the job

@@ -10,8 +10,8 @@ Many small batches make a store slow to read. `merge_batches` writes the rows of
 all finished batches once more as a base, in files sized by their data. A base
 counts from the moment it is complete; readers then take it and the batches after
 it, so they see the old files or the merged ones, never both or neither. An
-interrupted merge leaves the old files in force and can be repeated. Nothing is
-removed: files that a newer base replaces are left to the store's retention.
+interrupted merge leaves the old files in force and can be repeated. It removes
+nothing: files that a newer base replaces are left to the store's retention.
 
 A store without a path is one that its connector finds by the options, such as a
 key-value service or a database. Batches are appended to it as they are, and it
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratewatch.model import EVENT_SCHEMA, HISTORY_SCHEMA
-from ratewatch.sources.storage import join_path, names_in
+from ratewatch.sources.storage import join_path, names_in, remove_folder
 
 BATCH_COLUMN = "batch"
 
@@ -89,6 +89,13 @@ def write_batch(rows: DataFrame, store: str | Store, batch_id: int, by: Sequence
         writer.mode("overwrite").partitionBy(*by).save(batch_folder(store.path, batch_id))
 
 
+def drop_batch(spark: SparkSession, store: str | Store, batch_id: int) -> None:
+    """Remove the folder of a batch that the caller itself wrote in this run."""
+    path = Store.of(store).path
+    if path is not None:
+        remove_folder(spark, batch_folder(path, batch_id))
+
+
 @dataclass(frozen=True)
 class Contents:
     """What a reader of a store takes: the newest complete base, if any, and the

@@ -27,7 +27,7 @@ from ratewatch.operators.detect import detect_bots
 from ratewatch.operators.events import archive_rows, decode_events
 from ratewatch.operators.lookup import latest_per_ip, with_expiry
 from ratewatch.sources.event_log import read_event_log
-from ratewatch.sources.stores import Store, write_batch
+from ratewatch.sources.stores import Store, drop_batch, write_batch
 from ratewatch.sources.tables import Source
 from ratewatch.streaming.runs import start
 
@@ -122,14 +122,15 @@ def run_snapshot_lookup(
     """The lookup written the simple way: complete mode, every batch writes the
     whole lookup anew (the latest window per IP over all detections so far),
     each entry expiring `ttl` after the batch's processing time. The lookup is
-    the newest batch's folder (`stores.read_snapshot_lookup`); older snapshots
-    are left for the store's own retention to remove.
+    the newest batch's folder (`stores.read_snapshot_lookup`). The run removes
+    its own older snapshots, except the last before it, which may still be read.
 
     Window state is never dropped in complete mode, and every batch renews every
     entry, so no IP is released while any traffic flows; `run_bot_detection`
     releases them on event time instead.
     """
     stream = detection_stream(spark, source, rule)
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         latest = (
@@ -145,6 +146,9 @@ def run_snapshot_lookup(
             (F.col("_l.marked_at") + F.make_dt_interval(secs=F.lit(rule.ttl))).alias("expires_at"),
         )
         write_batch(rows, lookup, batch_id)
+        written.append(batch_id)
+        if len(written) > 2:
+            drop_batch(spark, lookup, written.pop(0))
 
     writer = (
         stream.writeStream.outputMode("complete")

@@ -3,7 +3,9 @@ filtered scans, no Python in the path, a bounded number of shuffles."""
 
 from __future__ import annotations
 
+from ratewatch.operators import history
 from ratewatch.plans import event_log, request_events, shared_events
+from ratewatch.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -49,6 +51,19 @@ def test_as_of_is_pushed_to_the_scan(spark, sf01):
     assert "LessThanOrEqual(epochSeconds,1772539200)" in plan
 
 
+def test_active_bots_read_recent_events_only(spark, sf01):
+    plan = plan_of(request_events.active_bots_at(spark, sf01))
+    assert "GreaterThan(epochSeconds,1772538590)" in plan
+    plan = plan_of(shared_events.active_bots(spark, sf01))
+    assert "GreaterThanOrEqual(ts,2024-01-17T14:00:01)" in plan
+    assert "LessThan(ts,2024-01-20T00:00:01)" in plan
+
+
+def test_timeline_shuffles_once(spark, sf01):
+    marks = read_table(spark, sf01, "bot_marks")
+    assert exchanges(plan_of(history.history_timeline(marks))) == 1
+
+
 def test_log_decoding_stays_in_the_jvm(spark, sf01):
     for df in (event_log.detect_bots_from_log(spark, sf01), event_log.decode_quality_report(spark, sf01)):
         plan = plan_of(df)

@@ -105,6 +105,16 @@ def test_snapshot_lookup_keeps_everyone_while_traffic_flows(spark, scratch):
     assert written >= before - dt.timedelta(seconds=5)  # stamped by the last batch
 
 
+def test_a_run_keeps_its_last_two_snapshots(spark, scratch):
+    src, lookup = os.path.join(scratch, "log"), os.path.join(scratch, "lookup")
+    for k in range(4):
+        deliver(as_log(spark, events_df(spark, [(A, 100)] * 21), 100 * k), src, str(k), k)
+    source = Source(src, "parquet", {"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"})
+    finish(jobs.run_snapshot_lookup(spark, source, lookup, os.path.join(scratch, "ckpt")), 300)
+    assert len([name for name in os.listdir(lookup) if name.startswith("batch=")]) == 2
+    assert [r["count"] for r in stores.read_snapshot_lookup(spark, lookup).collect()] == [84]
+
+
 def test_restart_and_retried_batch_leave_one_mark(spark, scratch):
     src = os.path.join(scratch, "log")
     targets = jobs.Targets(
