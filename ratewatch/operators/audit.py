@@ -18,7 +18,7 @@ from ratewatch.functions.columns import floor_to, valid_epoch
 from ratewatch.model import SPEC, Rule
 from ratewatch.operators.detect import detect_bots
 from ratewatch.operators.events import decode_events
-from ratewatch.sources.storage import durable, sent_if_small
+from ratewatch.sources.storage import durable, materialize, sent_if_small
 
 LOG_ORDER = ("timestamp", "partition", "offset")
 
@@ -26,12 +26,15 @@ LOG_ORDER = ("timestamp", "partition", "offset")
 def late_event_audit(records: DataFrame, lateness: int = 1) -> DataFrame:
     """Per arrival hour (log timestamp truncated to the UTC hour) with valid
     records: hour, records (valid event time) and late."""
-    narrow = durable(
+    narrow = materialize(
         decode_events(records, keep=LOG_ORDER)
         .where(valid_epoch("epochSeconds"))
-        .select(*LOG_ORDER, F.col("epochSeconds").alias("e"))
+        .select(*LOG_ORDER, F.col("epochSeconds").alias("e")),
+        "log-times",
+    )
+    in_order = materialize(
+        narrow.orderBy(*LOG_ORDER).withColumn("share", F.spark_partition_id()), "log-order"
     )
-    in_order = durable(narrow.orderBy(*LOG_ORDER).withColumn("share", F.spark_partition_id()))
     # One row per share.
     shares = in_order.groupBy("share").agg(F.max("e").alias("greatest"))
     earlier = Window.orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
