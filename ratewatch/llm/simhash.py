@@ -84,12 +84,13 @@ def covering_masks(bits: list[int], radius: int) -> list[int]:
 def chains(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """(member, smallest member) of each set of fingerprints that steps of at
     most `radius` bits connect."""
-    left, found = np.sort(values), []
+    left, found = np.sort(values), []  # signed, as the links compare them
     while len(left) > 1:
         root, left = left[0], left[1:]
         reached = [root]
         while reached and len(left):
-            near = np.bitwise_count(left ^ reached.pop()) <= radius
+            # Of a signed number, numpy counts the bits of the absolute value.
+            near = np.bitwise_count((left ^ reached.pop()).view(np.uint64)) <= radius
             found.extend((int(x), int(root)) for x in left[near])
             reached.extend(left[near])
             left = left[~near]
