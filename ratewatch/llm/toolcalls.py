@@ -66,26 +66,49 @@ def problems(tool: Column, arguments: Column, schemas: dict[str, dict[str, str]]
 def levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): 0 for calls that need no other call's result,
     else one more than the highest level they need. Calls that wait for each
-    other have no level. One round per level, over the calls still waiting."""
+    other have no level.
+
+    Every call that waits keeps the longest known path to each call it leads to;
+    `needed` is null once that is one of level 0. Each round continues all paths
+    by those of the calls they lead to, which doubles them, so the number of
+    rounds grows with the logarithm of the level. A path that still leads to a
+    waiting call after as many steps as there are waiting calls is in a circle."""
     known = calls.select(*ID).where("conv_id is not null and call_id is not null").distinct()
     needs = calls.select(
         *ID, F.explode(F.regexp_extract_all("arguments", F.lit(NEEDED), F.lit(1))).alias("needed")
     ).distinct()
     target = known.withColumnRenamed("call_id", "needed")
-    waiting = durable(needs.join(target, ["conv_id", "needed"], "left_semi").select(*ID, "needed"))
-    done = durable(known.join(waiting, ID, "left_anti").withColumn("level", F.lit(0)))
-    ready, level = done, 0
-    while not waiting.isEmpty():
-        level += 1
-        met = ready.select("conv_id", F.col("call_id").alias("needed"))
-        left = durable(waiting.join(met, ["conv_id", "needed"], "left_anti").select(*ID, "needed"))
-        ready = durable(
-            waiting.select(*ID).distinct().join(left, ID, "left_anti").withColumn("level", F.lit(level))
+    needs = durable(needs.join(target, ["conv_id", "needed"], "left_semi").select(*ID, "needed"))
+    waiting = needs.select(*ID).distinct()
+    waits = waiting.select("conv_id", F.col("call_id").alias("needed"), F.lit(True).alias("waits"))
+    longest = [F.max("most").alias("most"), F.max("length").alias("length")]
+    paths = durable(
+        needs.join(waits, ["conv_id", "needed"], "left")
+        .join(waiting.groupBy("conv_id").agg(F.count("*").alias("most")), "conv_id")
+        .select(*ID, F.when(F.col("waits"), F.col("needed")).alias("needed"), "most", F.lit(1).alias("length"))
+        .groupBy(*ID, "needed")
+        .agg(*longest)
+    )
+    going = F.col("needed").isNotNull() & (F.col("length") < F.col("most"))
+    while not paths.where(going).isEmpty():
+        onward = paths.select(
+            "conv_id",
+            F.col("call_id").alias("needed"),
+            F.col("needed").alias("next"),
+            F.col("length").alias("more"),
+        )
+        longer = (
+            paths.where(going)
+            .join(onward, ["conv_id", "needed"])
+            .select(*ID, F.col("next").alias("needed"), "most", (F.col("length") + F.col("more")).alias("length"))
         )
-        done, waiting = done.union(ready), left
-        if ready.isEmpty():
-            break
-    return done
+        paths = durable(paths.where(~going).union(longer).groupBy(*ID, "needed").agg(*longest))
+    placed = paths.groupBy(*ID).agg(F.max("length").alias("level"), F.count("needed").alias("circles"))
+    return (
+        known.join(waiting, ID, "left_anti")
+        .withColumn("level", F.lit(0))
+        .union(placed.where("circles = 0").drop("circles"))
+    )
 
 
 def link_calls(

@@ -70,3 +70,15 @@ def test_calls_are_linked_ordered_and_checked(spark):
     texts = [r["json"] for r in out if r["conv_id"] == 1]
     assert texts[0] == '{"arguments":{"a":1.5,"b":2},"id":"early","name":"add","type":"call"}'
     assert all(t == json.dumps(json.loads(t), sort_keys=True, separators=(",", ":")) for t in texts)
+
+
+def test_levels_of_long_chains_forks_and_circles(spark):
+    from ratewatch.llm.toolcalls import levels
+
+    needs = {f"c{k}": [f"c{k - 1}"] if k else [] for k in range(40)}
+    needs |= {"fork": ["c3", "c30"], "on": ["fork", "c1"], "gone": ["nobody"]}
+    needs |= {"self": ["self"], "x": ["y"], "y": ["z", "c5"], "z": ["x"], "behind": ["c2", "x"]}
+    rows = [(1, name, json.dumps([{"$result": n} for n in needed])) for name, needed in needs.items()]
+    found = levels(spark.createDataFrame(rows, "conv_id long, call_id string, arguments string")).collect()
+    want = {f"c{k}": k for k in range(40)} | {"fork": 31, "on": 32, "gone": 0}
+    assert {r["call_id"]: r["level"] for r in found} == want and len(found) == len(want)
