@@ -13,16 +13,21 @@ the surroundings of all entities and among all documents, and the lower value
 counts: a term gives nothing away if it is usual in either. Terms above a
 threshold are generalised, terms above a higher one removed, in every document.
 
-A term needs several surroundings in which the words next to the entity differ
-both before and after it, so copies of one text, edited or not, prove nothing. All of it runs on built-in functions. A null text
-is empty. Texts that share a doc_id have the same terms hidden.
+Near copies of one text have one vote together, so copies, edited or not, prove
+nothing, while a signature under unrelated texts does. Copies are told by their
+whole texts, through MinHash. All of it runs on built-in functions. A null text
+is empty. Texts that share a doc_id have the same terms hidden and one vote, and
+so have those without a doc_id.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewatch.llm.components import components
 from ratewatch.llm.spans import occurrences
 from ratewatch.sources.storage import durable, sent_if_small
 
@@ -39,8 +44,9 @@ TERM = r"[\p{L}\p{N}]{3,}"
 #: How many terms on each side of an entity are near it, and the characters
 #: looked at for them.
 NEAR, AROUND = 8, 240
-#: How many of them must differ for surroundings to be different.
-BESIDE = 3
+#: Texts are near copies if all minima of a band agree: with 8 bands of 3, nearly
+#: always if they share 7 of 10 word triples, seldom if they share 2 of 10.
+BANDS, MINIMA = 8, 3
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -76,44 +82,79 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 def disclosure(total: int, holders: Column) -> Column:
     """What a term discloses of an entity that was `seen` in so many different
-    surroundings, `together` of them with the term, if `holders` of `total`
+    texts, `together` of them with the term near it, if `holders` of `total`
     places hold the term."""
     share = (F.col("together") / F.col("seen")) / (holders / total)
     return F.log(share) / F.log(F.greatest(total / F.col("seen"), F.lit(1.0 + 1e-9)))
 
 
+def near_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_id) for documents with near copies, where text_id is the
+    smallest doc_id among them; documents that have it themselves are left out.
+
+    The hashes of a text's word triples are put in several random orders by
+    flipping bits. Two texts agree on the first of an order about as often as
+    they share triples."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))
+    triple = lambda word, k: F.xxhash64(word, F.get("words", k + 1), F.get("words", k + 2))
+    first = lambda flip: F.array_min(F.transform("triples", lambda h: h.bitwiseXOR(F.lit(flip))))
+    flips = random.Random(0)
+    bands = [
+        F.xxhash64(F.lit(band), *(first(flips.getrandbits(63)) for _ in range(MINIMA)))
+        for band in range(BANDS)
+    ]
+    held = durable(
+        docs.select("doc_id", words.alias("words"))
+        .select("doc_id", F.transform("words", triple).alias("triples"))
+        .select("doc_id", F.explode(F.array(*bands)).alias("band"))
+    )
+    least = held.groupBy("band").agg(F.min("doc_id").alias("low"), F.count("*").alias("texts"))
+    links = held.join(least.where("texts > 1"), "band").select(F.col("doc_id").alias("high"), "low")
+    return components(links).toDF("doc_id", "text_id")
+
+
 def disclosing_terms(
     docs: DataFrame, found: DataFrame, support: int = 3, threshold: float = 0.6, remove: float = 0.9
 ) -> DataFrame:
     """(doc_id, term, removed) for every document that holds a term which was
-    seen near one entity in at least `support` different surroundings and
-    discloses at least `threshold` of it."""
+    seen near one entity in at least `support` different texts and discloses at
+    least `threshold` of it."""
     terms_of = lambda side: F.regexp_extract_all(F.lower(side), F.lit(TERM), F.lit(0))
-    mention = found.where("kind is not null").select(
-        F.xxhash64("kind", F.lower("match")).alias("entity"),
-        F.slice(F.reverse(terms_of("before")), 1, NEAR).alias("left"),
-        F.slice(terms_of("after"), 1, NEAR).alias("right"),
+    mention = durable(
+        found.where("kind is not null").select(
+            "doc_id",
+            F.xxhash64("kind", F.lower("match")).alias("entity"),
+            F.array_distinct(
+                F.concat(
+                    F.slice(F.reverse(terms_of("before")), 1, NEAR), F.slice(terms_of("after"), 1, NEAR)
+                )
+            ).alias("terms"),
+        )
     )
+    # Only entities in enough documents can have enough texts.
+    frequent = (
+        mention.select("entity", "doc_id").distinct().groupBy("entity").count().where(F.col("count") >= support)
+    )
+    compared = durable(mention.join(frequent, "entity", "left_semi").select("doc_id").distinct())
+    copies = near_copies(docs.join(sent_if_small(compared), "doc_id", "left_semi"))
     seen = durable(
-        mention.select(
-            "entity",
-            F.array_sort(F.array_distinct(F.concat("left", "right"))).alias("terms"),
-            F.xxhash64(F.slice("left", 1, BESIDE)).alias("left"),
-            F.xxhash64(F.slice("right", 1, BESIDE)).alias("right"),
-        ).distinct()
+        mention.join(copies, "doc_id", "left").select(
+            "entity", F.coalesce("text_id", "doc_id").alias("text_id"), "terms"
+        )
     )
-    different = F.least(F.count_distinct("left"), F.count_distinct("right"))
-    pairs = (
-        seen.withColumn("term", F.explode("terms"))
+    texts = seen.select("entity", "text_id").distinct()
+    together = (
+        seen.select("entity", "text_id", F.explode("terms").alias("term"))
+        .distinct()
         .groupBy("entity", "term")
-        .agg(different.alias("together"))
-        .where(F.col("together") >= support)
+        .agg(F.count("*").alias("together"))
     )
-    near_any = seen.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("near"))
+    near_any = together.groupBy("term").agg(F.sum("together").alias("near"))
     pairs = durable(
-        pairs.join(seen.groupBy("entity").agg(different.alias("seen")), "entity")
+        together.where(F.col("together") >= support)
+        .join(texts.groupBy("entity").agg(F.count("*").alias("seen")), "entity")
         .join(near_any, "term")
-        .withColumn("among_entities", disclosure(seen.count(), F.col("near")))
+        .withColumn("among_entities", disclosure(texts.count(), F.col("near")))
         .where(F.col("among_entities") >= threshold)
     )
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
