@@ -10,7 +10,9 @@ A null or empty text matches nothing. Rows that share a doc_id stay apart.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +87,31 @@ NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE US
 THIS SOFTWARE.""",
 }
 
+BSD_TERMS = [
+    """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met:""",
+    """1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer.""",
+    """2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution.""",
+    """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.""",
+    """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+]
+FULL_TEXTS["BSD-2-Clause"] = "\n\n".join([*BSD_TERMS[:3], BSD_TERMS[4]])
+FULL_TEXTS["BSD-3-Clause"] = "\n\n".join(BSD_TERMS)
+
+#: Licences whose full texts are files in the folder license_texts.
+LONG = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+
 
 def canonical(text: Column) -> Column:
     """Lower case, words only, one line per line; without copyright lines."""
@@ -106,10 +133,26 @@ def one_line(text: Column) -> Column:
     return F.regexp_replace(text, r"[ \n]+", " ")
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """(license, text) for whole texts in the forms in which they are handed on:
+    short ones with or without a title and numbers, long ones with or without
+    the advice that follows their terms."""
+    rows = []
+    for name, text in FULL_TEXTS.items():
+        titles = ["", *(f"{the}{title}\n" for title in NAMES[name] for the in ("", "The "))]
+        forms = {text, re.sub(r"(?m)^[0-9]\. ", "* ", text)}
+        rows.extend((name, title + form) for title in titles for form in forms)
+    for name in LONG:
+        text = (files("ratewatch.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        rows.extend((name, form) for form in {text, terms, terms + end})
+    return rows
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(license, text) for the notices and full texts above."""
     rows = [(k, n.format(name)) for k, names in NAMES.items() for name in names for n in NOTICES]
-    return spark.createDataFrame([*rows, *FULL_TEXTS.items()], "license string, text string")
+    return spark.createDataFrame([*rows, *full_texts()], "license string, text string")
 
 
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
