@@ -32,9 +32,10 @@ BREAKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol "
     "option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements whose content is not text to read.
+#: Elements whose content is not text to read. <head> isn't among them: all it may
+#: hold is silent anyway, and whatever else comes ends it, with or without </head>.
 SILENT = frozenset(
-    "button canvas datalist head iframe input noscript object script select style svg template "
+    "button canvas datalist iframe input noscript object script select style svg template "
     "textarea title video audio".split()
 )
 #: Elements without an end tag.
@@ -80,7 +81,7 @@ class Blocks(HTMLParser):
         if self.silent:
             self.silent_depth += tag == self.silent
             return
-        if tag == "body":  # an unclosed <head> ends here
+        if tag == "body":  # whatever stood open before it ends here
             self.open.clear()
         if tag in SILENT:
             if tag not in VOID:

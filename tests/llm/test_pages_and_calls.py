@@ -25,6 +25,12 @@ def test_page_without_containers():
     assert main_text(page) == f"{ARTICLE.strip()} {ARTICLE.strip()}"
 
 
+def test_head_without_end_tag():
+    head = "<head><title>T</title><meta charset=utf-8><noscript><img src=a>no</noscript><style>p{}</style>"
+    for start in ("<body>", "", "</head>", "</head><body>"):
+        assert main_text(f"<html>{head}{start}<p>{ARTICLE}</p><p>{ARTICLE}</p>") == f"{ARTICLE * 2}".strip()
+
+
 def test_null_and_broken_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<p>" + "<b>" * 2000 + ARTICLE, "x"), (4, "<!-- open", None)]
     out = extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
