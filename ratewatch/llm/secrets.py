@@ -34,9 +34,14 @@ WIDTH = 20
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
 
 #: Bits per character that a window must exceed, by class of characters: the
-#: first pattern that fits the whole string decides. Others are never reported.
+#: first pattern that fits the whole string decides. With letters of one case, words
+#: joined by signs, as in paths, look as random as keys: such a string needs an
+#: unbroken stretch of WIDTH letters and digits. Fewer than one in a hundred random
+#: strings of that length stay below the limit. Others are never reported.
 CLASSES = {
     r"^[0-9A-F]*[A-F][0-9A-F]*$": 3.0,
+    rf"^[A-Z0-9+/_=-]*(?![0-9]{{{WIDTH}}})[A-Z0-9]{{{WIDTH}}}[A-Z0-9+/_=-]*$": 3.2,
+    rf"^[a-z0-9+/_=-]*(?![0-9]{{{WIDTH}}})[a-z0-9]{{{WIDTH}}}[a-z0-9+/_=-]*$": 3.2,
     r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]+$": 3.6,
     r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$": 3.8,
 }
