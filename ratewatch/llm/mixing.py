@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewatch.sources.storage import durable
+from ratewatch.sources.storage import durable, materialize
 
 #: Weights at evenly spaced moments of training, straight lines between them.
 #: Sources take these in turn: one that starts strong (5 on average), one
@@ -98,10 +98,14 @@ def mixture(
 
 
 def schedule_documents(
-    docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES, most: int = 3
+    docs: DataFrame,
+    schedules: Sequence[Sequence[float]] = SCHEDULES,
+    most: int = 3,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per document: its size in words, its source's size and target,
-    the words taken from it, and the moments in training of its copies.
+    the words taken from it, the moments in training of its copies, and the
+    columns `keep`.
 
     The documents of a source form a stream in the order of a hash, repeated up
     to `most` times; the part up to the target is taken, and a document on the
@@ -109,13 +113,17 @@ def schedule_documents(
     that sees a whole source: the hash deals each source into 4096 buckets, which
     are summed first and then added up separately.
     """
+    place = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit("order"), "text")).otherwise(
+        F.xxhash64(F.lit("order"), "doc_id")
+    )
     sized = durable(
         docs.select(
             "doc_id",
+            *keep,
             F.col("source").isNull().alias("no_source"),
             F.coalesce("source", F.lit("")).alias("source"),
             n_words(F.col("text")).alias("size"),
-            F.xxhash64(F.lit("order"), "doc_id").alias("place"),
+            place.alias("place"),
         ).withColumn("bucket", F.shiftright("place", 64 - BUCKETS_LOG2))
     )
     source = ["no_source", "source"]
@@ -123,7 +131,7 @@ def schedule_documents(
     before = Window.partitionBy(*source).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.withColumn("offset", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)))
     targets = mixture(sized.groupBy(*source).agg(F.sum("size").alias("source_size")), schedules, most)
-    within = Window.partitionBy(*source, "bucket").orderBy("place", "doc_id")
+    within = Window.partitionBy(*source, "bucket").orderBy("place", "doc_id", *keep)
     middle = (
         F.col("offset")
         + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0))
@@ -148,6 +156,7 @@ def schedule_documents(
             "target",
             (F.col("size") * F.size("moments")).alias("taken"),
             "moments",
+            *keep,
         )
     )
 
@@ -162,6 +171,9 @@ def by_schedule(demand: Column, schedules: Sequence[Sequence[float]]) -> Column:
 def training_order(docs: DataFrame, schedules: Sequence[Sequence[float]] = SCHEDULES) -> DataFrame:
     """The documents as training reads them: a row for each copy taken, with its
     `moment`, sorted by it across the files of the result."""
-    plan = schedule_documents(docs, schedules).where(F.size("moments") > 0)
-    copies = plan.select("doc_id", F.explode("moments").alias("moment"))
-    return docs.drop("moment").join(copies, "doc_id").orderBy("moment", "doc_id")
+    # Written with the documents, the number of a row tells apart those that share
+    # a doc_id or have none.
+    numbered = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    plan = schedule_documents(numbered, schedules, keep=["__row"]).where(F.size("moments") > 0)
+    copies = plan.select("__row", F.explode("moments").alias("moment"))
+    return numbered.drop("moment").join(copies, "__row").drop("__row").orderBy("moment", "doc_id")
