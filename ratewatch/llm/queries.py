@@ -5,10 +5,14 @@ operator's module."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewatch.llm.bpe import decode_tokens, encode_texts
 from ratewatch.llm.decontamination import contamination
+from ratewatch.llm.filter_audit import filter_interactions
 from ratewatch.llm.html_text import extract_text
 from ratewatch.llm.licenses import find_licenses, known_licenses
 from ratewatch.llm.lines import LineIndex
@@ -117,3 +121,23 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence that every document is, or states in a line."""
     return find_licenses(table(spark, folder, "documents"), known_licenses(spark))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of them."""
+    return filter_interactions(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """How many tokens every document has, and checksums of them and of the text
+    they decode to. The tokenizer is by default word_bpe_49k.json in the folder that
+    the environment variable TOKENIZER_DIR names."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    coded = decode_tokens(encode_texts(docs, tokenizer).drop("text"), tokenizer)
+    return coded.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
