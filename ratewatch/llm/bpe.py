@@ -1,11 +1,11 @@
 """Byte-pair encoding of whole corpora, and the way back.
 
 Text is encoded with a public tokenizer file, exactly as its own library does it,
-but not text by text. Words repeat, so each partition encodes a word once. And its
-new words are merged together: an index maps every pair of neighbouring symbols to
-all its positions in them. Pairs are then taken by rank, lowest first; all
-positions of one are merged at once, and only the lists of the pairs beside them
-change. No word is ever searched for its next pair.
+but not text by text. Words repeat, so a partition encodes a word once. And its new
+words are merged together: an index maps every pair of neighbouring symbols to all
+its positions in them. Pairs are then taken by rank, lowest first; all positions of
+one are merged at once, and only the lists of the pairs beside them change. No word
+is ever searched for its next pair.
 
 The tokenizer's library cleans and splits a new word; white space never joins two.
 A special token's own text stands for that token.
@@ -17,147 +17,194 @@ new one, which are replaced. An empty table gives no rows.
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 #: A partition forgets its words when it knows this many, which bounds its memory.
-WORDS_KEPT = 500_000
-#: New words are merged together for about this many characters of text.
-TEXT_AT_ONCE = 4_000_000
+WORDS_KEPT = 300_000
+#: About this many bytes of text are encoded together.
+TEXT_AT_ONCE = 8_000_000
 
-SPACES = re.compile("[ \t\n\r]+")
+#: Between two pieces, and where a symbol was merged into the one before it.
+BORDER, GONE = -1, -2
 
 
 class PairMerger:
     """Merges symbols by the ranked pairs of a tokenizer file."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
-        self.ranks = {}
-        self.merged = []
-        made = {}
-        for rank, (left, right) in enumerate(merges):
-            self.ranks[vocabulary[left], vocabulary[right]] = rank
-            self.merged.append(vocabulary[left + right])
-            made[left + right] = rank
+        made = {left + right: rank for rank, (left, right) in enumerate(merges)}
         if any(made.get(part, -1) > rank for rank, pair in enumerate(merges) for part in pair):
             raise ValueError("a pair is merged before one of its parts is made")
-
-    def merge(self, words: Iterable[list[int]]) -> Iterator[list[int]]:
-        """The words after all merges. Ranks only rise, since a merge makes no pair
-        of a lower rank than its own."""
-        symbols: list[int | None] = [None]  # between words, so that no pair spans two
-        for word in words:
-            symbols += word
-            symbols.append(None)
-        before = list(range(-1, len(symbols) - 1))
-        after = list(range(1, len(symbols) + 1))
-        rank_of = self.ranks.get
-        places: dict[int, list[int]] = defaultdict(list)
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            if (rank := rank_of(pair)) is not None:
-                places[rank].append(at)
-        active = list(places)
-        heapq.heapify(active)
-        while active:
-            rank = heapq.heappop(active)
-            merged = self.merged[rank]
-            for left in sorted(places.pop(rank)):
-                right = after[left]
-                # An earlier merge may have taken either symbol.
-                if rank_of((symbols[left], symbols[right])) != rank:
-                    continue
-                beyond = after[right]
-                symbols[left], symbols[right] = merged, None
-                after[left], before[beyond] = beyond, left
-                outer = before[left]
-                for start, pair in ((outer, (symbols[outer], merged)), (left, (merged, symbols[beyond]))):
-                    if (new := rank_of(pair)) is not None:
-                        if new not in places:
-                            heapq.heappush(active, new)
-                        places[new].append(start)
-        word, at = [], 1
-        while at < len(symbols):
-            if symbols[at] is None:
-                yield word
-                word = []
-            else:
-                word.append(symbols[at])
-            at = after[at]
+        self.base = max(vocabulary.values(), default=0) + 1
+        self.left = np.array([vocabulary[left] for left, _ in merges], np.int64)
+        self.right = np.array([vocabulary[right] for _, right in merges], np.int64)
+        self.merged = [vocabulary[left + right] for left, right in merges]
+        codes = self.left * self.base + self.right
+        self.by_code = np.argsort(codes)
+        self.codes = codes[self.by_code]
+
+    def note(self, places: dict[int, list], symbols: np.ndarray, at: np.ndarray, after: np.ndarray) -> None:
+        """Put each position whose symbol forms a pair with the one after it, and
+        the pair has a rank, into the list of that rank."""
+        left, right = symbols[at].astype(np.int64), symbols[after]
+        codes = left * self.base + right
+        found = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        known = np.flatnonzero((self.codes[found] == codes) & (left >= 0) & (right >= 0))
+        if len(known):
+            ranks = self.by_code[found[known]]
+            order = np.argsort(ranks, kind="stable")
+            ranks, at = ranks[order], at[known[order]]
+            starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+            for rank, start, end in zip(ranks[starts[:-1]].tolist(), starts, starts[1:]):
+                places[rank].append(at[start:end])
+
+    def merge(self, symbols: np.ndarray) -> np.ndarray:
+        """The symbols after all merges. They begin and end with a BORDER, and have
+        one between pieces. A merge makes no pair of a lower rank than its own, so
+        each rank is taken once."""
+        symbols = symbols.astype(np.int32)
+        after = np.arange(1, len(symbols) + 1, dtype=np.int32)
+        before = np.arange(-1, len(symbols) - 1, dtype=np.int32)
+        places: dict[int, list] = defaultdict(list)
+        if len(self.codes) and len(symbols) > 1:
+            self.note(places, symbols, np.arange(len(symbols) - 1, dtype=np.int32), after[:-1])
+        for rank in range(len(self.merged)) if places else ():
+            if rank not in places:
+                continue
+            lists = places.pop(rank)
+            at = np.concatenate(lists) if len(lists) > 1 else lists[0]
+            left, right = self.left[rank], self.right[rank]
+            # An earlier merge may have taken either symbol.
+            at = at[(symbols[at] == left) & (symbols[after[at]] == right)]
+            if left == right and len(at) > 1:  # in a run of one symbol, every second pair
+                at = np.sort(at)
+                new_run = np.concatenate([[True], after[at[:-1]] != at[1:]])
+                place = np.arange(len(at))
+                at = at[(place - np.maximum.accumulate(np.where(new_run, place, 0))) % 2 == 0]
+            if not len(at):
+                continue
+            taken = after[at]
+            beyond = after[taken]
+            symbols[at], symbols[taken] = self.merged[rank], GONE
+            after[at], before[beyond] = beyond, at
+            changed = np.unique(np.concatenate([before[at], at]))
+            self.note(places, symbols, changed, after[changed])
+        return symbols[symbols != GONE]
 
 
 class WordEncoder:
-    """Turns the words of a text into tokens and remembers them."""
+    """Turns the words of a text into tokens and remembers them: `tokens` holds
+    those of all known words, one after another, `ends` where each word's end."""
 
     def __init__(self, definition: str):
-        model = json.loads(definition)["model"]
-        if model["type"] != "BPE" or model.get("unk_token") or model.get("continuing_subword_prefix"):
-            raise ValueError("needs a BPE tokenizer whose symbols cover every byte")
+        parts = json.loads(definition)
+        model = parts["model"]
+        if model["type"] != "BPE" or "ByteLevel" not in json.dumps(parts["pre_tokenizer"]):
+            raise ValueError("needs a byte-level BPE tokenizer")
         pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        self.library = Tokenizer.from_str(definition)
-        self.vocabulary = model["vocab"]
-        self.merger = PairMerger(self.vocabulary, pairs)
-        self.end = model.get("end_of_word_suffix") or ""
-        self.special = {t.content: k for k, t in self.library.get_added_tokens_decoder().items()}
-        names = sorted(map(re.escape, self.special), key=len, reverse=True)
-        self.split = re.compile(f"({'|'.join(names)})").split if names else lambda word: [word]
-        self.known: dict[str, list[int]] = {}
-
-    def pieces(self, word: str) -> Iterator[list[int]]:
-        """The symbols of each part of a word that is merged by itself; a special
-        token is a part of its own."""
-        for part in self.split(word):
+        special = {token["content"]: token["id"] for token in parts["added_tokens"]}
+        names = {k: name for name, k in (model["vocab"] | special).items()}
+        self.names = pa.array([names.get(k) for k in range(max(names, default=0) + 1)], pa.string())
+        # All that the library has to do is to clean and split words, and to join names.
+        self.library = Tokenizer.from_str(
+            json.dumps(parts | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
+        )
+        self.merger = PairMerger(model["vocab"], pairs)
+        end = model.get("end_of_word_suffix") or ""
+        letters = {ord(name): token for name, token in model["vocab"].items() if len(name) == 1}
+        # Special tokens are written as letters beyond those of the vocabulary.
+        self.special = {name: chr(max(letters) + 1 + k) for k, name in enumerate(special)}
+        self.inner = np.full(max(letters) + 1 + len(special), GONE, np.int32)
+        self.final = self.inner.copy()
+        for letter, token in letters.items():
+            self.inner[letter] = token
+            self.final[letter] = model["vocab"].get(chr(letter) + end, GONE)
+        for name, letter in self.special.items():
+            self.final[ord(letter)] = special[name]
+        longest_first = sorted(map(re.escape, special), key=len, reverse=True)
+        self.marks = re.compile(f"({'|'.join(longest_first or ['$^'])})")
+        self.index = None
+
+    def forget(self) -> None:
+        self.index = defaultdict()
+        self.index.default_factory = self.index.__len__  # a new word gets the next number
+        self.tokens, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def pieces(self, word: str) -> Iterator[str]:
+        """The parts of a word that are merged by themselves."""
+        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
+        for part in self.marks.split(word):
             if part in self.special:
-                yield [self.special[part]]
+                yield self.special[part]
             elif part:
-                clean = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
-                for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(clean):
-                    yield [self.vocabulary[s] for s in (*piece[:-1], piece[-1] + self.end)]
-
-    def learn(self, words: Iterable[str]) -> None:
-        new = list(words)
-        parts = [list(self.pieces(word)) for word in new]
-        merged = self.merger.merge(piece for pieces in parts for piece in pieces)
-        for word, pieces in zip(new, parts):
-            self.known[word] = [token for _ in pieces for token in next(merged)]
-
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        split = [SPACES.split(text) for text in texts]  # also gives empty words, without tokens
-        self.learn({word for words in split for word in words if word not in self.known})
-        for words in split:
-            yield list(chain.from_iterable(map(self.known.__getitem__, words)))
-
-    def decode(self, tokens: list[int]) -> str:
-        names = [name for t in tokens if (name := self.library.id_to_token(t)) is not None]
-        return self.library.decoder.decode(names) if self.library.decoder else " ".join(names)
-
-
-@cache
-def word_encoder(definition: str) -> WordEncoder:
-    """One for each tokenizer in a Python process, which keeps its words for later tasks."""
-    return WordEncoder(definition)
+                clean = normalizer.normalize_str(part) if normalizer else part
+                yield from (piece for piece, _ in splitter.pre_tokenize_str(clean))
+
+    def learn(self) -> None:
+        """Find the tokens of the words that are in the index only."""
+        index: dict[str, int] = defaultdict()
+        index.default_factory = index.__len__
+        used, ends = [], [0]
+        for word in islice(self.index, len(self.ends) - 1, None):
+            used += [index[piece] for piece in self.pieces(word)]
+            ends.append(len(used))
+        letters = np.frombuffer("\n".join(["", *index, ""]).encode("utf-32-le"), np.uint32)
+        border = letters == ord("\n")
+        symbols = np.where(np.append(border[1:], True), self.final[letters], self.inner[letters])
+        symbols[border] = BORDER
+        merged = self.merger.merge(symbols)
+        borders = np.flatnonzero(merged == BORDER)
+        piece_ends = borders - np.arange(len(borders))
+        tokens, offsets = joined(merged[merged != BORDER], piece_ends, np.array(used, np.int64))
+        self.ends = np.append(self.ends, self.ends[-1] + offsets[ends[1:]])
+        self.tokens = np.append(self.tokens, tokens)
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        if self.index is None or len(self.index) > WORDS_KEPT:
+            self.forget()
+        used, ends = [], [0]
+        for text in texts:
+            for space in "\t\n\r":
+                text = text.replace(space, " ")
+            used += map(self.index.__getitem__, text.split(" "))
+            ends.append(len(used))
+        self.learn()
+        tokens, offsets = joined(self.tokens, self.ends, np.array(used, np.int64))
+        return pa.ListArray.from_arrays(pa.array(offsets[ends], pa.int32()), pa.array(tokens))
+
+    def decode(self, tokens: pa.ListArray) -> pa.Array:
+        names = pa.ListArray.from_arrays(tokens.offsets, self.names.take(tokens.values))
+        if self.library.decoder:
+            return pa.array([self.library.decoder.decode(some) for some in names.to_pylist()], pa.string())
+        return pc.binary_join(names, " ")
+
+
+def joined(values: np.ndarray, ends: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given runs of values, one after another, and where each begins. Run k
+    lies between ends[k] and ends[k + 1]."""
+    lengths = ends[runs + 1] - ends[runs]
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    return values[np.arange(offsets[-1]) + np.repeat(ends[runs] - offsets[:-1], lengths)], offsets
 
 
 def with_values(
-    table: DataFrame, source: str, name: str, kind: str, values: Callable[[list], Iterable]
+    table: DataFrame, source: Column, name: str, kind: str, values: Callable[[pa.Array], pa.Array]
 ) -> DataFrame:
-    """The table with a column `name` of what `values` makes of the column `source`,
-    a text or a list, for some rows at a time."""
+    """The table with a column `name` of what `values` makes of `source`, texts or
+    lists, for some rows at a time."""
     kept = [c for c in table.columns if c != name]
     schema = T.StructType([*table.select(*kept).schema.fields, *T.StructType.fromDDL(f"{name} {kind}")])
 
@@ -165,27 +212,32 @@ def with_values(
         for batch in batches:
             column = batch.column(len(kept))
             length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
-            part = np.cumsum(pc.fill_null(length(column), 0).to_numpy()) // TEXT_AT_ONCE
+            part = np.cumsum(length(column).to_numpy()) // TEXT_AT_ONCE
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
             for start, end in zip(cuts, cuts[1:]):
                 some = batch.slice(start, end - start)
-                found = pa.array(list(values(some.column(len(kept)).to_pylist())), arrow_type)
+                found = values(some.column(len(kept)))
                 yield pa.RecordBatch.from_arrays([*some.columns[: len(kept)], found], schema.names)
 
-    arrow_type = {"string": pa.string(), "array<int>": pa.list_(pa.int32())}[kind]
-    return table.select(*kept, F.col(source).alias("__source")).mapInArrow(rows, schema)
+    return table.select(*kept, source.alias("__source")).mapInArrow(rows, schema)
+
+
+def sent_encoder(table: DataFrame, tokenizer: str):
+    """The encoder for a tokenizer file that the driver can read. Each Python worker
+    keeps its copy, and with it the words, from task to task."""
+    return table.sparkSession.sparkContext.broadcast(WordEncoder(Path(tokenizer).read_text("utf-8")))
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """The documents with the `tokens` of their text, by a tokenizer file that the
-    driver can read. Tokens that mark the ends of a text are not added."""
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
-    encode = lambda texts: word_encoder(definition.value).encode([text or "" for text in texts])
-    return with_values(docs, "text", "tokens", "array<int>", encode)
+    """The documents with the `tokens` of their text. Tokens that mark the ends of a
+    text are not added."""
+    encoder = sent_encoder(docs, tokenizer)
+    encode = lambda texts: encoder.value.encode(texts.to_pylist())
+    return with_values(docs, F.coalesce("text", F.lit("")), "tokens", "array<int>", encode)
 
 
 def decode_tokens(table: DataFrame, tokenizer: str) -> DataFrame:
     """The table with the `decoded` text of its `tokens`, special tokens included."""
-    definition = table.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
-    decode = lambda rows: (word_encoder(definition.value).decode(tokens or []) for tokens in rows)
-    return with_values(table, "tokens", "decoded", "string", decode)
+    encoder = sent_encoder(table, tokenizer)
+    decode = lambda tokens: encoder.value.decode(tokens)
+    return with_values(table, F.coalesce("tokens", F.array().cast("array<int>")), "decoded", "string", decode)

@@ -36,7 +36,7 @@ def test_same_tokens_as_the_library(spark, monkeypatch, at_once, kept):
     all_texts = [text or "" for text in texts()]
     for start in range(0, len(all_texts), 50):
         some = all_texts[start : start + 50]
-        assert list(encoder.encode(some)) == [library.encode(t, add_special_tokens=False).ids for t in some]
+        assert encoder.encode(some).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in some]
 
 
 def test_checksums_of_whole_texts(spark, scratch):
