@@ -200,13 +200,18 @@ def joined(values: np.ndarray, ends: np.ndarray, runs: np.ndarray) -> tuple[np.n
     return values[np.arange(offsets[-1]) + np.repeat(ends[runs] - offsets[:-1], lengths)], offsets
 
 
-def with_values(
-    table: DataFrame, source: Column, name: str, kind: str, values: Callable[[pa.Array], pa.Array]
-) -> DataFrame:
-    """The table with a column `name` of what `values` makes of `source`, texts or
-    lists, for some rows at a time."""
-    kept = [c for c in table.columns if c != name]
-    schema = T.StructType([*table.select(*kept).schema.fields, *T.StructType.fromDDL(f"{name} {kind}")])
+#: A new column: its name, its type, and what computes it from the one before.
+Step = tuple[str, str, Callable[[pa.Array], pa.Array]]
+
+
+def in_place(table: DataFrame, old: str, empty: Column, steps: list[Step]) -> DataFrame:
+    """The table with new columns in the place of the column `old`, texts or lists,
+    null counting as `empty`. The first is computed from it, for some rows at a time,
+    and all in one pass through Python, which holds long texts once."""
+    new = [name for name, *_ in steps]
+    kept = [c for c in table.columns if c not in (old, *new)]
+    added = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind, _ in steps))
+    schema = T.StructType([*table.select(*kept).schema.fields, *added])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,10 +221,12 @@ def with_values(
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
             for start, end in zip(cuts, cuts[1:]):
                 some = batch.slice(start, end - start)
-                found = values(some.column(len(kept)))
-                yield pa.RecordBatch.from_arrays([*some.columns[: len(kept)], found], schema.names)
+                found = [some.column(len(kept))]
+                for *_, compute in steps:
+                    found.append(compute(found[-1]))
+                yield pa.RecordBatch.from_arrays([*some.columns[: len(kept)], *found[1:]], schema.names)
 
-    return table.select(*kept, source.alias("__source")).mapInArrow(rows, schema)
+    return table.select(*kept, F.coalesce(old, empty).alias("__old")).mapInArrow(rows, schema)
 
 
 def sent_encoder(table: DataFrame, tokenizer: str):
@@ -228,16 +235,20 @@ def sent_encoder(table: DataFrame, tokenizer: str):
     return table.sparkSession.sparkContext.broadcast(WordEncoder(Path(tokenizer).read_text("utf-8")))
 
 
-def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """The documents with the `tokens` of their text. Tokens that mark the ends of a
-    text are not added."""
+def encode_texts(docs: DataFrame, tokenizer: str, round_trip: bool = False) -> DataFrame:
+    """The documents with `tokens` in the place of `text`, and for a round trip also
+    with the text that these are `decoded` to. Tokens that mark the ends of a text are
+    not added."""
     encoder = sent_encoder(docs, tokenizer)
     encode = lambda texts: encoder.value.encode(texts.to_pylist())
-    return with_values(docs, F.coalesce("text", F.lit("")), "tokens", "array<int>", encode)
+    decode = lambda tokens: encoder.value.decode(tokens)
+    steps = [("tokens", "array<int>", encode), ("decoded", "string", decode)]
+    return in_place(docs, "text", F.lit(""), steps if round_trip else steps[:1])
 
 
 def decode_tokens(table: DataFrame, tokenizer: str) -> DataFrame:
-    """The table with the `decoded` text of its `tokens`, special tokens included."""
+    """The table with `decoded` text in the place of `tokens`, special tokens included."""
     encoder = sent_encoder(table, tokenizer)
     decode = lambda tokens: encoder.value.decode(tokens)
-    return with_values(table, F.coalesce("tokens", F.array().cast("array<int>")), "decoded", "string", decode)
+    none = F.array().cast("array<int>")
+    return in_place(table, "tokens", none, [("decoded", "string", decode)])

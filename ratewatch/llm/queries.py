@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewatch.llm.bpe import decode_tokens, encode_texts
+from ratewatch.llm.bpe import encode_texts
 from ratewatch.llm.decontamination import contamination
 from ratewatch.llm.filter_audit import filter_interactions
 from ratewatch.llm.html_text import extract_text
@@ -134,8 +134,7 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
     the environment variable TOKENIZER_DIR names."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    coded = decode_tokens(encode_texts(docs, tokenizer).drop("text"), tokenizer)
-    return coded.select(
+    return encode_texts(docs, tokenizer, round_trip=True).select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),

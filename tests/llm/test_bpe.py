@@ -55,11 +55,10 @@ def test_checksums_of_whole_texts(spark, scratch):
 def test_columns_and_empty_tables(spark):
     two = Tokenizer.from_file(path("word_bpe_49k.json")).encode("two words", add_special_tokens=False).ids
     docs = spark.createDataFrame([(1, "Two words", "old", "old", "s")], SCHEMA)
-    coded = bpe.decode_tokens(bpe.encode_texts(docs, path("word_bpe_49k.json")), path("word_bpe_49k.json"))
-    assert coded.first().asDict() == {
-        **{"doc_id": 1, "text": "Two words", "source": "s"},
-        **{"tokens": two, "decoded": "two</w> words</w>"},
-    }
+    coded = bpe.encode_texts(docs, path("word_bpe_49k.json"))
+    assert coded.first().asDict() == {"doc_id": 1, "tokens": two, "decoded": "old", "source": "s"}
+    back = bpe.decode_tokens(coded, path("word_bpe_49k.json"))
+    assert back.first().asDict() == {"doc_id": 1, "decoded": "two</w> words</w>", "source": "s"}
     assert bpe.encode_texts(docs.where("false"), path("word_bpe_49k.json")).count() == 0
 
 
