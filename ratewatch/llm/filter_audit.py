@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewatch.llm.quality import UPPER
+from ratewatch.sources.storage import durable
 
 #: In the order of the bits of a mask.
 FILTERS = "ABCDE"
@@ -81,7 +82,7 @@ def mask_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.max((F.col("toxic") == 1).cast("int")).alias("toxic"),
     )
     kind = ["part", "mask", "good", "toxic"]
-    alike = (
+    alike = durable(
         judged(docs)
         .join(marks, "doc_id", "left")
         .groupBy("doc_id", "digest", *kind)

@@ -73,30 +73,18 @@ def beginnings(head: list[tuple[bytes, int]], own: Iterator[tuple[bytes, int]])
 BEGINNINGS = "conv_id long, depth long, prefix binary, before binary, turn binary, n_chars long, ends boolean"
 
 
-def all_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def all_beginnings(rows: Iterator[tuple]) -> Iterator[tuple]:
     """The beginnings of conversations whose rows follow one another: first the
     head, with the number of own turns it replaces, then the own turns."""
-
-    def rows():
-        for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns))
-
-    def found():
-        for conv_id, turns in groupby(rows(), itemgetter(0)):
-            _, skip, head, _, _ = next(turns)
-            own = ((digest, n) for k, (*_, digest, n) in enumerate(turns) if k >= skip)
-            last = None
-            for row in beginnings([(t["digest"], t["n_chars"]) for t in head], own):
-                if last:
-                    yield (conv_id, *last, False)
-                last = row
-            yield (conv_id, *last, True)
-
-    types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.bool_()]
-    names = [field.split()[0] for field in BEGINNINGS.split(", ")]
-    for part in in_parts(found(), ROWS_AT_ONCE):
-        columns = [pa.array(c, t) for c, t in zip(zip(*part), types)]
-        yield pa.RecordBatch.from_arrays(columns, names)
+    for conv_id, turns in groupby(rows, itemgetter(0)):
+        _, skip, head, _, _ = next(turns)
+        own = ((digest, n_chars) for k, (*_, digest, n_chars) in enumerate(turns) if k >= skip)
+        last = None
+        for row in beginnings([(t["digest"], t["n_chars"]) for t in head], own):
+            if last:
+                yield conv_id, *last, False
+            last = row
+        yield conv_id, *last, True
 
 
 def in_parts(rows: Iterator[tuple], size: int) -> Iterator[list[tuple]]:
@@ -145,33 +133,48 @@ def member_beginnings(conversations: DataFrame, branches: DataFrame) -> DataFram
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.col("head").isNull(), *order)
         .select("conv_id", "skip", "head", digest, n_chars)
-        .mapInArrow(all_beginnings, BEGINNINGS)
+        .mapInArrow(lambda batches: streamed(batches, BEGINNINGS, all_beginnings), BEGINNINGS)
     )
 
 
+def streamed(batches: Iterator[pa.RecordBatch], schema: str, found) -> Iterator[pa.RecordBatch]:
+    """Batches of the rows that `found` makes of all rows."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string(), "boolean": pa.bool_()}
+    names, types = zip(*(field.split() for field in schema.split(", ")))
+    for part in in_parts(found(rows), ROWS_AT_ONCE):
+        columns = [pa.array(column, kinds[kind]) for column, kind in zip(zip(*part), types)]
+        yield pa.RecordBatch.from_arrays(columns, names)
+
+
 def joined_ids(members: DataFrame) -> DataFrame:
-    """(depth, prefix, ends_sha256): the SHA-256 of each node's conv_ids in
-    ascending order, joined by commas. The ids pass through as a stream."""
-
-    def digests(batches):
-        def rows():
-            for batch in batches:
-                yield from zip(*(column.to_pylist() for column in batch.columns))
-
-        def found():
-            for (depth, prefix), ids in groupby(rows(), itemgetter(0, 1)):
-                digest = sha256(str(next(ids)[2]).encode())
-                for part in in_parts(ids, ROWS_AT_ONCE):
-                    digest.update("".join(f",{conv_id}" for *_, conv_id in part).encode())
-                yield depth, prefix, digest.hexdigest()
-
-        for part in in_parts(found(), ROWS_AT_ONCE):
-            columns = [pa.array(c, t) for c, t in zip(zip(*part), (pa.int64(), pa.binary(), pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["depth", "prefix", "ends_sha256"])
-
-    ordered = members.select("depth", "prefix", "conv_id").repartition("depth", "prefix")
-    return ordered.sortWithinPartitions("depth", "prefix", "conv_id").mapInArrow(
-        digests, "depth long, prefix binary, ends_sha256 string"
+    """(depth, prefix, ends_sha256): the SHA-256 of each node's conv_ids in ascending
+    order, joined by commas. Sorting the ids and joining them is spread over tasks
+    even within a node; only their text then passes through one task, as a stream."""
+    node = itemgetter(0, 1)
+
+    def texts(rows):
+        for key, ids in groupby(rows, node):
+            for part in in_parts(ids, ROWS_AT_ONCE):
+                yield *key, part[0][2], ",".join(str(conv_id) for *_, conv_id in part)
+
+    def digests(rows):
+        for key, parts in groupby(rows, node):
+            digest = sha256(next(parts)[3].encode())
+            for *_, text in parts:
+                digest.update(b"," + text.encode())
+            yield *key, digest.hexdigest()
+
+    parts = "depth long, prefix binary, first long, ids string"
+    result = "depth long, prefix binary, ends_sha256 string"
+    return (
+        members.select("depth", "prefix", "conv_id")
+        .repartitionByRange("depth", "prefix", "conv_id")
+        .sortWithinPartitions("depth", "prefix", "conv_id")
+        .mapInArrow(lambda batches: streamed(batches, parts, texts), parts)
+        .repartition("depth", "prefix")
+        .sortWithinPartitions("depth", "prefix", "first")
+        .mapInArrow(lambda batches: streamed(batches, result, digests), result)
     )
 
 
