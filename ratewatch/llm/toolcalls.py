@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewatch.functions.columns import with_end_mark
 from ratewatch.sources.storage import durable
 
 ID = ["conv_id", "call_id"]
@@ -23,10 +24,12 @@ NEEDED = r'\{\s*"\$result"\s*:\s*"([^"\\]+)"\s*\}'
 
 
 def parsed(json: Column) -> Column:
-    """The one JSON value that a string holds, or null. In brackets, text after
-    the value is an error or a second element."""
-    several = F.try_parse_json(F.concat(F.lit("["), json, F.lit("]")))
-    alone = F.try_variant_get(several, "$[1]", "variant").isNull()
+    """The one JSON value that a string holds, or null."""
+    text, checksum = with_end_mark(json)
+    several = F.try_parse_json(text)
+    alone = (F.try_variant_get(several, "$[1].checksum", "bigint") == checksum) & (
+        F.try_variant_get(several, "$[2]", "variant").isNull()
+    )
     return F.when(alone, F.try_variant_get(several, "$[0]", "variant"))
 
 

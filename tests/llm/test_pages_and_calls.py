@@ -51,6 +51,7 @@ def test_calls_are_linked_ordered_and_checked(spark):
         (1, 5, "y", "add", '{"b": {"$result": "x"}}'),
         (1, 6, "bad", "add", '{"b": "2", "c": 1}'),
         (1, 7, "junk", "add", '{"b": 2} junk'),
+        (1, 10, "tail", "add", '{"b": 2}] junk'),
         (2, 1, "early", "other", "{}"),
         (None, 1, "early", "add", None),
     ]
@@ -67,6 +68,7 @@ def test_calls_are_linked_ordered_and_checked(spark):
         ("early", "result", 0, True, []),
         ("bad", "call", 0, False, ["b is not integer", "c is unknown"]),
         ("junk", "call", 0, False, ["not an object"]),
+        ("tail", "call", 0, False, ["not an object"]),
         ("late", "call", 1, False, []),
         ("x", "call", None, False, []),
         ("y", "call", None, False, []),
