@@ -22,7 +22,7 @@ _JSON_OPTIONS = {
 }
 
 # Strings are read as variants first: a string column would take any JSON value.
-_PAYLOAD = "array<struct<ip: variant, action: variant, epochSeconds: bigint>>"
+_PAYLOAD = "array<struct<ip: variant, action: variant, epochSeconds: bigint, checksum: bigint>>"
 
 SECONDS_PER_DAY = 86400
 
@@ -31,18 +31,30 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_end_mark(json: Column) -> tuple[Column, Column]:
+    """A JSON array of the one value that a string should hold and an end mark,
+    {"checksum": n}, with n as second result.
+
+    Spark's parsers ignore what follows the end of a value. If the array has exactly
+    two elements and the second holds n, the string is one JSON value: junk after it
+    is an error or one more element, and a bracket in it ends the array too early.
+    """
+    checksum = F.xxhash64(json)
+    mark = F.concat(F.lit(',{"checksum":'), checksum.cast("string"), F.lit("}]"))
+    return F.concat(F.lit("["), json, mark), checksum
+
+
 def decode_payload(value: str | Column = "value") -> Column:
     """Parse UTF-8 JSON bytes into a struct of ip, action and epochSeconds.
 
     A null value, text that is not one JSON object, or an array gives a struct of
     three nulls; a missing, null or wrongly typed field gives null in that field.
     """
-    # In brackets, anything after the object is an error or a second element.
-    text = F.concat(F.lit("["), _col(value).cast("string"), F.lit("]"))
+    text, checksum = with_end_mark(_col(value).cast("string"))
     found = F.from_json(text, _PAYLOAD, _JSON_OPTIONS)
     string = lambda x: F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
     events = F.transform(
-        F.filter(F.array(found), lambda values: F.size(values) == 1),
+        F.filter(F.array(found), lambda values: (F.size(values) == 2) & (values[1]["checksum"] == checksum)),
         lambda values: F.struct(
             string(values[0]["ip"]).alias("ip"),
             string(values[0]["action"]).alias("action"),

@@ -36,6 +36,11 @@ PAYLOADS = [
     ('{"ip":"a","action":"c","epochSeconds":5} junk', (None, None, None)),
     ('{"ip":"a","action":"c","epochSeconds":5},{"ip":"b"}', (None, None, None)),
     ('{"ip":"a","action":"c","epochSeconds":5}{"ip":"b"}', (None, None, None)),
+    *(
+        ('{"ip":"a","action":"c","epochSeconds":5}' + rest, (None, None, None))
+        for rest in ("]", "] junk", "],[1", "} junk", ",", "]}", ',{"checksum":1}', ',{"checksum":1}]', "//")
+    ),
+    ('{"ip":"a","action":"c","epochSeconds":5,"checksum":"x"}\n', ("a", "c", 5)),
     (None, (None, None, None)),
 ]
 
