@@ -2,11 +2,12 @@
 
 Simple rules look at a text and vote good, bad, or abstain. No rule decides
 alone: expectation-maximisation over the votes of all documents estimates how
-each rule votes on good and on bad text, and the posterior probability of good
-text is the verdict. Only the counts of the distinct vote patterns reach the
+often each rule is right, on good text and on text with each kind of defect, and
+the posterior probability of good text is the verdict. Only the counts of the distinct vote patterns reach the
 driver, at most 3 to the power of the number of rules.
 
-A null text counts as empty. Columns of the input are kept; a column that has
+A null text counts as empty, very long texts are measured whole, and repeated rows
+are judged each. An empty table gives no rows. Columns of the input are kept; a column that has
 the name of a new one is replaced.
 """
 
@@ -149,48 +150,59 @@ def default_rules() -> list[Rule]:
 
 @dataclass(frozen=True)
 class VoteModel:
-    """The share of good text, and per rule how often it votes bad, when it
-    votes at all, on bad text (column 0) and on good text (column 1)."""
+    """Kinds of text: one of bad text for each rule, the kind with its defect, then
+    good text. `share` holds how much of all text is of each kind, `says_bad` per
+    rule and kind how often the rule votes bad when it votes at all."""
 
-    good: float
+    share: np.ndarray
     says_bad: np.ndarray
 
-    def log_odds(self, votes: list[Column]) -> Column:
-        """Log-odds that a text with these votes is good."""
-        if_bad = np.log(self.says_bad[:, 1] / self.says_bad[:, 0])
-        if_good = np.log((1 - self.says_bad[:, 1]) / (1 - self.says_bad[:, 0]))
-        terms = [
-            F.when(v == -1, float(b)).when(v == 1, float(g)).otherwise(0.0)
-            for v, b, g in zip(votes, if_bad, if_good)
-        ]
-        return reduce(Column.__add__, terms, F.lit(float(np.log(self.good / (1 - self.good)))))
-
-
-#: What is believed of a rule before any vote is seen: it seldom accuses good
-#: text, and notices one bad text in four, since it knows only one defect.
-BELIEF = np.array([0.25, 0.002])
-
-
-def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> VoteModel:
-    """Expectation-maximisation over vote patterns (rows of -1, 0, 1) and how
-    many documents have each. BELIEF is where it starts, which ties the classes
-    to their names, and weighs as much as a hundredth of the documents. No rule
-    may accuse good text more often than believed: defects seldom come together,
-    and else the votes of the other rules would outweigh the one that sees it."""
-    says_bad, prior = np.tile(BELIEF, (patterns.shape[1], 1)), 0.8
+    def p_good(self, votes: list[Column]) -> Column:
+        """The posterior probability that a text with these votes is good."""
+        against = []  # the odds of each kind of bad text against good text
+        for kind, share in enumerate(self.share[:-1]):
+            if_bad = np.log(self.says_bad[:, kind] / self.says_bad[:, -1])
+            if_good = np.log((1 - self.says_bad[:, kind]) / (1 - self.says_bad[:, -1]))
+            terms = [
+                F.when(v == -1, float(b)).when(v == 1, float(g)).otherwise(0.0)
+                for v, b, g in zip(votes, if_bad, if_good)
+            ]
+            against.append(F.exp(reduce(Column.__add__, terms, F.lit(float(np.log(share / self.share[-1]))))))
+        return 1 / reduce(Column.__add__, against, F.lit(1.0))
+
+
+#: What is believed before any vote is seen: four texts in five are good; a rule
+#: nearly always sees its own defect, and seldom accuses other text.
+GOOD, SEES, ACCUSES = 0.8, 0.9, 0.01
+#: No defect is believed to spoil more of all texts than this. Votes can't tell a
+#: common defect that one rule sees from a rule that is wrong; beyond about twice
+#: this share of accused texts, the rule is taken to be wrong.
+MOST_SPOILT = 0.1
+
+
+def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 300) -> VoteModel:
+    """Expectation-maximisation over vote patterns (rows of -1, 0, 1) and how many
+    documents have each. What is believed beforehand is where it starts, which ties
+    the kinds to their rules, and weighs as much as a hundredth of the documents."""
+    rules = patterns.shape[1]
+    believed = np.full((rules, rules + 1), ACCUSES)
+    np.fill_diagonal(believed, SEES)
+    expected = np.append(np.full(rules, (1 - GOOD) / rules), GOOD)
+    says_bad, share = believed, expected
     bad, good = (patterns == -1).astype(float), (patterns == 1).astype(float)
-    strength = 1 + 0.01 * counts.sum()
+    prior = (1 + 0.01 * counts.sum()) * expected
     for _ in range(rounds if len(counts) else 0):
-        scores = bad @ np.log(says_bad) + good @ np.log(1 - says_bad) + np.log([1 - prior, prior])
-        p_good = 1 / (1 + np.exp(np.clip(scores[:, 0] - scores[:, 1], -500, 500)))
-        weight = np.stack([counts * (1 - p_good), counts * p_good], axis=1)
+        scores = bad @ np.log(says_bad) + good @ np.log(1 - says_bad) + np.log(share)
+        weight = np.exp(scores - scores.max(axis=1, keepdims=True))
+        weight *= counts[:, None] / weight.sum(axis=1, keepdims=True)
         before = says_bad
-        says_bad = (bad.T @ weight + strength * BELIEF) / ((bad + good).T @ weight + strength)
-        says_bad[:, 1] = np.minimum(says_bad[:, 1], BELIEF[1])
-        prior = (weight[:, 1].sum() + 0.8) / (counts.sum() + 1)
-        if np.abs(says_bad - before).max() < 1e-9:
+        says_bad = (bad.T @ weight + prior * believed) / ((bad + good).T @ weight + prior)
+        share = (weight.sum(axis=0) + prior) / (counts.sum() + prior.sum())
+        spoilt = np.minimum(share[:-1], MOST_SPOILT)
+        share = np.append(spoilt, 1 - spoilt.sum())
+        if np.abs(says_bad - before).max() < 1e-6:
             break
-    return VoteModel(float(prior), says_bad)
+    return VoteModel(share, says_bad)
 
 
 def judge_quality(
@@ -208,7 +220,7 @@ def judge_quality(
     patterns = np.array([[r[n] for n in names] for r in table], float).reshape(-1, len(names))
     model = fit_votes(patterns, np.array([r["count"] for r in table], float))
     return (
-        voted.withColumn("p_good", 1 / (1 + F.exp(-model.log_odds([F.col(n) for n in names]))))
+        voted.withColumn("p_good", model.p_good([F.col(n) for n in names]))
         .withColumn("good", F.col("p_good") >= threshold)
         .withColumn(
             "base_failed",
