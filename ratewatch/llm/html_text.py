@@ -3,18 +3,21 @@
 A page is cut into flat blocks of text, one for each stretch between tags that
 start a new line. A decision tree looks at the words and link density of a
 block and of its neighbours, and at what the containers around it claim to be,
-and says whether the block belongs to the article. The tree is trained here on a
+and says whether the block belongs to the article. A container that holds most of
+the page's text is no furniture, whatever it is called. The tree is trained here on a
 small labelled table. Scripts, styles, form fields and hidden parts never become
 blocks.
 
 Character references are decoded and white space inside a block becomes one
-space. A null or empty page has no text. Input columns named like a new one are
-replaced.
+space. A null or empty page has no text, very long pages are read whole, and repeated
+rows are extracted each. An empty table gives no rows. Input columns named like a new
+one are replaced.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from functools import cache
 from html.parser import HTMLParser
 
@@ -42,6 +45,9 @@ SILENT = frozenset(
 VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+#: What a button or a list of choices can't hold: it ends there, with or without end tag.
+PHRASES_ONLY = frozenset("button select datalist".split())
+NOT_PHRASES = BREAKS - {"div", "option", "hr"}
 #: Elements that are page furniture, wherever they stand.
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
 #: Words in class, id or role that say the same of any element.
@@ -53,37 +59,56 @@ FURNITURE_NAMES = frozenset(
 )
 #: The same for what readers write, which an inner <article> doesn't redeem.
 READER_NAMES = frozenset("comment comments disqus replies reply respond".split())
+#: Names with one of these tell of a state, not of what the element is: has-comments.
+STATES = frozenset(
+    "closed disabled enabled has hide is no off on open show with without".split()
+)
+#: A container with more than this share of the page's text, in several blocks, isn't
+#: furniture, whatever it claims.
+MOST_TEXT = 2 / 3
 
 NONE, ARTICLE, WEAK, STRONG = 0, 1, -1, -2
 
 
+@dataclass
+class Container:
+    tag: str
+    outer: int  # the number of the container around it, -1 for none
+    claim: int
+    words: int = 0  # outside links, here and further in
+    blocks: int = 0
+
+
 class Blocks(HTMLParser):
-    """Collects (text, words, words in links, claim) for each block of a page."""
+    """Collects (text, words, words in links, container) for each block of a page,
+    and its containers in the order of their start. `heard` are elements that are
+    not silent though they should be, since they never end."""
 
-    def __init__(self):
+    def __init__(self, heard: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.heard = heard
         self.found, self.pieces, self.linked = [], [], []
-        self.open: list[tuple[str, int]] = []  # open containers and what they claim
+        self.containers: list[Container] = []
+        self.open: list[int] = []
         self.silent: str | None = None
         self.silent_depth = self.links = 0
 
-    def claim(self) -> int:
-        return self.open[-1][1] if self.open else NONE
-
     def flush(self) -> None:
         words = "".join(self.pieces).split()
         if words:
             in_links = len("".join(self.linked).split())
-            self.found.append((" ".join(words), len(words), in_links, self.claim()))
+            self.found.append((" ".join(words), len(words), in_links, self.open[-1] if self.open else -1))
         self.pieces, self.linked = [], []
 
     def handle_starttag(self, tag, attrs):
+        if self.silent in PHRASES_ONLY and tag in NOT_PHRASES:
+            self.silent = None
         if self.silent:
             self.silent_depth += tag == self.silent
             return
         if tag == "body":  # whatever stood open before it ends here
             self.open.clear()
-        if tag in SILENT:
+        if tag in SILENT and tag not in self.heard:
             if tag not in VOID:
                 self.silent, self.silent_depth = tag, 1
             return
@@ -94,24 +119,8 @@ class Blocks(HTMLParser):
         if tag in BREAKS:
             self.flush()
             if tag not in VOID and tag != "p":
-                self.open.append((tag, self.claim_of(tag, attrs)))
-
-    def claim_of(self, tag, attrs) -> int:
-        outer, names = self.claim(), set()
-        for name, value in attrs:
-            if name in ("class", "id", "role"):
-                names.update(re.split(r"[^a-z]+", (value or "").lower()))
-            elif name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
-                return STRONG
-        if outer == STRONG or tag in FURNITURE or names & READER_NAMES:
-            return STRONG
-        if tag in ("article", "main"):
-            return ARTICLE
-        if tag in ("html", "body"):
-            return NONE
-        if names & FURNITURE_NAMES or tag == "header" and outer != ARTICLE:
-            return WEAK
-        return outer
+                self.containers.append(Container(tag, self.open[-1] if self.open else -1, claim_of(tag, attrs)))
+                self.open.append(len(self.containers) - 1)
 
     def handle_endtag(self, tag):
         if self.silent:
@@ -124,7 +133,7 @@ class Blocks(HTMLParser):
         if tag in BREAKS:
             self.flush()
             for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] == tag:
+                if self.containers[self.open[at]].tag == tag:
                     del self.open[at:]
                     break
 
@@ -135,13 +144,71 @@ class Blocks(HTMLParser):
                 self.linked.append(data)
 
 
+def claim_of(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """What a start tag by itself says of its content."""
+    if tag in ("html", "body"):
+        return NONE
+    names = set()
+    for name, value in attrs:
+        if name in ("class", "id", "role"):
+            for words in map(re.compile("[a-z]+").findall, (value or "").lower().split()):
+                names.update(words if STATES.isdisjoint(words) else ())
+        elif name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
+            return STRONG
+    if tag in FURNITURE or names & READER_NAMES:
+        return STRONG
+    if tag in ("article", "main"):
+        return ARTICLE
+    return WEAK if tag == "header" or names & FURNITURE_NAMES else NONE
+
+
+def parsed(html: str) -> Blocks:
+    """The blocks of a page. An element that should be silent but doesn't end would
+    swallow the rest of the page, so the page is then read again without its silence."""
+    heard: frozenset[str] = frozenset()
+    while True:
+        parser = Blocks(heard)
+        parser.feed(html)
+        if not re.match("<[a-zA-Z/!?]", parser.rawdata):  # else the page breaks off within a tag
+            parser.close()
+        parser.flush()
+        if parser.silent is None or parser.silent in ("script", "style"):
+            return parser
+        heard |= {parser.silent}
+
+
 def blocks(html: str) -> list[tuple[str, int, int, int]]:
-    parser = Blocks()
-    parser.feed(html)
-    if not re.match("<[a-zA-Z/!?]", parser.rawdata):  # else the page breaks off within a tag
-        parser.close()
-    parser.flush()
-    return parser.found
+    """(text, words, words in links, claim) for each block of a page. The claim is
+    what the containers around the block say of it, as far as that is believable."""
+    page = parsed(html)
+    for _, words, linked, at in page.found:
+        if at >= 0:
+            page.containers[at].words += words - linked
+            page.containers[at].blocks += 1
+    for container in reversed(page.containers):
+        if container.outer >= 0:
+            page.containers[container.outer].words += container.words
+            page.containers[container.outer].blocks += container.blocks
+    most = MOST_TEXT * sum(words - linked for _, words, linked, _ in page.found)
+    claims: list[int] = []
+    for container in page.containers:
+        outer = claims[container.outer] if container.outer >= 0 else NONE
+        own = container.claim
+        if own < 0 and container.words > most and container.blocks > 1:
+            own = ARTICLE if container.tag == "article" else NONE
+        if outer == STRONG or own == NONE or own == WEAK and container.tag == "header" and outer == ARTICLE:
+            own = outer
+        claims.append(own)
+    found = [(text, words, linked, claims[at] if at >= 0 else NONE) for text, words, linked, at in page.found]
+    # The headline may stand in a header before the article. A site's name is a link.
+    headlines = [k for k, (*_, at) in enumerate(page.found) if at >= 0 and page.containers[at].tag == "h1"]
+    if headlines and all(found[k][3] < 0 for k in headlines):
+        for k in headlines:
+            text, words, linked, claim = found[k]
+            if claim == WEAK and 2 * linked < words and ARTICLE in claims:
+                found[k] = (text, words, linked, ARTICLE)
+                break
+    return found
 
 
 def features(found: list[tuple[str, int, int, int]]) -> np.ndarray:

@@ -30,6 +30,19 @@ PAGES = [
         (0, "<p>Agreed!</p></section>"),
         (0, "<footer><p>~ ~ ~</p></footer>"),
     ],
+    [  # links between the parts of an article
+        (0, '<nav><a href="/">Home</a> <a href="/n">News</a></nav>'),
+        (1, "<article><h1>Snow</h1>"),
+        (0, '<nav><a href="#1">Part one</a></nav>'),
+        (1, "<p>No.</p>"),
+        (0, '<nav><a href="#2">Part two</a></nav>'),
+        (1, "<p>Not yet</p>"),
+        (0, '<nav><a href="#3">Part three</a></nav>'),
+        (1, "<p>~</p>"),
+        (0, '<nav><a href="#4">Part four</a></nav>'),
+        (1, "<p>The end.</p></article>"),
+    ],
+    [(1, "<article><h1>Wind</h1>"), (1, "<p>~ ~</p>"), (1, "<p>It stopped.</p></article>")],
     [  # no container says what is what: only text and links tell
         (0, '<div><a href="/">Home</a> <a href="/b">Blog</a> <a href="/c">Contact us</a></div>'),
         (0, '<div><a href="/d">Latest posts from our blog</a></div>'),

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import random
+
+import pytest
 
 from ratewatch.llm.html_text import extract_text, main_text
 from ratewatch.llm.toolcalls import link_calls
@@ -31,9 +34,70 @@ def test_head_without_end_tag():
         assert main_text(f"<html>{head}{start}<p>{ARTICLE}</p><p>{ARTICLE}</p>") == f"{ARTICLE * 2}".strip()
 
 
+FURNISHED = f"""<nav><a href="/">Home</a> <a href="/b">Blog</a></nav><div class="ad">Buy these very good boots
+ now</div>{{}}<section class="comments"><p>{ARTICLE[:80]}</p></section><footer>All rights reserved</footer>"""
+TEXT = f"<p>{ARTICLE}</p><p>Yes.</p><p>{ARTICLE}</p><div>{ARTICLE}</div>"
+PLAIN = f"{ARTICLE}Yes. {ARTICLE}{ARTICLE}".strip()
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><form action='/'>{FURNISHED.format(f'<main><article>{TEXT}</article></main>')}</form></body>",
+        f"<body><form action='/'>{FURNISHED.format(f'<div>{TEXT}</div>')}</form></body>",
+        f"<body class='post has-comments'>{FURNISHED.format(TEXT)}</body>",
+        f"<body class='comments' id='sidebar'>{FURNISHED.format(TEXT)}</body>",
+        f"<body>{FURNISHED.format(f'<article class="post comments-open">{TEXT}</article>')}</body>",
+        f"<body>{FURNISHED.format(f'<article class="comments">{TEXT}</article>')}</body>",
+        f"<body>{FURNISHED.format(f'<div class="content with-sidebar">{TEXT}</div>')}</body>",
+        f"<body>{FURNISHED.format(f'<div class="widget banner"><div class="x">{TEXT}</div></div>')}</body>",
+        f"<body><button>Menu{FURNISHED.format(TEXT)}</body>",
+        f"<body>{FURNISHED.format(f'<button>Menu</button><select><option>One</select>{TEXT}')}</body>",
+    ],
+)
+def test_names_and_open_tags_cannot_empty_a_page(page):
+    assert main_text(page) == PLAIN
+
+
+def test_silent_element_that_never_ends():
+    assert ARTICLE.strip() in main_text(f"<body><canvas><div>{ARTICLE}</div><div>{ARTICLE}</div></body>")
+    assert main_text(f"<body><p>{ARTICLE}</p><script>var a = '<p>no</p>'") == ARTICLE.strip()
+
+
+def test_headline_in_a_header_before_the_article():
+    site = '<header><h1><a href="/">The Daily Page</a></h1></header>'
+    page = f"<body>{site}<header><h1>Rain expected</h1><p>Menu</p></header><article>{TEXT}</article></body>"
+    assert main_text(page) == f"Rain expected {PLAIN}"
+    own = f"<body><header><h1>The Daily Page</h1></header><article><h1>Rain</h1>{TEXT}</article></body>"
+    assert main_text(own) == f"Rain {PLAIN}"
+
+
+def test_pages_against_the_parts_they_are_made_of():
+    """Pages put together at random from parts whose role is known."""
+    rnd = random.Random(8)
+    words = lambda n: " ".join(rnd.choices("rain hill map day boot long walk über née".split(), k=n))
+    furniture = [
+        lambda: f"<nav><ul>{''.join(f'<li><a href=x>{words(2)}</a></li>' for _ in range(5))}</ul></nav>",
+        lambda: f'<div class="ad">{words(12)}</div>',
+        lambda: f'<aside><p>{words(15)}</p></aside>',
+        lambda: f'<div id="cookie-notice"><p>{words(14)}</p></div>',
+        lambda: f"<form><label>{words(2)}</label><input><button>{words(1)}</button></form>",
+        lambda: f'<section class="comments"><div class="comment"><p>{words(20)}</p></div></section>',
+        lambda: f"<script>{words(9)}</script><style>{words(9)}</style><!-- {words(9)} -->",
+    ]
+    some = lambda: "".join(rnd.choice(furniture)() for _ in range(rnd.randint(0, 3)))
+    for _ in range(200):
+        blocks = [words(200)] + [words(rnd.choice([1, 5, 30, 60])) for _ in range(rnd.randint(4, 9))]
+        inner = "".join(f"<p>{b}</p>" if rnd.random() < 0.8 else f"{some()}<p>{b}" for b in blocks)
+        page = f"<html><head><title>{words(3)}</title><body>{some()}<article>{inner}</article>{some()}"
+        page += f"<footer>{words(6)}</footer>" if rnd.random() < 0.5 else ""
+        assert main_text(page) == " ".join(blocks)
+
+
 def test_null_and_broken_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<p>" + "<b>" * 2000 + ARTICLE, "x"), (4, "<!-- open", None)]
     out = extract_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
+    assert extract_text(spark.createDataFrame([], "page_id long, html string, text string")).count() == 0
     assert [(r["text"], r["n_chars"]) for r in sorted(out, key=lambda r: r["page_id"])] == [
         ("", 0),
         ("", 0),
