@@ -8,8 +8,10 @@ kept hashes can't miss it. Each hit is then extended to the windows around it,
 which are compared exactly, by digest.
 
 Words are runs of letters, digits and non-ASCII characters, with A to Z in lower
-case. A null text has none. Items without an item_id taint a document but are
-not listed.
+case. A null text has none; very long texts are searched whole. Items without an
+item_id taint a document but are not listed; those that share one are listed once.
+Repeated documents are judged each. Other columns are ignored. An empty table of
+documents gives no rows, an empty benchmark finds nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratewatch.sources.storage import durable
+from ratewatch.sources.storage import durable, sent_if_small
 
 WINDOW = 13
 
@@ -134,6 +136,40 @@ def sketch_of(grams: DataFrame) -> np.ndarray:
     return sketch.view(np.uint64)
 
 
+def window_classes(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(digest, class) for every window, where windows that the same items share are
+    of one class, and (class, item_ids) for every class. `items` has a row for each
+    item_id and digest. A passage that many items share is one class, however many
+    windows it has, so nothing has a row for each pair of a document and an item."""
+    sums = [
+        F.sum(F.xxhash64("item_id", F.lit(seed)).cast("decimal(38,0)")).cast("string") for seed in (1, 2)
+    ]
+    windows = durable(
+        items.groupBy("digest").agg(F.concat_ws(" ", F.count("*").cast("string"), *sums).alias("class"))
+    )
+    one = windows.groupBy("class").agg(F.min("digest").alias("digest"))
+    lists = items.join(one, "digest").groupBy("class").agg(F.collect_list("item_id").alias("item_ids"))
+    return windows, lists
+
+
+def listed_items(shared: DataFrame, lists: DataFrame) -> DataFrame:
+    """(row, item_ids) from the classes of windows that each row has. Rows with the
+    same classes have the same items, which are put together once for all of them."""
+    rows = durable(
+        shared.groupBy("row").agg(F.array_join(F.array_sort(F.collect_set("class")), ",").alias("classes"))
+    )
+    together = F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids"))))
+    found = durable(
+        rows.select("classes")
+        .distinct()
+        .select("classes", F.explode(F.split("classes", ",")).alias("class"))
+        .join(lists, "class")
+        .groupBy("classes")
+        .agg(together.alias("item_ids"))
+    )
+    return rows.join(sent_if_small(found), "classes").select("row", "item_ids")
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> DataFrame:
     """Per document: doc_id, n_words, n_hit (words inside a benchmark window),
     the sorted item_ids, and whether at least one word in `share` is hit."""
@@ -142,7 +178,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> Dat
     )
     lengths = [r["length"] for r in items.select("length").distinct().collect()]  # WINDOW at most
     grams = items.select("gram").distinct()
-    windows = items.select("digest", F.col("item_id").cast("string")).distinct()
+    windows, lists = window_classes(items.select("digest", F.col("item_id").cast("string")).distinct())
     marked = durable(
         with_hits(docs, "doc_id", lengths, sketch_of(grams)).withColumn(
             "row", F.monotonically_increasing_id()
@@ -153,7 +189,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> Dat
         .join(grams, "gram", "left_semi")
         .select("row", "start", "length", "digest")
         .distinct()
-        .join(windows, "digest")
+        .join(sent_if_small(windows), "digest")
+        .select("row", "start", "length", "class")
     )
     shared = durable(shared)
     so_far = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
@@ -165,7 +202,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> Dat
         .groupBy("row")
         .agg(F.sum(F.greatest("fresh", F.lit(0))).alias("n_hit"))
     )
-    listed = shared.groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    listed = listed_items(shared, lists)
     n_hit = F.coalesce("n_hit", F.lit(0))
     return (
         marked.drop("hits")
