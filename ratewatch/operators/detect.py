@@ -105,16 +105,20 @@ def detect_bots(
     return over_threshold(stream_window_counts(events, rule, epoch_col, key), rule.threshold)
 
 
+def seconds_ahead(rule: Rule) -> int:
+    """By how much a stream's event times are moved: a whole number of slides."""
+    return -(MIN_EPOCH_SECONDS // rule.slide) * rule.slide
+
+
 def stream_window_counts(
     events: DataFrame, rule: Rule = SPEC, epoch_col: str = "epochSeconds", key: str = "ip"
 ) -> DataFrame:
     """Window counts of a stream, under a watermark.
 
     A stream's watermark starts in 1970, so earlier windows would count as late
-    at once. Event times are therefore moved past 1970 by a whole number of
-    slides, and the windows moved back.
+    at once. Event times are therefore moved past 1970, and the windows moved back.
     """
-    ahead = -(MIN_EPOCH_SECONDS // rule.slide) * rule.slide
+    ahead = seconds_ahead(rule)
     valid = events.where(valid_epoch(epoch_col))
     timed = valid.select(key, F.timestamp_seconds(F.col(epoch_col) + ahead).alias("event_time"))
     counts = window_counts(bound_lateness(timed, rule.delay), rule.window, rule.slide, key=key)
@@ -127,9 +131,10 @@ def pane_detections(
     rule: Rule = SPEC,
     epoch_col: str = "epochSeconds",
     key: str = "ip",
+    times: str | None = None,
 ) -> DataFrame:
     """Batch detection through panes; the same rows as the windowed count with
-    the threshold applied (see the module notes)."""
+    the threshold applied (see the module notes). `times` is as in `pane_windows`."""
     g = math.gcd(rule.window, rule.slide)
     params = PaneRule(
         pane=F.lit(g).cast("long"),
@@ -137,8 +142,9 @@ def pane_detections(
         slide=F.lit(rule.slide // g).cast("long"),
         threshold=F.lit(rule.threshold).cast("long"),
     )
-    valid = events.where(valid_epoch(epoch_col)).select(F.col(key), F.col(epoch_col).alias("_e"))
-    return pane_windows(valid, [key], params)
+    counted = [times] if times else []
+    valid = events.where(valid_epoch(epoch_col)).select(key, F.col(epoch_col).alias("_e"), *counted)
+    return pane_windows(valid, [key], params, times=times)
 
 
 class PaneRule:
@@ -149,18 +155,21 @@ class PaneRule:
         self.pane, self.window, self.slide, self.threshold = pane, window, slide, threshold
 
 
-def pane_windows(valid: DataFrame, keys: list[str], r: PaneRule, with_flag: bool = False) -> DataFrame:
+def pane_windows(
+    valid: DataFrame, keys: list[str], r: PaneRule, with_flag: bool = False, times: str | None = None
+) -> DataFrame:
     """Windows above the threshold from events (keys..., _e), counted per pane
-    and summed inside (keys, bucket) groups of at most two windows of panes.
+    and summed inside (keys, bucket) groups of at most two windows of panes. With
+    `times`, a row stands for as many equal events as that column says.
 
     With `with_flag` (one-second panes), each window also gets `flag`: the
     second at which its running count first exceeds the threshold, that is
     the time of its (threshold + 1)-th event."""
     e = F.col("_e")
     panes = (
-        valid.select(*keys, ((e - F.pmod(e, r.pane)) / r.pane).cast("long").alias("p"))
+        valid.select(*keys, ((e - F.pmod(e, r.pane)) / r.pane).cast("long").alias("p"), *([times] if times else []))
         .groupBy(*keys, "p")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg((F.sum(times) if times else F.count(F.lit(1))).alias("n"))
     )
     p = F.col("p")
     bucket = ((p - F.pmod(p, r.window)) / r.window).cast("long")

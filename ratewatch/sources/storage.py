@@ -59,6 +59,13 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [found.getPath().getName() for found in files.listStatus(hadoop_path)]
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in a folder, in any store that Spark reads."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getContentSummary(hadoop_path).getLength()
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller made in this run."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

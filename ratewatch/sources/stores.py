@@ -6,12 +6,10 @@ a failure. So each micro-batch writes its own `batch=<id>` folder, and a retried
 batch replaces the folder its earlier attempt wrote instead of adding to it. Keys
 are resolved when the store is read.
 
-Many small batches make a store slow to read. `merge_batches` writes the rows of
-all finished batches once more as a base, in files sized by their data. A base
-counts from the moment it is complete; readers then take it and the batches after
-it, so they see the old files or the merged ones, never both or neither. An
-interrupted merge leaves the old files in force and can be repeated. It removes
-nothing: files that a newer base replaces are left to the store's retention.
+Many small batches make a store slow to read, and a keyed store would keep every
+superseded row. So neighbouring batches are merged (see `segments`), keeping one row
+per key. A job that writes a store does so as it runs, with `Upkeep`; `merge_batches`
+does it once for a store at rest.
 
 A store without a path is one that its connector finds by the options, such as a
 key-value service or a database. Batches are appended to it as they are, and it
@@ -20,18 +18,25 @@ resolves the keys.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratewatch.model import EVENT_SCHEMA, HISTORY_SCHEMA
-from ratewatch.sources.storage import join_path, names_in, remove_folder
+from ratewatch.sources.segments import (
+    Segment,
+    due,
+    finished,
+    is_complete,
+    live_segments,
+    merged_name,
+    small_runs,
+)
+from ratewatch.sources.storage import join_path, remove_folder
 
 BATCH_COLUMN = "batch"
 
@@ -96,44 +101,44 @@ def drop_batch(spark: SparkSession, store: str | Store, batch_id: int) -> None:
         remove_folder(spark, batch_folder(path, batch_id))
 
 
-@dataclass(frozen=True)
-class Contents:
-    """What a reader of a store takes: the newest complete base, if any, and the
-    batches after the last one it covers. `next_base` starts the name of a base
-    that replaces them; the number of the last batch it covers follows, which is
-    `covered` for the present base."""
+#: What a merge keeps of the rows that it reads, each with its batch number.
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def latest_entries(rows: DataFrame) -> DataFrame:
+    """Of lookup entries, per IP the one with the latest window end, then the highest
+    count."""
+    fields = ["window_end", "count", "window_start", "expires_at", BATCH_COLUMN]
+    latest = rows.groupBy("ip").agg(F.max(F.struct(*fields)).alias("_l"))
+    return latest.select("ip", "_l.window_start", "_l.window_end", "_l.count", "_l.expires_at", f"_l.{BATCH_COLUMN}")
+
 
-    base: str | None
-    batches: list[int]
-    covered: int = -1
-    next_base: str = ""
+def unexpired(present: Column | None = None) -> Keep:
+    """Latest entries without those that expired by the present, which is by default
+    the latest window end among them."""
 
+    def keep(rows: DataFrame) -> DataFrame:
+        latest_end = lambda: rows.agg(F.max(F.unix_micros("window_end"))).first()[0]
+        now = F.timestamp_micros(F.lit(latest_end())) if present is None else present
+        return latest_entries(rows).where(F.col("expires_at") > now)
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the job that wrote a folder finished."""
-    return "_SUCCESS" in names_in(spark, folder)
+    return keep
 
 
-def contents(spark: SparkSession, path: str) -> Contents:
-    names = names_in(spark, path)
-    found = (re.fullmatch(rf"{BATCH_COLUMN}=(-?\d+)", name) for name in names)
-    batches = sorted(int(m[1]) for m in found if m)
-    found = (re.fullmatch(r"_base-(\d+)-(-?\d+)", name) for name in names)
-    bases = sorted(((int(m[1]), int(m[2]), m[0]) for m in found if m), reverse=True)
-    next_base = f"_base-{bases[0][0] + 1 if bases else 1}-"
-    for _, last, name in bases:
-        if is_complete(spark, join_path(path, name)):
-            return Contents(join_path(path, name), [b for b in batches if b > last], last, next_base)
-    return Contents(None, batches, next_base=next_base)
+def distinct_marks(rows: DataFrame) -> DataFrame:
+    """Each mark once, with the last batch that holds it."""
+    return rows.groupBy("ip", "marked_at").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
 
 
-def read_contents(spark: SparkSession, store: Store, schema: T.StructType, held: Contents) -> DataFrame:
+def read_segments(
+    spark: SparkSession, store: Store, schema: T.StructType, segments: Sequence[Segment]
+) -> DataFrame:
     with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     reader = lambda: spark.read.schema(with_batch).format(store.format).options(**store.options)
-    parts = [reader().load(held.base)] if held.base else []
-    if held.batches:
-        folders = [batch_folder(store.path, b) for b in held.batches]
-        parts.append(reader().option("basePath", store.path).load(folders))
+    parts = [reader().load(join_path(store.path, s.name)) for s in segments if not s.is_batch]
+    batches = [join_path(store.path, s.name) for s in segments if s.is_batch]
+    if batches:
+        parts.append(reader().option("basePath", store.path).load(batches))
     parts = parts or [spark.createDataFrame([], with_batch)]
     return reduce(DataFrame.union, (part.select(*with_batch.names) for part in parts))
 
@@ -141,47 +146,114 @@ def read_contents(spark: SparkSession, store: Store, schema: T.StructType, held:
 def read_batches(spark: SparkSession, store: str | Store, schema: T.StructType) -> DataFrame:
     """All rows of a store kept as files, with their batch number; empty if none yet."""
     store = Store.of(store)
-    return read_contents(spark, store, schema, contents(spark, store.path))
+    return read_segments(spark, store, schema, live_segments(spark, store.path))
 
 
-def write_base(rows: DataFrame, store: Store, name: str, by: Sequence[str]) -> None:
-    """Write a base in files whose number follows from the size of the data."""
+def write_merged(rows: DataFrame, store: Store, first: int, last: int, by: Sequence[str] = ()) -> str:
+    """Write the merged rows of some batches in files whose number follows from the
+    size of the data; gives the folder's name."""
+    name = merged_name(rows.sparkSession, store.path, first, last)
     evenly = rows.hint("rebalance", *map(F.col, by))
     writer = evenly.write.format(store.format).options(**store.options)
     writer.partitionBy(*by).save(join_path(store.path, name))
+    return name
+
+
+def merge_segments(
+    spark: SparkSession,
+    store: Store,
+    schema: T.StructType,
+    segments: Sequence[Segment],
+    by: Sequence[str] = (),
+    keep: Keep | None = None,
+) -> str:
+    rows = read_segments(spark, store, schema, segments)
+    return write_merged(keep(rows) if keep else rows, store, segments[0].first, segments[-1].last, by)
 
 
 def merge_batches(
-    spark: SparkSession, store: str | Store, schema: T.StructType, by: Sequence[str] = ()
+    spark: SparkSession,
+    store: str | Store,
+    schema: T.StructType,
+    by: Sequence[str] = (),
+    keep: Keep | None = None,
+    whole: bool = False,
 ) -> None:
-    """Merge the files of all finished batches. A batch that is being written,
-    and those after it, stay as they are. One merge may run at a time."""
+    """Merge the files of all finished batches, but for segments of full size, which
+    stay as they are unless `whole` is set: only then does `keep` see all rows with
+    one key together. A batch that is being written, and those after it, stay too. One
+    merge may run at a time. Replaced files are left to the store's retention."""
     store = Store.of(store)
-    held = contents(spark, store.path)
-    done = list(takewhile(lambda b: is_complete(spark, batch_folder(store.path, b)), held.batches))
-    if done:
-        rows = read_contents(spark, store, schema, Contents(held.base, done))
-        write_base(rows, store, f"{held.next_base}{done[-1]}", by)
+    done = finished(spark, store.path, live_segments(spark, store.path))
+    for run in [done] if whole and done else small_runs(spark, store.path, done):
+        if len(run) > 1 or run[0].is_batch or whole:
+            merge_segments(spark, store, schema, run, by, keep)
+
+
+class Upkeep:
+    """Keeps a store small while one job writes it. Call `after` when a batch is
+    written. All earlier batches are committed by then, and some may be merged.
+
+    Folders that a merge replaces are removed at the merge after it, so readers that
+    found them have time to finish; only folders that this object saw being written are
+    removed, none of an earlier run."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str | Store,
+        schema: T.StructType,
+        by: Sequence[str] = (),
+        keep: Keep | None = None,
+    ):
+        self.spark, self.store, self.schema, self.by, self.keep = spark, Store.of(store), schema, by, keep
+        self.made: set[str] = set()
+        self.replaced: list[str] = []
+
+    def after(self, batch_id: int) -> None:
+        path = self.store.path
+        if path is None:  # its connector resolves the keys
+            return
+        self.wrote(batch_id)
+        earlier = [s for s in live_segments(self.spark, path) if s.last < batch_id]
+        chosen = due(self.spark, path, finished(self.spark, path, earlier))
+        if chosen:
+            merged = merge_segments(self.spark, self.store, self.schema, chosen, self.by, self.keep)
+            self.remove_replaced()
+            self.replaced = [s.name for s in chosen if s.name in self.made]
+            self.made.add(merged)
+
+    def wrote(self, batch_id: int) -> None:
+        self.made.add(f"{BATCH_COLUMN}={int(batch_id)}")
+
+    def settle(self) -> None:
+        """Merge all batches of a store that no one writes or reads at the moment, and
+        remove what that replaced."""
+        merge_batches(self.spark, self.store, self.schema, self.by, self.keep, whole=True)
+        live = {s.name for s in live_segments(self.spark, self.store.path)}
+        self.replaced = sorted(self.made - live)
+        self.remove_replaced()
+
+    def remove_replaced(self) -> None:
+        for name in self.replaced:
+            remove_folder(self.spark, join_path(self.store.path, name))
+            self.made.discard(name)
+        self.replaced = []
 
 
 def replace_rows(rows: DataFrame, store: str | Store) -> None:
     """Put these rows in the place of all that a store holds. They may be
     computed from its present rows. No batch may be under way meanwhile."""
     store = Store.of(store)
-    held = contents(rows.sparkSession, store.path)
-    covered = max([held.covered, *held.batches])
-    numbered = rows.withColumn(BATCH_COLUMN, F.lit(covered).cast("long"))
-    write_base(numbered, store, f"{held.next_base}{covered}", ())
+    held = live_segments(rows.sparkSession, store.path)
+    first, last = (held[0].first, held[-1].last) if held else (-1, -1)
+    write_merged(rows.withColumn(BATCH_COLUMN, F.lit(last).cast("long")), store, first, last)
 
 
 def read_lookup(spark: SparkSession, store: str | Store) -> DataFrame:
     """The lookup as of its last batch: per IP, the entry with the latest window
     end (then the highest count) over all batches."""
-    rows = read_batches(spark, store, LOOKUP_SCHEMA)
-    latest = rows.groupBy("ip").agg(
-        F.max(F.struct("window_end", "count", "window_start", "expires_at")).alias("_l")
-    )
-    return latest.select("ip", "_l.window_start", "_l.window_end", "_l.count", "_l.expires_at")
+    return latest_entries(read_batches(spark, store, LOOKUP_SCHEMA)).drop(BATCH_COLUMN)
 
 
 def read_snapshot_lookup(spark: SparkSession, store: str | Store) -> DataFrame:
@@ -235,7 +307,6 @@ def read_last_batch(
     """The rows of the newest finished batch (complete-mode output); earlier
     ones are not read."""
     store = Store.of(store)
-    newest_first = reversed(contents(spark, store.path).batches)
-    last = next((b for b in newest_first if is_complete(spark, batch_folder(store.path, b))), None)
-    held = Contents(None, [] if last is None else [last])
-    return read_contents(spark, store, schema, held).select(*schema.names)
+    newest_first = reversed([s for s in live_segments(spark, store.path) if s.is_batch])
+    last = next((s for s in newest_first if is_complete(spark, join_path(store.path, s.name))), None)
+    return read_segments(spark, store, schema, [last] if last else []).select(*schema.names)

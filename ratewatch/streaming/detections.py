@@ -13,11 +13,12 @@ its window counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewatch.model import SPEC, Rule
-from ratewatch.operators.detect import detect_bots
+from ratewatch.operators.detect import detect_bots, seconds_ahead
 from ratewatch.sources.stores import write_batch
 from ratewatch.streaming.runs import start
 
@@ -72,3 +73,14 @@ def all_detections(
 ) -> StreamingQuery:
     """Every violating window seen so far, in every batch."""
     return start_detections(events, "complete", sink, checkpoint, rule, trigger)
+
+
+def open_windows(spark: SparkSession, checkpoint: str, rule: Rule = SPEC) -> DataFrame:
+    """The window counts that a stopped detection stream would go on with, also those
+    below the threshold: window_start, window_end, ip, count. They are read from the
+    stream's saved state, which stays as it is."""
+    state = spark.read.format("statestore").load(checkpoint)
+    time = lambda end: F.timestamp_seconds(F.unix_seconds(f"key.window.{end}") - seconds_ahead(rule))
+    return state.select(
+        time("start").alias("window_start"), time("end").alias("window_end"), "key.ip", "value.count"
+    )

@@ -22,12 +22,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratewatch.model import DETECTION_COLUMNS, SPEC, Rule
+from ratewatch.model import DETECTION_COLUMNS, HISTORY_SCHEMA, SPEC, Rule
 from ratewatch.operators.detect import detect_bots
 from ratewatch.operators.events import archive_rows, decode_events
 from ratewatch.operators.lookup import latest_per_ip, with_expiry
 from ratewatch.sources.event_log import read_event_log
-from ratewatch.sources.stores import Store, drop_batch, write_batch
+from ratewatch.sources.stores import (
+    ARCHIVE_SCHEMA,
+    LOOKUP_SCHEMA,
+    Store,
+    Upkeep,
+    distinct_marks,
+    drop_batch,
+    latest_entries,
+    unexpired,
+    write_batch,
+)
 from ratewatch.sources.tables import Source
 from ratewatch.streaming.runs import start
 
@@ -36,12 +46,15 @@ from ratewatch.streaming.runs import start
 class Targets:
     """Where the job writes: for each store a path, or a `Store` with a format
     and options of its own. `detections` optionally keeps every emitted
-    detection row as well."""
+    detection row as well. The job merges the small files of the lookup and the
+    history as it runs; without `keep_expired`, merges also drop lookup entries that
+    are past their expiry in event time."""
 
     lookup: str | Store | None
     history: str | Store | None
     checkpoint: str
     detections: str | Store | None = None
+    keep_expired: bool = True
 
 
 def detection_stream(spark: SparkSession, source: Source, rule: Rule = SPEC) -> DataFrame:
@@ -65,9 +78,12 @@ def history_marks(detections: DataFrame) -> DataFrame:
     )
 
 
-def store_writer(targets: Targets, rule: Rule):
+def store_writer(spark: SparkSession, targets: Targets, rule: Rule):
     """The per-batch writer of `run_bot_detection`: persist the batch once, then
-    write each configured store's folder for this batch."""
+    write each configured store's folder for this batch and keep the store small."""
+    latest = latest_entries if targets.keep_expired else unexpired()
+    lookup = targets.lookup and Upkeep(spark, targets.lookup, LOOKUP_SCHEMA, keep=latest)
+    history = targets.history and Upkeep(spark, targets.history, HISTORY_SCHEMA, keep=distinct_marks)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -80,6 +96,8 @@ def store_writer(targets: Targets, rule: Rule):
                 write_batch(history_marks(batch), targets.history, batch_id)
         finally:
             batch.unpersist()
+        for store in filter(None, (lookup, history)):
+            store.after(batch_id)
 
     return write
 
@@ -105,7 +123,7 @@ def run_bot_detection(
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", targets.checkpoint)
-        .foreachBatch(store_writer(targets, rule))
+        .foreachBatch(store_writer(spark, targets, rule))
     )
     return start(spark, writer, trigger, state_partitions)
 
@@ -167,13 +185,19 @@ def run_event_archive(
 ) -> StreamingQuery:
     """Archive every incoming event, invalid ones included, as Parquet
     partitioned by event date (null dates in their own partition). Each batch
-    has its own folder, which a retry replaces. `stores.read_archive` reads the
-    archive and `stores.merge_archive` merges its small files."""
+    has its own folder, which a retry replaces; small files are merged by date as the
+    job runs. `stores.read_archive` reads the archive."""
     rows = archive_rows(read_event_log(spark, source, streaming=True))
+    upkeep = Upkeep(spark, archive, ARCHIVE_SCHEMA, ["event_date"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, archive, batch_id, ["event_date"])
+        upkeep.after(batch_id)
+
     writer = (
         rows.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, archive, batch_id, ["event_date"]))
+        .foreachBatch(write)
     )
     return start(spark, writer, trigger)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ratewatch.plans import event_log, request_events, shared_events, stores, streams, submissions
+from ratewatch.plans import deliveries, event_log, request_events, restart, shared_events, stores, streams, submissions
 from tests.helpers import assert_same, duck
 
 CASES = {
@@ -24,6 +24,12 @@ CASES = {
         event_log.active_lookup_incremental_job,
         event_log.ACTIVE_LOOKUP_INCREMENTAL_JOB_SQL,
     ),
+    "redelivery_safe_detection_job": (
+        restart.redelivery_safe_detection_job,
+        restart.REDELIVERY_SAFE_DETECTION_SQL,
+    ),
+    "rule_change_job": (restart.rule_change_job, restart.RULE_CHANGE_SQL),
+    "open_window_counts": (deliveries.open_window_counts, deliveries.OPEN_WINDOW_COUNTS_SQL),
     "event_archive_job": (event_log.event_archive_job, event_log.EVENT_ARCHIVE_JOB_SQL),
     "with_event_time": (request_events.with_event_time, request_events.WITH_EVENT_TIME_SQL),
     "window_counts": (request_events.window_counts, request_events.WINDOW_COUNTS_SQL),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ratewatch.operators.events import encode_events
 from ratewatch.plans import event_log, request_events
-from ratewatch.sources import stores
+from ratewatch.sources import segments, stores
+from ratewatch.sources.segments import live_segments
 from ratewatch.streaming.jobs import archive_events
 from tests.helpers import events_df, spark_rows
 
@@ -44,16 +45,59 @@ def test_unfinished_merges_and_batches_are_left_out(spark, scratch):
     archived(spark, scratch, range(3))
     rows = spark_rows(stores.read_archive(spark, scratch))
     stores.merge_archive(spark, scratch)
-    base = next(name for name in os.listdir(scratch) if name.startswith("_base"))
+    base = next(name for name in os.listdir(scratch) if name.startswith("_merged"))
     os.remove(os.path.join(scratch, base, "_SUCCESS"))  # as if the merge had been interrupted
     assert spark_rows(stores.read_archive(spark, scratch)) == rows
     os.remove(os.path.join(scratch, "batch=1", "_SUCCESS"))  # as if batch 1 were being written
     stores.merge_archive(spark, scratch)
-    held = stores.contents(spark, scratch)
-    assert (held.covered, held.batches) == (0, [1, 2])
+    assert [(s.first, s.last) for s in live_segments(spark, scratch)] == [(0, 0), (1, 1), (2, 2)]
     assert spark_rows(stores.read_archive(spark, scratch)) == rows
 
 
+def entries(spark, batch):
+    """One lookup entry for the same IP in every batch, and one that comes once."""
+    rows = [("a", batch, batch + 10, 30 + batch, batch + 610), (f"b{batch}", batch, batch + 10, 21, batch + 610)]
+    times = [F.timestamp_seconds(c).alias(c) for c in ("window_start", "window_end")]
+    frame = spark.createDataFrame(rows[: 1 + (batch % 40 == 0)], "ip string, window_start long, window_end long, count long, expires_at long")
+    return frame.select("ip", *times, "count", F.timestamp_seconds("expires_at").alias("expires_at")).coalesce(1)
+
+
+def test_a_lookup_stays_small_while_a_job_writes_it(spark, scratch):
+    upkeep = stores.Upkeep(spark, scratch, stores.LOOKUP_SCHEMA, keep=stores.latest_entries)
+    for batch in range(100):
+        stores.write_batch(entries(spark, batch), scratch, batch)
+        upkeep.after(batch)
+    held = stores.read_batches(spark, scratch, stores.LOOKUP_SCHEMA)
+    assert held.count() < 2 * segments.FEWEST + 3 and len(live_segments(spark, scratch)) < 2 * segments.FEWEST
+    assert len(os.listdir(scratch)) < 4 * segments.FEWEST  # replaced folders are gone
+    latest = {r["ip"]: r["count"] for r in stores.read_lookup(spark, scratch).collect()}
+    assert latest == {"a": 129, "b0": 21, "b40": 21, "b80": 21}
+    stores.merge_batches(spark, scratch, stores.LOOKUP_SCHEMA, keep=stores.unexpired(), whole=True)
+    assert stores.read_batches(spark, scratch, stores.LOOKUP_SCHEMA).count() == 4
+    now = F.timestamp_seconds(F.lit(650))
+    stores.merge_batches(spark, scratch, stores.LOOKUP_SCHEMA, keep=stores.unexpired(now), whole=True)
+    assert {r["ip"] for r in stores.read_lookup(spark, scratch).collect()} == {"a", "b80"}
+
+
+def test_small_batches_do_not_rewrite_an_archive(spark, scratch, monkeypatch):
+    large = encode_events(events_df(spark, [(f"10.0.{k % 250}.{k}", 86400 * (k % 2)) for k in range(5000)]))
+    archive_events(large, scratch, 0)
+    rows = stores.read_archive(spark, scratch).count()
+    upkeep = stores.Upkeep(spark, scratch, stores.ARCHIVE_SCHEMA, ["event_date"])
+    for batch in range(1, 13):
+        archived(spark, scratch, [batch])
+        upkeep.after(batch)
+    live = live_segments(spark, scratch)
+    assert (live[0].first, live[0].last) == (0, 0) and any(not s.is_batch for s in live)
+    assert len(live) <= 2 + segments.FEWEST and stores.read_archive(spark, scratch).count() == rows + 48
+    monkeypatch.setattr(segments, "FULL", segments.folder_size(spark, f"{scratch}/batch=0"))
+    stores.merge_archive(spark, scratch)  # the first batch is of full size now
+    assert [(s.first, s.last) for s in live_segments(spark, scratch)] == [(0, 0), (1, 12)]
+    before = sorted(os.listdir(scratch))
+    stores.merge_archive(spark, scratch)
+    assert sorted(os.listdir(scratch)) == before and stores.read_archive(spark, scratch).count() == rows + 48
+
+
 @pytest.mark.parametrize("name", ["parquet", "orc", "json"])
 def test_formats_keep_the_rows(spark, scratch, name):
     store = stores.Store(scratch, name, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})

@@ -129,7 +129,7 @@ def test_restart_and_retried_batch_leave_one_mark(spark, scratch):
     assert stores.read_history(spark, targets.history).count() == 0
 
     deliver(as_log(spark, events_df(spark, [(A, 100)] * 6), 100), src, "2", 2)
-    writer = jobs.store_writer(targets, SPEC)
+    writer = jobs.store_writer(spark, targets, SPEC)
 
     def write_then_fail(batch, batch_id):
         writer(batch, batch_id)
