@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 
 from ratewatch.functions.times import TimeLike, ts_lit
 from ratewatch.model import BOT_KEY_PREFIX
-from ratewatch.operators import history, lookup
+from ratewatch.operators import history, lookup, periods
 from ratewatch.sources.storage import join_path, new_run_dir
-from ratewatch.sources.stores import BATCH_COLUMN, read_batches, replace_rows
+from ratewatch.sources.stores import (
+    BATCH_COLUMN,
+    merge_batches,
+    next_batch,
+    read_batches,
+    replace_rows,
+    write_batch,
+)
 from ratewatch.sources.tables import read_table
 
 
@@ -121,3 +128,14 @@ def store_reconciliation(
     live = lookup.list_active_bots(_kv(spark, folder), as_of)
     marked = _marks(spark, folder).where(F.col("marked_at") <= ts_lit(as_of)).select("ip")
     return history.store_reconciliation(live, marked)
+
+
+def distinct_bots_by_period(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """How many different bots were marked per hour, per day and over all, by the
+    summaries that a store holds once those of the exported history are added to it.
+    Without a store, a new one is made."""
+    store = store or join_path(new_run_dir(spark, "hourly-bots"), "store")
+    marks = read_table(spark, folder, "bot_marks")
+    write_batch(periods.hourly_summaries(marks), store, next_batch(spark, store))
+    merge_batches(spark, store, periods.SUMMARY_SCHEMA, keep=lambda rows: periods.united(rows, BATCH_COLUMN))
+    return periods.distinct_bots(read_batches(spark, store, periods.SUMMARY_SCHEMA))

@@ -94,6 +94,11 @@ def write_batch(rows: DataFrame, store: str | Store, batch_id: int, by: Sequence
         writer.mode("overwrite").partitionBy(*by).save(batch_folder(store.path, batch_id))
 
 
+def next_batch(spark: SparkSession, store: str | Store) -> int:
+    """The number after the last batch of a store kept as files; 0 for a new one."""
+    return max((s.last for s in live_segments(spark, Store.of(store).path)), default=-1) + 1
+
+
 def drop_batch(spark: SparkSession, store: str | Store, batch_id: int) -> None:
     """Remove the folder of a batch that the caller itself wrote in this run."""
     path = Store.of(store).path
