@@ -16,8 +16,9 @@ threshold are generalised, terms above a higher one removed, in every document.
 Near copies of one text have one vote together, so copies, edited or not, prove
 nothing, while a signature under unrelated texts does. Copies are told by their
 whole texts, through MinHash. All of it runs on built-in functions. A null text
-is empty. Texts that share a doc_id have the same terms hidden and one vote, and
-so have those without a doc_id.
+is empty, very long texts are searched whole. Documents may share a doc_id or have
+none; each keeps its own spans, and repeated rows have one vote. Other columns are
+ignored; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -172,13 +173,16 @@ def disclosing_terms(
         .where(F.col("disclosure") >= threshold)
         .select("term", (F.col("disclosure") >= remove).alias("removed"))
     )
-    return held.join(terms, "term").distinct()
+    return held.join(sent_if_small(durable(terms)), "term").distinct()
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id and `spans`, an array of (kind, start, end,
     rank, put): rank is the order of the kinds, with `term` the last, and `put`
     what belongs in the span's place."""
+    # Documents that share a doc_id are told apart by their texts.
+    named = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id")
+    docs = docs.select(named, "text")
     found = durable(personal_data(docs))
     kinds = F.array(*map(F.lit, [*FORMS, "term"]))
     span = lambda put: F.struct(
@@ -207,5 +211,5 @@ def private_spans(docs: DataFrame) -> DataFrame:
         .agg(F.collect_set("span").alias("more"))
     )
     return formal.join(by_term, "doc_id", "left").select(
-        "doc_id", F.concat("spans", F.coalesce("more", F.array())).alias("spans")
+        "doc_id.doc_id", F.concat("spans", F.coalesce("more", F.array())).alias("spans")
     )

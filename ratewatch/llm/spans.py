@@ -14,13 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: A text next to a match is followed beyond this many other matches.
+MOST_BETWEEN = 8
+
+
 def occurrences(
     docs: DataFrame, patterns: Mapping[str, str | Column], around: int = 0
 ) -> DataFrame:
     """A row (row, doc_id, kind, start, end, match) for every leftmost,
     non-overlapping match of each pattern, and one without kind for a document
     without matches. `row` tells apart documents that share a doc_id. `before`
-    and `after` hold up to `around` characters next to the match."""
+    and `after` hold up to `around` characters next to the match, with a space in the
+    place of other matches of the pattern, up to MOST_BETWEEN of them."""
     text = F.coalesce("text", F.lit(""))
     columns = {}
     for kind, pattern in patterns.items():
@@ -38,11 +43,22 @@ def occurrences(
         for kind in patterns
     }
 
+    def beside(kind: str, nth: Column) -> list[Column]:
+        """The text before and after a match. Each piece gives no more than `around`
+        characters, from the end next to the match."""
+        if not around:
+            return []
+        first = F.greatest(nth - MOST_BETWEEN, F.lit(0))
+        earlier = F.slice(f"piece_{kind}", first + 1, nth + 1 - first)
+        later = F.slice(f"piece_{kind}", nth + 2, F.lit(MOST_BETWEEN + 1))
+        return [
+            F.right(F.array_join(F.transform(earlier, lambda p: F.right(p, F.lit(around))), " "), F.lit(around)).alias("before"),
+            F.left(F.array_join(F.transform(later, lambda p: F.left(p, F.lit(around))), " "), F.lit(around)).alias("after"),
+        ]
+
     def entries(kind: str) -> Column:
         zipped = F.arrays_zip(
-            F.col(f"match_{kind}").alias("match"),
-            F.col(f"piece_{kind}").alias("piece"),
-            F.slice(f"piece_{kind}", 2, F.greatest(F.size(f"match_{kind}"), F.lit(0))).alias("next"),
+            F.col(f"match_{kind}").alias("match"), F.col(f"piece_{kind}").alias("piece")
         )
         return F.transform(
             F.filter(F.coalesce(zipped, F.array()), lambda x: x["match"].isNotNull()),
@@ -52,8 +68,7 @@ def occurrences(
                 F.length(x["piece"]).alias("gap"),
                 F.length(x["match"]).alias("length"),
                 x["match"].alias("match"),
-                F.right(x["piece"], F.lit(around)).alias("before"),
-                F.left(x["next"], F.lit(around)).alias("after"),
+                *beside(kind, nth),
             ),
         )
 
