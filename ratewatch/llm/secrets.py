@@ -5,10 +5,12 @@ cloud access keys, and long hexadecimal strings. Beside them, every long string
 is searched with a sliding window: where the Shannon entropy of the window
 exceeds the limit for the string's class of characters, the string is reported
 from the first such window to the last, unless the allow-list knows it or a known
-form covers it. The entropy is kept up to date as a character enters and another
+form covers it. Placeholders within a string count as one repeated letter. The entropy is kept up to date as a character enters and another
 leaves, never computed anew.
 
-All of it runs on built-in functions. A null text is empty.
+All of it runs on built-in functions. A null text is empty, very long texts are
+searched whole. Repeated rows and documents that share a doc_id are searched each. Other
+columns are ignored; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -30,30 +32,43 @@ KNOWN_FORMS = {
 }
 
 WIDTH = 20
-#: Long strings that hold a digit, from where they begin.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+#: Long strings, from where they begin.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
 #: Bits per character that a window must exceed, by class of characters: the
 #: first pattern that fits the whole string decides. With letters of one case, words
 #: joined by signs, as in paths, look as random as keys: such a string needs an
 #: unbroken stretch of WIDTH letters and digits. Fewer than one in a hundred random
-#: strings of that length stay below the limit. Others are never reported.
+#: strings of that length stay below the limit.
+#: Long words come close to random letters in entropy. So letters alone must also look
+#: unlike words: capitals in odd places, or six consonants in a row. Of random strings of
+#: 24 letters, nine in ten are found with both cases and two in three with one.
 CLASSES = {
     r"^[0-9A-F]*[A-F][0-9A-F]*$": 3.0,
-    rf"^[A-Z0-9+/_=-]*(?![0-9]{{{WIDTH}}})[A-Z0-9]{{{WIDTH}}}[A-Z0-9+/_=-]*$": 3.2,
-    rf"^[a-z0-9+/_=-]*(?![0-9]{{{WIDTH}}})[a-z0-9]{{{WIDTH}}}[a-z0-9+/_=-]*$": 3.2,
+    rf"^(?=.*[0-9])[A-Z0-9+/_=-]*(?![0-9]{{{WIDTH}}})[A-Z0-9]{{{WIDTH}}}[A-Z0-9+/_=-]*$": 3.2,
+    rf"^(?=.*[0-9])[a-z0-9+/_=-]*(?![0-9]{{{WIDTH}}})[a-z0-9]{{{WIDTH}}}[a-z0-9+/_=-]*$": 3.2,
     r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]+$": 3.6,
     r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$": 3.8,
+    r"^(?=(?:[A-Za-z]*?[a-z][A-Z](?![a-z]{2})){2})[A-Za-z]+$": 3.6,
+    r"^(?i:(?=[a-z]*[b-df-hj-np-tv-xz]{6}))(?:[a-z]+|[A-Z]+)$": 3.6,
 }
 
-#: Strings that look random but are harmless: placeholders, runs of the
-#: alphabet, and universally unique identifiers.
-ALLOWED = (
-    r"(?i)example|placeholder|changeme|xxxx|01234567|abcdefgh"
-    r"|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
+#: Strings that look random but are harmless, such as universally unique identifiers.
+ALLOWED = r"^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
+#: Parts of placeholders and runs of the alphabet. They add nothing to the entropy of the
+#: string around them, which may still hold a secret.
+HARMLESS = (
+    "example placeholder changeme 01234567 12345678 abcdefgh ijklmnop qrstuvwx".split()
 )
 
 
+def without_harmless(string: Column) -> Column:
+    """The string with one repeated letter in the place of each harmless part."""
+    for part in HARMLESS:
+        string = F.regexp_replace(string, f"(?i){part}", "x" * len(part))
+    return string
+
+
 def random_part(string: str, limit: Column, width: int = WIDTH) -> Column:
     """(first, last): where the first and the last window of `width` characters
     with more than `limit` bits per character end, counted from zero; both null
@@ -96,7 +111,7 @@ def secret_spans(docs: DataFrame, allowed: str = ALLOWED) -> DataFrame:
     part = F.when(F.col("limit").isNotNull(), random_part("chars", F.col("limit")))
     found = (
         found.withColumn("limit", F.when(searched, limit))
-        .withColumn("chars", F.when(F.col("limit").isNotNull(), F.split("match", "")))
+        .withColumn("chars", F.when(F.col("limit").isNotNull(), F.split(without_harmless(F.col("match")), "")))
         .withColumn("part", part)
         .withColumn("begin", F.col("start"))
         .withColumn(
