@@ -10,7 +10,8 @@ easily as they learn it, so both tables follow every change, and removing what
 was added restores the index.
 
 A line is compared without white space at its ends and with A to Z in lower
-case. A null text is one empty line. Each row is a document: rows that share a
+case. A null text is one empty line, very long texts are cleaned whole, and an empty
+table gives no rows. Each row is a document: rows that share a
 doc_id count one by one, and are kept or lose a line together.
 """
 
@@ -23,18 +24,25 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratewatch.sources.storage import durable
+from ratewatch.sources.storage import durable, sent_if_small
 
 REFERENCES = "line binary, doc_id long"
 FILTERS = "shard int, filter binary"
 
-#: Filters are sent to every task only up to this many bytes in all. Beyond,
-#: all lines are looked up in the exact counts, with the same result.
+#: Filters are sent to every task only up to this many bytes in all. Beyond, lines are
+#: sent to the filter of their shard.
 MOST_FILTER_BYTES = 64 << 20
+#: How many frequent lines a shard has, more or less. The number of shards follows.
+SHARD_LINES = 200_000
+#: Copies of each filter, so that a line which a third of all documents hold is looked
+#: up by several tasks.
+COPIES = 8
+#: Changes are kept beside the references until there are this many.
+MOST_CHANGES = 8
 
 
 def line_key(line: bytes) -> bytes:
@@ -112,6 +120,12 @@ def shard_of(digest: bytes, shards: int) -> int:
     return int.from_bytes(digest[8:12], "little") % shards
 
 
+def shard_column(shards: int) -> Column:
+    """The same as shard_of(), from bytes 9 to 12 of the digest, lowest first."""
+    byte = lambda k: F.conv(F.hex(F.substring("line", k, 1)), 16, 10).cast("long")
+    return (sum((byte(9 + k) * (1 << 8 * k) for k in range(1, 4)), byte(9)) % shards).cast("int")
+
+
 def line_rows(docs: DataFrame, shortest: int, filters: list[CuckooFilter] | None = None) -> DataFrame:
     """(line, doc_id) for each different long line of each document; given the
     filters of all shards, only for lines that they know."""
@@ -143,7 +157,9 @@ def line_rows(docs: DataFrame, shortest: int, filters: list[CuckooFilter] | None
 
 @dataclass(frozen=True)
 class LineIndex:
-    """An immutable state of the index; adding and removing give the next one.
+    """An immutable state of the index; adding and removing give the next one. Only
+    what a change touches is counted and written: the lines of the documents that come or
+    go. The number of shards follows the number of frequent lines.
 
     To keep a state between runs, write the three tables and read them back.
     """
@@ -153,7 +169,8 @@ class LineIndex:
     filters: DataFrame  # shard, filter: cuckoo filters of the frequent lines
     shortest: int = 20
     least_docs: int = 3
-    shards: int = 64
+    shards: int = 1
+    changes: int = -1  # since the references were last written; -1 if there are none
 
     @classmethod
     def empty(cls, spark: SparkSession, **limits: int) -> LineIndex:
@@ -165,28 +182,42 @@ class LineIndex:
         )
 
     def add(self, docs: DataFrame) -> LineIndex:
-        return self._next(self.references.union(line_rows(docs, self.shortest)))
+        new = durable(line_rows(docs, self.shortest))
+        return self._next(self.references.union(new), new)
 
     def remove(self, doc_ids: DataFrame) -> LineIndex:
         """Forget the documents of a table with a column doc_id."""
-        gone = doc_ids.select("doc_id").distinct()
-        return self._next(self.references.join(gone, "doc_id", "left_anti").select("line", "doc_id"))
-
-    def _next(self, references: DataFrame) -> LineIndex:
-        references = durable(references)
-        frequent = durable(
-            references.groupBy("line")
+        gone = durable(doc_ids.select("doc_id").distinct())
+        lost = durable(self.references.join(gone, "doc_id", "left_semi").select("line", "doc_id"))
+        return self._next(self.references.join(gone, "doc_id", "left_anti").select("line", "doc_id"), lost)
+
+    def _next(self, references: DataFrame, changed: DataFrame) -> LineIndex:
+        """The state after some references came or went. Only their lines are counted
+        anew, and the references are written again after several changes only."""
+        changes = self.changes + 1
+        if changes > MOST_CHANGES:
+            references, changes = durable(references), 0
+        lines = durable(changed.select("line").distinct())
+        affected = references if self.changes < 0 else references.join(sent_if_small(lines), "line", "left_semi")
+        counted = (
+            affected.groupBy("line")
             .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_id"))
             .where(F.col("n_docs") >= self.least_docs)
         )
+        frequent = durable(self.frequent.join(lines, "line", "left_anti").unionByName(counted))
+        shards = 1 << max(0, frequent.count() // SHARD_LINES).bit_length()
+        index = replace(self, references=references, frequent=frequent, changes=changes)
+        if shards > self.shards:  # all filters anew, in more shards
+            index = replace(index, shards=shards, filters=self.filters.limit(0))
+            before = frequent.limit(0)
+        else:
+            before = self.frequent
         new = F.col("n_docs").isNotNull().cast("int")
         old = F.col("was").isNotNull().cast("int")
-        changes = frequent.join(
-            self.frequent.select("line", F.col("n_docs").alias("was")), "line", "full"
-        ).select("line", new.alias("now"), old.alias("before"))
-        return replace(
-            self, references=references, frequent=frequent, filters=durable(self._follow(changes))
+        moves = frequent.join(before.select("line", F.col("n_docs").alias("was")), "line", "full").select(
+            "line", new.alias("now"), old.alias("before")
         )
+        return replace(index, filters=durable(index._follow(moves)))
 
     def _follow(self, changes: DataFrame) -> DataFrame:
         """The filters after lines became frequent or ceased to be. A filter that
@@ -204,10 +235,7 @@ class LineIndex:
                 filter_ = CuckooFilter(room)
             return pd.DataFrame({"shard": [key[0]], "filter": [pickle.dumps(filter_)]})
 
-        # The same shard as shard_of(), from bytes 9 to 12 of the digest, lowest first.
-        byte = lambda k: F.conv(F.hex(F.substring("line", k, 1)), 16, 10).cast("long")
-        number = sum((byte(9 + k) * (1 << 8 * k) for k in range(1, 4)), byte(9))
-        sharded = changes.withColumn("shard", (number % self.shards).cast("int"))
+        sharded = changes.withColumn("shard", shard_column(self.shards))
         return (
             self.filters.groupBy("shard")
             .cogroup(sharded.groupBy("shard"))
@@ -222,13 +250,48 @@ class LineIndex:
         held = {r["shard"]: pickle.loads(r["filter"]) for r in self.filters.collect()}
         return [held.get(shard) or CuckooFilter(0) for shard in range(self.shards)]
 
-    def clean(self, docs: DataFrame) -> DataFrame:
+    def _known(self, docs: DataFrame) -> DataFrame:
+        """(line, doc_id) for the lines of the documents that the filters know."""
+        small = self._small_filters()
+        if small is not None:
+            return line_rows(docs, self.shortest, small)
+
+        # A filter, then the lines to look up in it. A shard without a filter has no
+        # frequent lines; what another's filter lets through there is only looked up in vain.
+        copies = F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy")
+        place = [shard_column(self.shards).alias("shard"), F.pmod(F.xxhash64("doc_id"), F.lit(COPIES)).cast("int").alias("copy")]
+        rows = self.filters.select("shard", copies, "filter").unionByName(
+            line_rows(docs, self.shortest).select(*place, "line", "doc_id"), allowMissingColumns=True
+        )
+
+        def known(batches):
+            found = CuckooFilter(0)
+            for batch in batches:
+                filters, lines = (batch.column(k).to_pylist() for k in (0, 1))
+                hashes = np.array([hash_of(line) if line else 0 for line in lines], np.uint64)
+                keep = np.zeros(len(lines), bool)
+                new = [k for k, held in enumerate(filters) if held is not None]
+                for start, end in zip([-1, *new], [*new, len(lines)]):
+                    if start >= 0:
+                        found = pickle.loads(filters[start])
+                    keep[start + 1 : end] = found.contains(hashes[start + 1 : end])
+                yield pa.RecordBatch.from_arrays(batch.columns[1:], ["line", "doc_id"]).filter(pa.array(keep))
+
+        return (
+            rows.repartition("shard", "copy")
+            .sortWithinPartitions("shard", "copy", F.col("filter").isNull())
+            .select("filter", "line", "doc_id")
+            .mapInArrow(known, REFERENCES)
+        )
+
+    def clean(self, docs: DataFrame, count: bool = True) -> DataFrame:
         """The documents without their frequent lines, except in the document
-        with the largest doc_id that holds a line. Adds `n_lines`, before, and
-        `n_dropped`; columns that have these names are replaced."""
-        docs = docs.drop("n_lines", "n_dropped")
+        with the largest doc_id that holds a line. With `count`, adds `n_lines`, before,
+        and `n_dropped`; columns that have these names are then replaced."""
+        counts = ["n_lines", "n_dropped"] if count else []
+        docs = docs.drop(*counts)
         dropped = (
-            line_rows(docs, self.shortest, self._small_filters())
+            self._known(docs)
             .join(self.frequent, "line")
             .where(~F.col("doc_id").eqNullSafe(F.col("last_id")))
             .groupBy("doc_id")
@@ -249,15 +312,12 @@ class LineIndex:
                     texts.append(b"\n".join(kept).decode("utf-8", "replace"))
                     before.append(len(lines))
                     lost.append(len(lines) - len(kept))
-                columns = [*batch.columns[:-1], pa.array(before, pa.int64()), pa.array(lost, pa.int64())]
+                numbers = [pa.array(before, pa.int64()), pa.array(lost, pa.int64())][: len(counts)]
+                columns = [*batch.columns[:-1], *numbers]
                 columns[at] = pa.array(texts, pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    columns, [*batch.schema.names[:-1], "n_lines", "n_dropped"]
-                )
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], *counts])
 
-        schema = T.StructType(
-            [*docs.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())]
-        )
+        schema = T.StructType([*docs.schema.fields, *(T.StructField(c, T.LongType()) for c in counts)])
         return (
             docs.withColumn("text", F.col("text").cast("binary"))
             .join(dropped, "doc_id", "left")
