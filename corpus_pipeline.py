@@ -34,7 +34,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take long lines that three or more documents hold out of all but one."""
-    cleaned = LineIndex.empty(spark).add(docs).clean(docs)
+    cleaned = LineIndex.empty(spark).add(docs).clean(docs, count=False)
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return cleaned.withColumn("n_chars", length).select(*docs.columns)
 
