@@ -291,10 +291,10 @@ def profile_detections(
     One scan serves every profile: each event is paired with the profile names
     (a literal list, not a join), each profile's rule is looked up from a
     literal map, and the pane plan runs keyed by (profile, ip).
-    Returns profile, window_start, window_end, <key>, count.
+    Returns profile, window_start, window_end, <key>, count; no rows without profiles.
     """
     if not profiles:
-        raise ValueError("no rule profiles given")
+        events, profiles = events.where("false"), {"": SPEC}
 
     def lookup(value) -> Column:
         pairs = [x for name, r in profiles.items() for x in (F.lit(name), F.lit(int(value(r))).cast("long"))]

@@ -268,7 +268,8 @@ def active_bots_by_profile(
     last = max((r.ttl + r.window for r in profiles.values()), default=0)
     seen = detect.events_until(_events(spark, folder), as_of, last=last).where(F.col("ip").isNotNull())
     detections = detect.profile_detections(seen, profiles)
-    ttl = F.create_map(*[x for name, r in profiles.items() for x in (F.lit(name), F.lit(r.ttl))])
+    known = {"": SPEC, **profiles}  # a map needs an entry, also without profiles
+    ttl = F.create_map(*[x for name, r in known.items() for x in (F.lit(name), F.lit(r.ttl))])
     latest = detections.groupBy("profile", "ip").agg(F.max("window_end").alias("_last"))
     listed = latest.select(
         "profile",
