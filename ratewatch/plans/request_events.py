@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratewatch.functions.times import TimeLike, to_epoch_seconds, ts_lit
 from ratewatch.model import DEPLOYED, SPEC, Rule
-from ratewatch.operators import audit, detect, episodes, history, lookup
+from ratewatch.operators import audit, detect, episodes, history, lookup, networks
 from ratewatch.operators.events import encode_events as encode
 from ratewatch.plans.sql import VALID_REQUEST_EVENTS, spec_detections, spec_windows
 from ratewatch.sources import stores
@@ -477,6 +477,12 @@ def missed_late_detections(spark: SparkSession, folder: str, rule: Rule = SPEC)
     return audit.missed_detections(read_table(spark, folder, "request_deliveries"), rule)
 
 
+def rotating_address_bots(spark: SparkSession, folder: str, rule: Rule = SPEC) -> DataFrame:
+    """Bots that stay below the limit per address by using many addresses of one IPv6
+    network."""
+    return networks.rotating_bots(_events(spark, folder), rule)
+
+
 TOP_OFFENDING_IPS_SQL = f"""
 SELECT * FROM ({FLAGGED_IP_SUMMARY_SQL}) AS s
 ORDER BY violating_windows DESC, max_count DESC, ip
