@@ -15,7 +15,7 @@ from ratewatch.model import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 # Strict JSON: single-quoted strings are not JSON. Field names are matched
 # case-sensitively; a field of the wrong JSON type becomes null on its own while
 # the other fields of the object are kept.
-_JSON_OPTIONS = {
+STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
@@ -51,7 +51,7 @@ def decode_payload(value: str | Column = "value") -> Column:
     three nulls; a missing, null or wrongly typed field gives null in that field.
     """
     text, checksum = with_end_mark(_col(value).cast("string"))
-    found = F.from_json(text, _PAYLOAD, _JSON_OPTIONS)
+    found = F.from_json(text, _PAYLOAD, STRICT_JSON)
     string = lambda x: F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
     events = F.transform(
         F.filter(F.array(found), lambda values: (F.size(values) == 2) & (values[1]["checksum"] == checksum)),
