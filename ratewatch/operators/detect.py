@@ -317,14 +317,20 @@ def profile_detections(
     return out.select("profile", "window_start", "window_end", key, "count")
 
 
+def window_tally(counts: DataFrame) -> DataFrame:
+    """(ip, count, windows): in how many windows an IP has a count."""
+    return counts.groupBy("ip", "count").agg(F.count("*").alias("windows"))
+
+
 def threshold_impact(counts: DataFrame) -> DataFrame:
     """For every whole threshold from 1 to the greatest count: how many (window,
-    ip) pairs and how many IPs have a count above it.
+    ip) pairs and how many IPs have a count above it, from a `window_tally`, which is
+    read more than once.
 
-    Counts are first summed up to one row per distinct value, so the running
+    The tally is first summed up to one row per distinct count, so the running
     totals, from the greatest value down, need one small task.
     """
-    pairs = counts.groupBy("count").agg(F.count("*").alias("pairs"))
+    pairs = counts.groupBy("count").agg(F.sum("windows").alias("pairs"))
     peaks = counts.groupBy("ip").agg(F.max("count").alias("count"))
     ips = peaks.groupBy("count").agg(F.count("*").alias("ips"))
     values = pairs.join(ips, "count", "left")

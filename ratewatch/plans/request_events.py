@@ -8,6 +8,8 @@ SQL over the table and are used to test the jobs.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +77,8 @@ def threshold_impact(spark: SparkSession, folder: str, rule: Rule = SPEC) -> Dat
     """How many windows and IPs each possible threshold would flag, to choose
     the threshold before deploying it."""
     named = _events(spark, folder).where(F.col("ip").isNotNull())
-    return detect.threshold_impact(detect.window_counts(detect.timed_events(named), rule.window, rule.slide))
+    counts = detect.detect_bots(named, replace(rule, threshold=0))  # all windows with requests
+    return detect.threshold_impact(materialize(detect.window_tally(counts), "window-tally"))
 
 
 # ---------------------------------------------------------------- detection
