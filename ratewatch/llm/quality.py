@@ -1,14 +1,14 @@
 """Document quality by weak supervision.
 
-Simple rules look at a text and vote good, bad, or abstain. No rule decides
-alone: expectation-maximisation over the votes of all documents estimates how
-often each rule is right, on good text and on text with each kind of defect, and
-the posterior probability of good text is the verdict. Only the counts of the distinct vote patterns reach the
-driver, at most 3 to the power of the number of rules.
-
-A null text counts as empty, very long texts are measured whole, and repeated rows
-are judged each. An empty table gives no rows. Columns of the input are kept; a column that has
-the name of a new one is replaced.
+Simple rules look at a text and vote good, bad, or abstain. No rule decides alone:
+expectation-maximisation over the votes of all documents estimates how often each rule
+is right, on good text and on text with each kind of defect, and the posterior
+probability of good text is the verdict. Only the counts of the distinct vote patterns
+reach the driver, at most 3 to the power of the number of rules.
+
+A null text counts as empty, very long texts are measured whole, and repeated rows are
+judged each. An empty table gives no rows. Columns of the input are kept; a column
+that has the name of a new one is replaced.
 """
 
 from __future__ import annotations

@@ -1,16 +1,16 @@
 """Credentials in texts: known forms, and strings too random to be words.
 
-Three known forms are always reported: values assigned to names like `token`,
-cloud access keys, and long hexadecimal strings. Beside them, every long string
-is searched with a sliding window: where the Shannon entropy of the window
-exceeds the limit for the string's class of characters, the string is reported
-from the first such window to the last, unless the allow-list knows it or a known
-form covers it. Placeholders within a string count as one repeated letter. The entropy is kept up to date as a character enters and another
-leaves, never computed anew.
+Three known forms are always reported: values assigned to names like `token`, cloud
+access keys, and long hexadecimal strings. Beside them, every long string is searched
+with a sliding window: where the Shannon entropy of the window exceeds the limit for
+the string's class of characters, the string is reported from the first such window to
+the last, unless the allow-list knows it or a known form covers it. Placeholders
+within a string count as one repeated letter. The entropy is kept up to date as a
+character enters and another leaves, never computed anew.
 
 All of it runs on built-in functions. A null text is empty, very long texts are
-searched whole. Repeated rows and documents that share a doc_id are searched each. Other
-columns are ignored; an empty table gives no rows.
+searched whole. Repeated rows and documents that share a doc_id are searched each.
+Other columns are ignored; an empty table gives no rows.
 """
 
 from __future__ import annotations
