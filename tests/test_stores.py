@@ -58,7 +58,8 @@ def entries(spark, batch):
     """One lookup entry for the same IP in every batch, and one that comes once."""
     rows = [("a", batch, batch + 10, 30 + batch, batch + 610), (f"b{batch}", batch, batch + 10, 21, batch + 610)]
     times = [F.timestamp_seconds(c).alias(c) for c in ("window_start", "window_end")]
-    frame = spark.createDataFrame(rows[: 1 + (batch % 40 == 0)], "ip string, window_start long, window_end long, count long, expires_at long")
+    schema = "ip string, window_start long, window_end long, count long, expires_at long"
+    frame = spark.createDataFrame(rows[: 1 + (batch % 40 == 0)], schema)
     return frame.select("ip", *times, "count", F.timestamp_seconds("expires_at").alias("expires_at")).coalesce(1)
 
 
