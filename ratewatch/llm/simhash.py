@@ -10,7 +10,9 @@ bits span too little to fill the space, so some v overlaps all of them evenly,
 and in its table the pair looks equal.
 
 A null text has no shingles and, like an empty one, the fingerprint zero.
-Equal fingerprints are handled once, however many documents share them.
+Equal fingerprints are handled once, however many documents share them. Very long
+texts are read whole, repeated rows give a row each, other columns are ignored, and an
+empty table gives no rows.
 """
 
 from __future__ import annotations
