@@ -5,7 +5,9 @@ columns of `documents`, and returns those it keeps; the last returns the rows in
 training order. Between stages the documents are written to the shared
 checkpoint folder and read back, so a lost executor repeats one stage at most.
 
-Rows without a doc_id can't be matched with a verdict on them and stay.
+Rows without a doc_id can't be matched with a verdict on them and stay. Rows that share
+one stay or go together. Null and empty texts have no words and fail the quality rules.
+Further columns of the documents are kept; an empty table stays empty.
 """
 
 from __future__ import annotations
