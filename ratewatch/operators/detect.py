@@ -3,9 +3,11 @@ threshold that turns a count into a detection.
 
 Two plans give the same rows:
 
-- Streams use Spark's time windows: each event is copied into every window that
-  covers it, counted per (window, ip) with a partial count on the map side, and
-  the counts are kept as state under the watermark.
+- Streams use Spark's time windows, counted with a partial count on the map side and
+  kept as state under the watermark. In append mode the watermark closes each window on
+  its own, so each has its own row. Otherwise, neighbouring windows share a row (see
+  `window_groups`): an event then changes two rows of the state at most, not one for
+  every window that covers it.
 - Batches use panes (Li et al., "No Pane, No Gain", SIGMOD Record 2005). A pane
   is gcd(window, slide) seconds, so every window is a run of whole panes.
   Events are counted per (ip, pane); each pane count is sent to its tumbling
@@ -83,6 +85,59 @@ def window_counts(
     )
 
 
+#: So many neighbouring windows at most share a row while they are counted.
+MOST_TOGETHER = 10
+
+
+def windows_together(window: int, slide: int) -> int:
+    return min(-(-window // slide), MOST_TOGETHER)
+
+
+def window_groups(
+    timed: DataFrame,
+    window: int,
+    slide: int,
+    time_col: str = "event_time",
+    key: str = "ip",
+    changes: bool = False,
+) -> DataFrame:
+    """Window counts with one row per key and group of neighbouring windows: `window`, the
+    group's whole span, <key>, and count_0, count_1 and so on, by window start. With
+    `changes`, changed_0 and so on say when the latest of a window's rows was counted."""
+    together = windows_together(window, slide)
+    span = F.window(
+        F.col(time_col), f"{(together - 1) * slide + window} seconds", f"{together * slide} seconds"
+    )
+    now = [F.current_timestamp().alias("counted_at")] if changes else []
+    named = timed.where(F.col(time_col).isNotNull()).select(key, time_col, span.alias("window"), *now)
+    age = F.unix_micros(time_col) - F.unix_micros("window.start")
+    covered = [
+        (age >= k * slide * 1_000_000) & (age < (k * slide + window) * 1_000_000) for k in range(together)
+    ]
+    counts = [F.count(F.when(c, 1)).alias(f"count_{k}") for k, c in enumerate(covered)]
+    if changes:
+        counts += [F.max(F.when(c, F.col("counted_at"))).alias(f"changed_{k}") for k, c in enumerate(covered)]
+    return named.groupBy("window", key).agg(*counts)
+
+
+def single_windows(
+    groups: DataFrame, window: int, slide: int, key: str = "ip", changes: bool = False
+) -> DataFrame:
+    """The windows of `window_groups` with a row each, also those without requests:
+    window_start, window_end, <key>, count, and `changed` with `changes`."""
+    fields = ["count", "changed"] if changes else ["count"]
+    after = lambda seconds: F.timestamp_micros(F.unix_micros("window.start") + seconds * 1_000_000)
+    rows = [
+        F.struct(
+            after(k * slide).alias("window_start"),
+            after(k * slide + window).alias("window_end"),
+            *[F.col(f"{name}_{k}").alias(name) for name in fields],
+        )
+        for k in range(windows_together(window, slide))
+    ]
+    return groups.select(key, F.inline(F.array(*rows))).select("window_start", "window_end", key, *fields)
+
+
 def over_threshold(counts: DataFrame, threshold: int | Column, count_col: str = "count") -> DataFrame:
     """Keep counts strictly above the threshold; a count equal to it is not kept."""
     limit = threshold if isinstance(threshold, Column) else F.lit(int(threshold))
@@ -118,12 +173,46 @@ def stream_window_counts(
     A stream's watermark starts in 1970, so earlier windows would count as late
     at once. Event times are therefore moved past 1970, and the windows moved back.
     """
-    ahead = seconds_ahead(rule)
+    counts = window_counts(moved_ahead(events, rule, epoch_col, key), rule.window, rule.slide, key=key)
+    return moved_back(counts, rule)
+
+
+def moved_ahead(events: DataFrame, rule: Rule, epoch_col: str = "epochSeconds", key: str = "ip") -> DataFrame:
+    """(key, event_time) of a stream's valid events under the watermark, past 1970."""
     valid = events.where(valid_epoch(epoch_col))
-    timed = valid.select(key, F.timestamp_seconds(F.col(epoch_col) + ahead).alias("event_time"))
-    counts = window_counts(bound_lateness(timed, rule.delay), rule.window, rule.slide, key=key)
-    back = lambda name: F.timestamp_seconds(F.unix_seconds(name) - ahead).alias(name)
-    return counts.select(back("window_start"), back("window_end"), key, "count")
+    time = F.timestamp_seconds(F.col(epoch_col) + seconds_ahead(rule))
+    return bound_lateness(valid.select(key, time.alias("event_time")), rule.delay)
+
+
+def moved_back(windows: DataFrame, rule: Rule) -> DataFrame:
+    """Windows of moved event times where they belong."""
+    back = lambda name: F.timestamp_seconds(F.unix_seconds(name) - seconds_ahead(rule))
+    return windows.withColumns({name: back(name) for name in ("window_start", "window_end")})
+
+
+def grouped_detections(
+    events: DataFrame,
+    rule: Rule = SPEC,
+    changed: bool = True,
+    epoch_col: str = "epochSeconds",
+    key: str = "ip",
+) -> DataFrame:
+    """The detections of a stream whose state has a row for each group of windows: in
+    update mode those that the micro-batch raised, or without `changed`, for complete
+    mode, all so far.
+
+    The watermark closes a group with its last window. Late requests may thus raise
+    windows of an open group that are closed themselves; the writer of each batch leaves
+    them out (`streaming.runs.still_open`).
+    """
+    timed = moved_ahead(events, rule, epoch_col, key)
+    groups = window_groups(timed, rule.window, rule.slide, key=key, changes=changed)
+    most = F.array_max(F.array(*[f"count_{k}" for k in range(windows_together(rule.window, rule.slide))]))
+    windows = single_windows(groups.where(most > rule.threshold), rule.window, rule.slide, key, changed)
+    found = over_threshold(windows, rule.threshold)
+    if changed:
+        found = found.where(F.col("changed") >= F.current_timestamp())
+    return moved_back(found.select("window_start", "window_end", key, "count"), rule)
 
 
 def pane_detections(

@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewatch.model import SPEC, Rule
-from ratewatch.operators.detect import detect_bots, seconds_ahead
+from ratewatch.operators.detect import (
+    detect_bots,
+    grouped_detections,
+    moved_back,
+    single_windows,
+    windows_together,
+)
 from ratewatch.sources.stores import write_batch
-from ratewatch.streaming.runs import start
+from ratewatch.streaming.runs import start, still_open
 
 MODES = ("append", "update", "complete")
 
@@ -43,14 +49,21 @@ def start_detections(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
-    detections = detect_bots(events, rule)
+    grouped = mode != "append"
+    changed = mode == "update"
+    detections = grouped_detections(events, rule, changed) if grouped else detect_bots(events, rule)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = still_open(batch, checkpoint, batch_id, rule) if changed else batch
+        write_batch(found, sink, batch_id)
+
     writer = detections.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if mode == "append":
         writer = writer.format("parquet").option("path", sink)
     else:
-        writer = writer.foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id))
+        writer = writer.foreachBatch(write)
     return start(events.sparkSession, writer, trigger, state_partitions)
 
 
@@ -80,7 +93,10 @@ def open_windows(spark: SparkSession, checkpoint: str, rule: Rule = SPEC) -> Dat
     below the threshold: window_start, window_end, ip, count. They are read from the
     stream's saved state, which stays as it is."""
     state = spark.read.format("statestore").load(checkpoint)
-    time = lambda end: F.timestamp_seconds(F.unix_seconds(f"key.window.{end}") - seconds_ahead(rule))
-    return state.select(
-        time("start").alias("window_start"), time("end").alias("window_end"), "key.ip", "value.count"
-    )
+    # The saved values have no names of their own: first come the counts, then the times.
+    each = range(windows_together(rule.window, rule.slide))
+    fields = [f"count_{k}: bigint" for k in each] + [f"changed_{k}: timestamp" for k in each]
+    values = F.col("value").cast(f"struct<{', '.join(fields)}>").alias("value")
+    groups = state.select("key.window", "key.ip", values).select("window", "ip", "value.*")
+    windows = single_windows(groups, rule.window, rule.slide).where("count > 0")
+    return still_open(moved_back(windows, rule), checkpoint, None, rule)

@@ -15,7 +15,7 @@ from ratewatch.operators.events import encode_events
 from ratewatch.sources import stores
 from ratewatch.sources.tables import Source
 from ratewatch.streaming import jobs
-from ratewatch.streaming.detections import start_detections
+from ratewatch.streaming.detections import open_windows, start_detections
 from ratewatch.streaming.runs import finish
 from tests.helpers import UTC, events_df, window_rows
 
@@ -187,3 +187,35 @@ def test_windows_before_1970_are_found(spark, scratch, mode):
     finish(start_detections(stream, mode, sink, os.path.join(scratch, "ckpt"), SPEC), 300)
     rows = spark.read.parquet(sink) if mode == "append" else stores.read_emitted(spark, sink)
     assert window_rows(rows) == [(s, s + 10, A, 21) for s in range(-109, -99)]
+
+
+def run_deliveries(spark, scratch, deliveries, mode, rule=SPEC):
+    """Run a detection stream over made-up deliveries, one micro-batch each."""
+    src = os.path.join(scratch, "src")
+    for k, rows in enumerate(deliveries):
+        deliver(events_df(spark, rows), src, str(k), k)
+    options = {"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"}
+    stream = spark.readStream.schema(EVENT_SCHEMA).options(**options).parquet(src)
+    sink, checkpoint = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    return finish(start_detections(stream, mode, sink, checkpoint, rule), 300), sink, checkpoint
+
+
+def test_neighbouring_windows_share_their_state(spark, scratch):
+    _, _, checkpoint = run_deliveries(spark, scratch, [[(A, 104)]], "update")
+    assert spark.read.format("statestore").load(checkpoint).count() == 2
+    assert window_rows(open_windows(spark, checkpoint)) == [(s, s + 10, A, 1) for s in range(95, 105)]
+
+
+def test_late_requests_leave_closed_windows_of_an_open_group(spark, scratch):
+    rows = [[(B, 995)], [(B, 995)], [(A, 990)]]
+    _, sink, _ = run_deliveries(spark, scratch, rows, "update", Rule(10, 1, 0, 600, 1))
+    late = [r for r in window_rows(stores.read_emitted(spark, sink)) if r[2] == A]
+    assert late == [(s, s + 10, A, 1) for s in range(985, 991)]
+
+
+def test_an_update_emits_raised_windows_only(spark, scratch):
+    rows = [[(A, 100), (A, 104)], [(A, 109)]]
+    _, sink, _ = run_deliveries(spark, scratch, rows, "update", Rule(10, 1, 0, 600, 60))
+    second = spark.read.schema(stores.DETECTIONS_SCHEMA).parquet(os.path.join(sink, "batch=1"))
+    raised = {100: 3, **dict.fromkeys(range(101, 105), 2), **dict.fromkeys(range(105, 110), 1)}
+    assert window_rows(second) == [(s, s + 10, A, n) for s, n in raised.items()]
