@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewatch.model import DETECTION_COLUMNS, HISTORY_SCHEMA, SPEC, Rule
-from ratewatch.operators.detect import detect_bots
+from ratewatch.operators.detect import grouped_detections
 from ratewatch.operators.events import archive_rows, decode_events
 from ratewatch.operators.lookup import latest_per_ip, with_expiry
 from ratewatch.sources.event_log import read_event_log
@@ -39,7 +39,7 @@ from ratewatch.sources.stores import (
     write_batch,
 )
 from ratewatch.sources.tables import Source
-from ratewatch.streaming.runs import start
+from ratewatch.streaming.runs import start, still_open
 
 
 @dataclass(frozen=True)
@@ -57,11 +57,14 @@ class Targets:
     keep_expired: bool = True
 
 
-def detection_stream(spark: SparkSession, source: Source, rule: Rule = SPEC) -> DataFrame:
+def detection_stream(
+    spark: SparkSession, source: Source, rule: Rule = SPEC, changed: bool = True
+) -> DataFrame:
     """Log records as a stream, decoded and counted: window_start, window_end,
-    ip, count, plus marked_at, the micro-batch's processing time."""
+    ip, count, plus marked_at, the micro-batch's processing time. `changed` is as in
+    `detect.grouped_detections`."""
     records = read_event_log(spark, source, streaming=True)
-    detections = detect_bots(decode_events(records), rule)
+    detections = grouped_detections(decode_events(records), rule, changed)
     return detections.withColumn("marked_at", F.current_timestamp())
 
 
@@ -79,13 +82,14 @@ def history_marks(detections: DataFrame) -> DataFrame:
 
 
 def store_writer(spark: SparkSession, targets: Targets, rule: Rule):
-    """The per-batch writer of `run_bot_detection`: persist the batch once, then
-    write each configured store's folder for this batch and keep the store small."""
+    """The per-batch writer of `run_bot_detection`: persist the batch's open windows once,
+    then write each configured store's folder for this batch and keep the store small."""
     latest = latest_entries if targets.keep_expired else unexpired()
     lookup = targets.lookup and Upkeep(spark, targets.lookup, LOOKUP_SCHEMA, keep=latest)
     history = targets.history and Upkeep(spark, targets.history, HISTORY_SCHEMA, keep=distinct_marks)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = still_open(batch, targets.checkpoint, batch_id, rule)
         batch.persist()
         try:
             if targets.detections:
@@ -147,7 +151,7 @@ def run_snapshot_lookup(
     entry, so no IP is released while any traffic flows; `run_bot_detection`
     releases them on event time instead.
     """
-    stream = detection_stream(spark, source, rule)
+    stream = detection_stream(spark, source, rule, changed=False)
     written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
