@@ -219,3 +219,9 @@ def test_an_update_emits_raised_windows_only(spark, scratch):
     second = spark.read.schema(stores.DETECTIONS_SCHEMA).parquet(os.path.join(sink, "batch=1"))
     raised = {100: 3, **dict.fromkeys(range(101, 105), 2), **dict.fromkeys(range(105, 110), 1)}
     assert window_rows(second) == [(s, s + 10, A, n) for s, n in raised.items()]
+
+
+def test_a_write_to_the_state_needs_one_read(spark, scratch):
+    query, _, _ = run_deliveries(spark, scratch, [[(A, 100)] * 21 + [(B, 300)]], "append")
+    metrics = query.recentProgress[0].stateOperators[0].customMetrics
+    assert 0 < metrics["rocksdbGetCount"] <= metrics["rocksdbPutCount"]
