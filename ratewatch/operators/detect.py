@@ -71,6 +71,9 @@ def window_counts(
     Rows with a null time count nowhere; a null key is its own group; empty
     windows give no row. Returns window_start, window_end, <key>, count.
     """
+    if not timed.isStreaming:
+        counts = single_windows(window_groups(timed, window, slide, time_col, key), window, slide, key)
+        return counts.where("count > 0")
     bucket = F.window(F.col(time_col), f"{int(window)} seconds", f"{int(slide)} seconds")
     return (
         timed.where(F.col(time_col).isNotNull())
