@@ -94,11 +94,14 @@ def run_request_counts(
         try:
             write_batch(found.drop("marked_at"), counts, batch_id)
             if lookup or history:
-                changed = changed_detections(spark, counts, found, rule)
-                if lookup:
-                    write_batch(lookup_rows(changed, rule.ttl), lookup, batch_id)
-                if history:
-                    write_batch(history_marks(changed), history, batch_id)
+                changed = changed_detections(spark, counts, found, rule).persist()
+                try:
+                    if lookup:
+                        write_batch(lookup_rows(changed, rule.ttl), lookup, batch_id)
+                    if history:
+                        write_batch(history_marks(changed), history, batch_id)
+                finally:
+                    changed.unpersist()
         finally:
             found.unpersist()
         for store in filter(None, (kept, listed, marked)):

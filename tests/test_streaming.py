@@ -14,7 +14,7 @@ from ratewatch.model import EVENT_SCHEMA, LOG_RECORD_SCHEMA, SPEC, Rule
 from ratewatch.operators.events import encode_events
 from ratewatch.sources import stores
 from ratewatch.sources.tables import Source
-from ratewatch.streaming import jobs
+from ratewatch.streaming import counts, jobs
 from ratewatch.streaming.detections import open_windows, start_detections
 from ratewatch.streaming.runs import finish
 from tests.helpers import UTC, events_df, window_rows
@@ -225,3 +225,18 @@ def test_a_write_to_the_state_needs_one_read(spark, scratch):
     query, _, _ = run_deliveries(spark, scratch, [[(A, 100)] * 21 + [(B, 300)]], "append")
     metrics = query.recentProgress[0].stateOperators[0].customMetrics
     assert 0 < metrics["rocksdbGetCount"] <= metrics["rocksdbPutCount"]
+
+
+def test_both_stores_use_one_detection(spark, scratch, monkeypatch):
+    kept = []
+    for name in ("lookup_rows", "history_marks"):
+        rows = getattr(counts, name)
+        monkeypatch.setattr(counts, name, lambda found, *a, f=rows: kept.append(found.is_cached) or f(found, *a))
+    src = os.path.join(scratch, "log")
+    deliver(as_log(spark, events_df(spark, [(A, 100)] * 21)), src, "1", 1)
+    source = Source(src, "parquet", {"recursiveFileLookup": "true"})
+    paths = [os.path.join(scratch, name) for name in ("counts", "ckpt", "lookup", "history")]
+    stored, checkpoint, lookup, history = paths
+    finish(counts.run_request_counts(spark, source, stored, checkpoint, SPEC, lookup, history, None), 300)
+    assert kept and all(kept)
+    assert [r["ip"] for r in stores.read_history(spark, history).collect()] == [A]
