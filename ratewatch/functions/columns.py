@@ -44,24 +44,34 @@ def with_end_mark(json: Column) -> tuple[Column, Column]:
     return F.concat(F.lit("["), json, mark), checksum
 
 
+def parsed_payload(value: str | Column = "value") -> Column:
+    """What UTF-8 JSON bytes hold, for `payload_fields`."""
+    text, checksum = with_end_mark(_col(value).cast("string"))
+    return F.struct(F.from_json(text, _PAYLOAD, STRICT_JSON).alias("values"), checksum.alias("checksum"))
+
+
+def payload_fields(parsed: Column) -> list[Column]:
+    """ip, action and epochSeconds of a `parsed_payload`. Each refers to it several times,
+    so it should be a column that is computed already."""
+    values = parsed["values"]
+    event = F.get(values, F.lit(0))
+    whole = (F.size(values) == 2) & (F.get(values, F.lit(1))["checksum"] == parsed["checksum"])
+    string = lambda x: F.when(whole & (F.schema_of_variant(x) == "STRING"), F.try_variant_get(x, "$", "string"))
+    return [
+        string(event["ip"]).alias("ip"),
+        string(event["action"]).alias("action"),
+        F.when(whole, event["epochSeconds"]).alias("epochSeconds"),
+    ]
+
+
 def decode_payload(value: str | Column = "value") -> Column:
     """Parse UTF-8 JSON bytes into a struct of ip, action and epochSeconds.
 
     A null value, text that is not one JSON object, or an array gives a struct of
     three nulls; a missing, null or wrongly typed field gives null in that field.
     """
-    text, checksum = with_end_mark(_col(value).cast("string"))
-    found = F.from_json(text, _PAYLOAD, STRICT_JSON)
-    string = lambda x: F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
-    events = F.transform(
-        F.filter(F.array(found), lambda values: (F.size(values) == 2) & (values[1]["checksum"] == checksum)),
-        lambda values: F.struct(
-            string(values[0]["ip"]).alias("ip"),
-            string(values[0]["action"]).alias("action"),
-            values[0]["epochSeconds"].alias("epochSeconds"),
-        ),
-    )
-    return F.get(events, F.lit(0))
+    once = F.array(parsed_payload(value))
+    return F.get(F.transform(once, lambda parsed: F.struct(*payload_fields(parsed))), F.lit(0))
 
 
 def encode_payload(

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewatch.functions.columns import decode_payload, encode_payload, utc_date, valid_epoch
+from ratewatch.functions.columns import (
+    decode_payload,
+    encode_payload,
+    parsed_payload,
+    payload_fields,
+    utc_date,
+    valid_epoch,
+)
 
 # Decoding outcomes, in the order they are tested; "valid" when none applies.
 OUTCOMES = ("unparsable", "no_ip", "no_time", "time_out_of_range")
@@ -25,11 +32,12 @@ def decode_events(records: DataFrame, value_col: str = "value", keep: tuple[str,
     trimming, no case change). Columns named in `keep` (for example the log
     partition and offset) are carried in front.
 
-    The parsed struct is unpacked by a generator (one row in, one row out), so
-    a later filter on a decoded field cannot be pushed below the parse and
-    repeat it: each payload is parsed once.
+    The parsed payload comes out of a generator (one row in, one row out), so
+    neither its fields nor a later filter on them can repeat the parse: each
+    payload is parsed once.
     """
-    return records.select(*keep, F.inline(F.array(decode_payload(value_col))))
+    parsed = records.select(*keep, F.explode(F.array(parsed_payload(value_col))).alias("_parsed"))
+    return parsed.select(*keep, *payload_fields(F.col("_parsed")))
 
 
 def encode_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -136,3 +136,10 @@ def test_published_records_have_offsets_of_their_own(spark, scratch):
     log = read_event_log(spark, target)
     assert log.count() == ev.dedupe_log_records(log).count() == 30
     assert log.select("partition", "offset").distinct().count() == 30
+
+
+def test_each_payload_is_parsed_once_and_without_interpreted_functions(spark):
+    records = spark.createDataFrame([(b"{}",)], "value binary")
+    decoded = ev.decode_events(records).where("ip = 'a' and epochSeconds > 5")
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1 and "lambda" not in plan
