@@ -240,3 +240,9 @@ def test_both_stores_use_one_detection(spark, scratch, monkeypatch):
     finish(counts.run_request_counts(spark, source, stored, checkpoint, SPEC, lookup, history, None), 300)
     assert kept and all(kept)
     assert [r["ip"] for r in stores.read_history(spark, history).collect()] == [A]
+
+
+def test_a_later_run_need_not_repeat_earlier_changes(spark, scratch):
+    run_deliveries(spark, scratch, [[("a", 1000)], [("a", 1001)]], "update")
+    saved = [name for _, _, names in os.walk(scratch) for name in names if name.endswith((".zip", ".changelog"))]
+    assert saved and all(name.endswith(".zip") for name in saved)
