@@ -22,7 +22,7 @@ from ratewatch.sources.event_log import read_event_log as read_log
 from ratewatch.sources.storage import join_path, new_run_dir
 from ratewatch.sources.tables import Source, read_table
 from ratewatch.streaming import jobs
-from ratewatch.streaming.runs import finish, with_trigger
+from ratewatch.streaming.runs import finish, state_width, with_trigger
 
 
 def _log(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -192,7 +192,8 @@ def late_event_audit(spark: SparkSession, folder: str, lateness: int = SPEC.dela
 def _run_job(spark: SparkSession, folder: str, targets: jobs.Targets, rule: Rule, timeout: float | None) -> None:
     """Run the detection job over the log as one delivery until it is done."""
     source = Source.table(spark, folder, "event_log")
-    query = jobs.run_bot_detection(spark, source, targets, rule)
+    width = state_width(_log(spark, folder))
+    query = jobs.run_bot_detection(spark, source, targets, rule, state_partitions=width)
     finish(query, timeout)
 
 
