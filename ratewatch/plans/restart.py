@@ -19,7 +19,7 @@ from ratewatch.sources.storage import join_path, new_run_dir
 from ratewatch.sources.tables import Source, read_table
 from ratewatch.streaming.counts import apply_rule, counted_detections, run_request_counts
 from ratewatch.streaming.jobs import Targets, run_bot_detection
-from ratewatch.streaming.runs import finish
+from ratewatch.streaming.runs import finish, state_width
 
 SPLIT_AT = "2026-03-03T00:00:00+00:00"
 
@@ -38,7 +38,7 @@ def bot_detection_restart(spark: SparkSession, folder: str, split_at: str = SPLI
     )
     source = Source(source_dir, "parquet", {"recursiveFileLookup": "true"})
     log.where(F.col("timestamp") < cut).write.parquet(join_path(source_dir, "first"))
-    finish(run_bot_detection(spark, source, targets, SPEC))
+    finish(run_bot_detection(spark, source, targets, SPEC, state_partitions=state_width(log)))
     log.where(F.col("timestamp") >= cut).write.parquet(join_path(source_dir, "second"))
     finish(run_bot_detection(spark, source, targets, SPEC))
     return stores.read_emitted(spark, targets.detections)

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ratewatch.plans import event_log
+from ratewatch.plans import event_log, restart
 from ratewatch.sources.storage import scratch_root
 from ratewatch.streaming import runs
 from tests.helpers import events_df
@@ -15,6 +15,7 @@ from tests.test_streaming import as_log
 
 PLANS = [
     event_log.bot_detection_job,
+    restart.bot_detection_restart,
 ]
 
 
