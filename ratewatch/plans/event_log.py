@@ -283,6 +283,7 @@ def active_lookup_snapshot_job(
         lookup,
         join_path(run, "checkpoint"),
         rule,
+        state_partitions=state_width(_log(spark, folder)),
     )
     finish(query, timeout)
     return stores.read_snapshot_lookup(spark, lookup)

@@ -16,6 +16,7 @@ from tests.test_streaming import as_log
 PLANS = [
     event_log.bot_detection_job,
     restart.bot_detection_restart,
+    event_log.active_lookup_snapshot_job,
 ]
 
 
