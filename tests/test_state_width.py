@@ -17,6 +17,7 @@ PLANS = [
     event_log.bot_detection_job,
     restart.bot_detection_restart,
     event_log.active_lookup_snapshot_job,
+    event_log.bot_detection_chosen_stores,
 ]
 
 
