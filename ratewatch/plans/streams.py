@@ -11,9 +11,9 @@ from ratewatch.operators import detect
 from ratewatch.plans.sql import VALID_REQUEST_EVENTS
 from ratewatch.sources import stores
 from ratewatch.sources.storage import join_path, new_run_dir
-from ratewatch.sources.tables import stream_table
+from ratewatch.sources.tables import read_table, stream_table
 from ratewatch.streaming.detections import start_detections
-from ratewatch.streaming.runs import finish, start
+from ratewatch.streaming.runs import finish, start, state_width
 
 # Windows whose end is at or before the greatest valid event time minus 1 s.
 FINAL_DETECTIONS_APPEND_SQL = f"""
@@ -81,5 +81,6 @@ def bound_lateness(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout:
         .option("path", sink)
         .option("checkpointLocation", join_path(run, "checkpoint"))
     )
-    finish(start(spark, writer, None), timeout)
+    width = state_width(read_table(spark, folder, "request_events"))
+    finish(start(spark, writer, None, width), timeout)
     return spark.read.schema(stores.DETECTIONS_SCHEMA).parquet(sink)

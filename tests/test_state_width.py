@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ratewatch.plans import event_log, restart
+from ratewatch.plans import event_log, restart, streams
 from ratewatch.sources.storage import scratch_root
 from ratewatch.streaming import runs
 from tests.helpers import events_df
@@ -18,6 +18,7 @@ PLANS = [
     restart.bot_detection_restart,
     event_log.active_lookup_snapshot_job,
     event_log.bot_detection_chosen_stores,
+    streams.bound_lateness,
 ]
 
 
