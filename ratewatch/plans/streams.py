@@ -40,6 +40,7 @@ def _run(spark: SparkSession, folder: str, mode: str, rule: Rule, timeout: float
         sink,
         join_path(run, "checkpoint"),
         rule,
+        state_partitions=state_width(read_table(spark, folder, "request_events")),
     )
     finish(query, timeout)
     return sink

@@ -19,6 +19,7 @@ PLANS = [
     event_log.active_lookup_snapshot_job,
     event_log.bot_detection_chosen_stores,
     streams.bound_lateness,
+    streams.all_detections_complete,
 ]
 
 
