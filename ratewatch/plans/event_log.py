@@ -22,7 +22,7 @@ from ratewatch.sources.event_log import read_event_log as read_log
 from ratewatch.sources.storage import join_path, new_run_dir
 from ratewatch.sources.tables import Source, read_table
 from ratewatch.streaming import jobs
-from ratewatch.streaming.runs import finish, state_width, with_trigger
+from ratewatch.streaming.runs import finish, run_delivery, with_trigger
 
 
 def _log(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -192,9 +192,8 @@ def late_event_audit(spark: SparkSession, folder: str, lateness: int = SPEC.dela
 def _run_job(spark: SparkSession, folder: str, targets: jobs.Targets, rule: Rule, timeout: float | None) -> None:
     """Run the detection job over the log as one delivery until it is done."""
     source = Source.table(spark, folder, "event_log")
-    width = state_width(_log(spark, folder))
-    query = jobs.run_bot_detection(spark, source, targets, rule, state_partitions=width)
-    finish(query, timeout)
+    begin = lambda width: jobs.run_bot_detection(spark, source, targets, rule, state_partitions=width)
+    run_delivery(_log(spark, folder), begin, timeout)
 
 
 def _detections_of(spark: SparkSession, run: str) -> DataFrame:
@@ -277,15 +276,11 @@ def active_lookup_snapshot_job(
     whole, with a TTL from the write time, and return the lookup."""
     run = new_run_dir(spark, "snapshot-lookup")
     lookup = join_path(run, "lookup")
-    query = jobs.run_snapshot_lookup(
-        spark,
-        Source.table(spark, folder, "event_log"),
-        lookup,
-        join_path(run, "checkpoint"),
-        rule,
-        state_partitions=state_width(_log(spark, folder)),
+    source, checkpoint = Source.table(spark, folder, "event_log"), join_path(run, "checkpoint")
+    begin = lambda width: jobs.run_snapshot_lookup(
+        spark, source, lookup, checkpoint, rule, state_partitions=width
     )
-    finish(query, timeout)
+    run_delivery(_log(spark, folder), begin, timeout)
     return stores.read_snapshot_lookup(spark, lookup)
 
 

@@ -19,7 +19,7 @@ from ratewatch.sources.storage import join_path, new_run_dir
 from ratewatch.sources.tables import Source, read_table
 from ratewatch.streaming.counts import apply_rule, counted_detections, run_request_counts
 from ratewatch.streaming.jobs import Targets, run_bot_detection
-from ratewatch.streaming.runs import finish, state_width
+from ratewatch.streaming.runs import finish, run_delivery
 
 SPLIT_AT = "2026-03-03T00:00:00+00:00"
 
@@ -37,10 +37,12 @@ def bot_detection_restart(spark: SparkSession, folder: str, split_at: str = SPLI
         detections=join_path(run, "detections"),
     )
     source = Source(source_dir, "parquet", {"recursiveFileLookup": "true"})
+    # The state keeps the partitions of the first run.
+    begin = lambda width: run_bot_detection(spark, source, targets, SPEC, state_partitions=width)
     log.where(F.col("timestamp") < cut).write.parquet(join_path(source_dir, "first"))
-    finish(run_bot_detection(spark, source, targets, SPEC, state_partitions=state_width(log)))
+    run_delivery(log, begin)
     log.where(F.col("timestamp") >= cut).write.parquet(join_path(source_dir, "second"))
-    finish(run_bot_detection(spark, source, targets, SPEC))
+    run_delivery(log, begin)
     return stores.read_emitted(spark, targets.detections)
 
 

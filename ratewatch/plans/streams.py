@@ -13,7 +13,7 @@ from ratewatch.sources import stores
 from ratewatch.sources.storage import join_path, new_run_dir
 from ratewatch.sources.tables import read_table, stream_table
 from ratewatch.streaming.detections import start_detections
-from ratewatch.streaming.runs import finish, start, state_width
+from ratewatch.streaming.runs import run_delivery, start
 
 # Windows whose end is at or before the greatest valid event time minus 1 s.
 FINAL_DETECTIONS_APPEND_SQL = f"""
@@ -34,15 +34,9 @@ HAVING s + 10 <= (SELECT max(e) FROM ev) - 1"""
 def _run(spark: SparkSession, folder: str, mode: str, rule: Rule, timeout: float | None) -> str:
     run = new_run_dir(spark, f"detections-{mode}")
     sink = join_path(run, "sink")
-    query = start_detections(
-        stream_table(spark, folder, "request_events"),
-        mode,
-        sink,
-        join_path(run, "checkpoint"),
-        rule,
-        state_partitions=state_width(read_table(spark, folder, "request_events")),
-    )
-    finish(query, timeout)
+    events, checkpoint = stream_table(spark, folder, "request_events"), join_path(run, "checkpoint")
+    begin = lambda width: start_detections(events, mode, sink, checkpoint, rule, state_partitions=width)
+    run_delivery(read_table(spark, folder, "request_events"), begin, timeout)
     return sink
 
 
@@ -82,6 +76,6 @@ def bound_lateness(spark: SparkSession, folder: str, rule: Rule = SPEC, timeout:
         .option("path", sink)
         .option("checkpointLocation", join_path(run, "checkpoint"))
     )
-    width = state_width(read_table(spark, folder, "request_events"))
-    finish(start(spark, writer, None, width), timeout)
+    begin = lambda width: start(spark, writer, None, width)
+    run_delivery(read_table(spark, folder, "request_events"), begin, timeout)
     return spark.read.schema(stores.DETECTIONS_SCHEMA).parquet(sink)
