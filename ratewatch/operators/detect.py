detect_bots_by_profile: count profiles with equal windows once

Symptom: detect_bots_by_profile wrote 380 MB of shuffle data for a request table of 10 MB (3.5 million rows), and took 10054 CPU seconds a GB.
Evidence: each request was counted once for every stored profile, though profiles often differ only in threshold or release time. The first shuffle had 6.4 million rows (121 MB), the second 10.7 million (259 MB).
Fix: profiles with the same window and slide are counted together, for the lowest of their thresholds. The windows found are then held against the threshold of each profile.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1329 -> 630 s, shuffle 4.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 772 -> 235 MB; at 6 GB of input CPU 6946 -> 2539 s, shuffle 24.00 -> 8.14 GB, spill 13.60 -> 3.72 GB, read 0.66 -> 0.66 GB, longest task 68 -> 39 s, peak JVM execution memory of a task 1040 -> 503 MB; with hot keys, at 1 GB of input CPU 1262 -> 602 s, shuffle 3.86 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 738 -> 235 MB.

@@ -380,13 +380,18 @@ def profile_detections(
 ) -> DataFrame:
     """Detections under several rules at once, tagged by profile name.
 
-    One scan serves every profile: each event is paired with the profile names
-    (a literal list, not a join), each profile's rule is looked up from a
-    literal map, and the pane plan runs keyed by (profile, ip).
+    One scan serves every profile. Profiles with the same window and slide have the same
+    counts, so they are counted once, for the profile with the lowest threshold: each event
+    is paired with the names of such profiles (a literal list, not a join), each profile's
+    rule is looked up from a literal map, and the pane plan runs keyed by (profile, ip). The
+    windows found are then held against the threshold of every profile that shares them.
     Returns profile, window_start, window_end, <key>, count; no rows without profiles.
     """
     if not profiles:
         events, profiles = events.where("false"), {"": SPEC}
+    sharing: dict[tuple[int, int], list[str]] = {}
+    for name, r in sorted(profiles.items(), key=lambda item: item[1].threshold):
+        sharing.setdefault((r.window, r.slide), []).append(name)
 
     def lookup(value) -> Column:
         pairs = [x for name, r in profiles.items() for x in (F.lit(name), F.lit(int(value(r))).cast("long"))]
@@ -401,12 +406,16 @@ def profile_detections(
         slide=lookup(lambda r: r.slide // gcd(r)),
         threshold=lookup(lambda r: r.threshold),
     )
-    names = F.array(*[F.lit(name) for name in profiles])
+    counted = F.array(*[F.lit(names[0]) for names in sharing.values()])
     valid = events.where(valid_epoch(epoch_col)).select(
-        F.col(key), F.col(epoch_col).alias("_e"), F.explode(names).alias("profile")
+        F.col(key), F.col(epoch_col).alias("_e"), F.explode(counted).alias("profile")
     )
-    out = pane_windows(valid, ["profile", key], params)
-    return out.select("profile", "window_start", "window_end", key, "count")
+    found = pane_windows(valid, ["profile", key], params)
+    names_of = F.create_map(
+        *[x for names in sharing.values() for x in (F.lit(names[0]), F.array(*[F.lit(n) for n in names]))]
+    )
+    out = found.withColumn("profile", F.explode(names_of[F.col("profile")]))
+    return over_threshold(out, params.threshold).select("profile", "window_start", "window_end", key, "count")
 
 
 def window_tally(counts: DataFrame) -> DataFrame:

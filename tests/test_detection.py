@@ -194,3 +194,19 @@ def test_profile_detections_match_single_rules(spark):
     for name, rule in profiles.items():
         mine = both.where(F.col("profile") == name).drop("profile")
         assert window_rows(mine) == window_rows(detect.detect_bots(ev, rule))
+
+
+def test_profiles_sharing_windows_keep_their_own_thresholds(spark):
+    rows = [("a", 0)] * 3 + [("a", 10)] * 2 + [(None, -5)] * 4 + [("", 7)] * 3 + [("a", None), (None, None)]
+    profiles = {
+        "high": Rule(10, 5, 3),
+        "low": Rule(10, 5, 1),
+        "alike": Rule(10, 5, 3, 60),
+        "never": Rule(10, 5, 50),
+        "longer": Rule(20, 5, 2),
+    }
+    found = detect.profile_detections(events_df(spark, rows), profiles)
+    for name, rule in profiles.items():
+        mine = found.where(F.col("profile") == name).drop("profile")
+        assert window_rows(mine) == window_rows(detect.detect_bots(events_df(spark, rows), rule)), name
+    assert {r["profile"] for r in found.collect()} == {"high", "low", "alike", "longer"}

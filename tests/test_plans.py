@@ -3,9 +3,11 @@ filtered scans, no Python in the path, a bounded number of shuffles."""
 
 from __future__ import annotations
 
-from ratewatch.operators import history
+from ratewatch.model import Rule
+from ratewatch.operators import detect, history
 from ratewatch.plans import event_log, request_events, shared_events
 from ratewatch.sources.tables import read_table
+from tests.helpers import events_df
 
 
 def plan_of(df) -> str:
@@ -82,11 +84,16 @@ def test_profiles_use_one_scan(spark, sf01):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_profiles_with_the_same_windows_are_counted_once(spark):
+    profiles = {"strict": Rule(10, 1, 5), "mild": Rule(10, 1, 20), "tumbling": Rule(10, 10, 20)}
+    plan = plan_of(detect.profile_detections(events_df(spark, [("10.0.0.1", 0)]), profiles))
+    assert "explode([strict,tumbling])" in plan
+
+
 def test_stream_detection_keeps_counts_in_state(spark, sf01):
     import contextlib
     import io
 
-    from ratewatch.operators import detect
     from ratewatch.sources.tables import stream_table
 
     stream = detect.detect_bots(stream_table(spark, sf01, "request_events"))
