@@ -75,16 +75,20 @@ def window_counts(
         counts = single_windows(window_groups(timed, window, slide, time_col, key), window, slide, key)
         return counts.where("count > 0")
     bucket = F.window(F.col(time_col), f"{int(window)} seconds", f"{int(slide)} seconds")
-    return (
+    # A window's last microsecond tells it from the others and carries the watermark, in a
+    # third of the bytes of its two bounds.
+    counts = (
         timed.where(F.col(time_col).isNotNull())
-        .groupBy(bucket.alias("window"), F.col(key))
+        .select(key, bucket.alias("window"))
+        .groupBy(F.window_time("window").alias("last"), key)
         .agg(F.count(F.lit(1)).alias("count"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.col(key),
-            F.col("count"),
-        )
+    )
+    end = F.unix_micros("last") + 1
+    return counts.select(
+        F.timestamp_micros(end - int(window) * 1_000_000).alias("window_start"),
+        F.timestamp_micros(end).alias("window_end"),
+        key,
+        "count",
     )
 
 

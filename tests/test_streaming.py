@@ -246,3 +246,22 @@ def test_a_later_run_need_not_repeat_earlier_changes(spark, scratch):
     run_deliveries(spark, scratch, [[("a", 1000)], [("a", 1001)]], "update")
     saved = [name for _, _, names in os.walk(scratch) for name in names if name.endswith((".zip", ".changelog"))]
     assert saved and all(name.endswith(".zip") for name in saved)
+
+
+def test_a_final_window_is_emitted_when_the_watermark_reaches_its_end(spark, scratch):
+    """The first delivery moves the watermark to 105, and the second emits what it closes. So
+    the late request of the third counts in later windows only; the last closes them."""
+    nameless = [(None, 100)] * 21 + [("", None)]
+    deliveries = [[(A, 100)] * 21 + nameless + [(B, 106)], [(B, 106)], [(A, 100)], [(B, 300)]]
+    _, sink, _ = run_deliveries(spark, scratch, deliveries, "append")
+    found = window_rows(spark.read.parquet(sink))
+    late = lambda end: int(end > 105)
+    ends = range(101, 111)
+    assert [r for r in found if r[2]] == [(end - 10, end, A, 21 + late(end)) for end in ends]
+    assert [r for r in found if not r[2]] == [(end - 10, end, None, 21) for end in ends]
+
+
+def test_final_windows_have_one_time_in_their_key(spark, scratch):
+    _, _, checkpoint = run_deliveries(spark, scratch, [[(A, 100)]], "append")
+    key = spark.read.format("statestore").load(checkpoint).schema["key"].dataType
+    assert [f.dataType.simpleString() for f in key] == ["timestamp", "string"]
